@@ -32,7 +32,26 @@ from ledgerline.plans import checks as chk
 from ledgerline.plans import history as hist
 from ledgerline.plans import marts
 from ledgerline.plans.models import Models, fx_observations, rank_clients, typed_clients
+from ledgerline.plans import drill
+from ledgerline.plans import warehouse as wh
+from ledgerline.plans.suite import (
+    CheckDefinition,
+    SuiteRejected,
+    empty_suite_result,
+    load_checks,
+    new_run,
+    run_checks,
+    run_suite,
+    summarize,
+)
+from ledgerline.plans.suite import fused_row_checks as fused
+from ledgerline.plans.warehouse import land_raw, materialize_layers
+from ledgerline.session import scratch_dir
+from ledgerline.sources import feed
+from ledgerline.sources.csv import land_csv_text, write_csv
 from ledgerline.sources.raw import RAW_COLUMNS, as_text, read_raw, read_table
+from ledgerline.sources.snapshot import read_version
+from ledgerline.sources.tables import append_results, ensure_namespace, replace_table
 
 
 def _models(spark: SparkSession, data_dir: str) -> Models:
@@ -362,3 +381,125 @@ def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     injected, manifest = dfx.inject_all(read_raw(spark, data_dir))
     return dfx.reconcile(manifest, defect_failures(Models(injected)))
 
+
+
+# ---- sources, sinks and the warehouse ------------------------------------------------------
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fx_feed").select(
+        "fetch_id", "fetched_at", "http_status", "payload"
+    )
+
+
+def json_observations(spark: SparkSession, data_dir: str,
+                      series: str = feed.DEFAULT_SERIES) -> DataFrame:
+    return feed.json_observations(_feed(spark, data_dir), series)
+
+
+def snapshot_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.snapshot_fallback(_feed(spark, data_dir))
+
+
+def extract_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    refresh = feed.refresh_snapshot(_feed(spark, data_dir), scratch_dir(spark, "fx-snapshot"))
+    return feed.positioned_snapshot(refresh)
+
+
+def fx_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All fetches upserted into a versioned rate table keyed by date, read back."""
+    root = scratch_dir(spark, "fx-rates")
+    feed.upsert_rate_batch(spark, _feed(spark, data_dir), root, version=0)
+    return feed.rate_table(read_version(spark, root, 0))
+
+
+def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = write_csv(_raw(spark, data_dir, "crm_clients"), scratch_dir(spark, "csv-sink"))
+    return land_csv_text(spark, path)
+
+
+def manifest_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    manifest = dfx.defect_manifest(read_raw(spark, data_dir))
+    path = scratch_dir(spark, "manifest")
+    dfx.write_manifest_json(manifest, path)
+    return dfx.read_manifest_json(spark, path)
+
+
+def table_replace(spark: SparkSession, data_dir: str, layer: str = "raw",
+                  table: str = "holdings") -> DataFrame:
+    df = _raw(spark, data_dir, "holdings")
+    replace_table(df, f"{layer}.{table}")
+    return replace_table(df, f"{layer}.{table}")
+
+
+def results_append(spark: SparkSession, data_dir: str,
+                   table: str = "dq.results_append_history") -> DataFrame:
+    """The stored history appended run by run into a fresh history table, read back.
+
+    The earliest run creates the table; every later run is appended (in one write, as
+    runs of a backfill)."""
+    history = _history(spark, data_dir)
+    location = scratch_dir(spark, "history")
+    ensure_namespace(spark, table.split(".")[0])
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    first = history.agg(F.min_by("run_id", "run_ts")).first()[0]
+    append_results(history.filter(F.col("run_id") == first), table, location=location)
+    rest = history.filter(~F.col("run_id").eqNullSafe(first))
+    return append_results(rest, table, skip_existing_runs=False, location=location)
+
+
+def sql_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    land_raw(read_raw(spark, data_dir))
+    return materialize_layers(spark)
+
+
+def _suite(spark: SparkSession, data_dir: str) -> list[CheckDefinition]:
+    return load_checks(read_table(spark, data_dir, "dq_checks"))
+
+
+def _build_models(spark: SparkSession, data_dir: str) -> None:
+    materialize_layers(spark, wh.standard_models(read_raw(spark, data_dir)))
+
+
+def run_check(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    _build_models(spark, data_dir)
+    run_id = run_id or new_run()[0]
+    return run_checks(spark, _suite(spark, data_dir), run_id)
+
+
+def run_suite_job(spark: SparkSession, data_dir: str, run_id: str | None = None,
+                  run_ts: dt.datetime | None = None) -> DataFrame:
+    _build_models(spark, data_dir)
+    rid, ts = new_run()
+    try:
+        return run_suite(spark, _suite(spark, data_dir), run_id or rid, run_ts or ts)
+    except SuiteRejected:
+        return empty_suite_result(spark)
+
+
+def severity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.severity_gate(run_suite_job(spark, data_dir))
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    run_id, run_ts = new_run()
+    return wh.warehouse_refresh(
+        spark, read_raw(spark, data_dir), _suite(spark, data_dir), run_id, run_ts
+    )
+
+
+def fused_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fused(_models(spark, data_dir))
+
+
+def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _models(spark, data_dir)
+    names = [c.name for c in chk.STANDARD_CHECKS]
+    failures = None
+    for name in names:
+        f = chk.standard_failures(m, name).select(F.lit(name).alias("check_name"), "failing_key")
+        failures = f if failures is None else failures.unionByName(f)
+    return summarize(failures, names).select("check_name", "sample_keys")
+
+
+def defect_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drill.defect_drill(spark, read_raw(spark, data_dir), scratch_dir(spark, "defect-drill"))

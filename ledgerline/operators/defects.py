@@ -214,3 +214,14 @@ def reconcile(manifest: DataFrame, failures: DataFrame) -> DataFrame:
         inj.alias("injected"), mat.alias("matched"), (inj - mat).alias("missed"),
         F.coalesce(F.col("unexpected"), zero).alias("unexpected"),
     )
+
+
+def write_manifest_json(manifest: DataFrame, path: str) -> str:
+    """Write the manifest as JSON lines {defect, keys}, keys distinct and sorted by code point."""
+    per_defect = manifest.groupBy("defect").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    per_defect.write.mode("errorifexists").json(path)
+    return path
+
+
+def read_manifest_json(spark, path: str) -> DataFrame:
+    return spark.read.schema("defect string, keys array<string>").json(path)
