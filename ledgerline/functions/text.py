@@ -2,17 +2,21 @@
 
 Trim removes leading and trailing Unicode space separators (category Zs: plain, no-break,
 ideographic spaces and so on) but keeps tabs and line breaks, which are data, not padding.
-The pattern is anchored with \\z so that a value ending in a line break keeps its padding
-logic exact (Java's $ would also match before a final line terminator).
+It is Spark's btrim over that character set: a plain scan of both ends, no regex.
 """
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing run of Unicode space separators.
-EDGE_SPACES = r"\A\p{Zs}+|\p{Zs}+\z"
+# Every Unicode space separator (general category Zs), derived from the Unicode database.
+SPACE_SEPARATORS = "".join(
+    chr(c) for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Zs"
+)
 
 
 def _col(c: str | Column) -> Column:
@@ -21,7 +25,7 @@ def _col(c: str | Column) -> Column:
 
 def trim_spaces(c: str | Column) -> Column:
     """Trim Unicode space separators from both ends; NULL stays NULL."""
-    return F.regexp_replace(_col(c), EDGE_SPACES, "")
+    return F.btrim(_col(c), F.lit(SPACE_SEPARATORS))
 
 
 def clean_text(c: str | Column) -> Column:

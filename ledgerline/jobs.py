@@ -36,6 +36,7 @@ from ledgerline.plans import drill
 from ledgerline.plans import warehouse as wh
 from ledgerline.plans.suite import (
     CheckDefinition,
+    all_standard_failures,
     SuiteRejected,
     empty_suite_result,
     load_checks,
@@ -494,10 +495,7 @@ def fused_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
     names = [c.name for c in chk.STANDARD_CHECKS]
-    failures = None
-    for name in names:
-        f = chk.standard_failures(m, name).select(F.lit(name).alias("check_name"), "failing_key")
-        failures = f if failures is None else failures.unionByName(f)
+    failures = all_standard_failures(m)
     return summarize(failures, names).select("check_name", "sample_keys")
 
 

@@ -14,10 +14,11 @@ def _cols(cols: Sequence[str | Column]) -> list[Column]:
 
 def quality_rank(
     df: DataFrame,
-    keys: Sequence[str | Column],
+    keys: Sequence[str],
     preferences: Sequence[Column],
     order: Sequence[Column],
     rank_col: str = "dedupe_rank",
+    split_hot_keys_above: int | None = None,
 ) -> DataFrame:
     """Number the records of each key 1..n, keeping all of them.
 
@@ -25,10 +26,45 @@ def quality_rank(
     not holding (so a NULL can never fall through to the next sort key). `order` breaks the
     remaining ties and should end with every other column so that only identical records
     can tie. NULL keys form one group, as in GROUP BY.
+
+    A window partitioned by key puts each key's records in one task. With
+    split_hot_keys_above, keys with more records than that are found first (one partial
+    aggregation of the key column) and ranked by a range-partitioned global sort instead,
+    which spreads one huge key over many tasks; all other keys use the window.
     """
     prefer = [F.when(p, F.lit(0)).otherwise(F.lit(1)) for p in preferences]
     w = Window.partitionBy(*_cols(keys)).orderBy(*prefer, *order)
-    return df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
+    if split_hot_keys_above is None:
+        return df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
+    hot = hot_keys(df, keys, split_hot_keys_above)
+    if hot.isEmpty():
+        return df.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
+    from ledgerline.operators.series import with_position
+
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_hot_{k}"))
+        cond = c if cond is None else cond & c
+    hot_b = F.broadcast(hot.select(
+        *[F.col(k).alias(f"_hot_{k}") for k in keys], F.lit(True).alias("_is_hot")))
+    marked = df.join(hot_b, cond, "left").drop(*[f"_hot_{k}" for k in keys]).withColumn(
+        "_is_hot", F.coalesce(F.col("_is_hot"), F.lit(False)))
+    cold = marked.filter(~F.col("_is_hot")).drop("_is_hot")
+    hot_rows = marked.filter(F.col("_is_hot")).drop("_is_hot")
+    ranked_cold = cold.withColumn(rank_col, F.row_number().over(w).cast("bigint"))
+    ranked_hot = with_position(hot_rows, [*prefer, *order], rank_col, partition_by=keys)
+    return ranked_cold.unionByName(ranked_hot.select(*ranked_cold.columns))
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], above: int) -> DataFrame:
+    """Keys with more than `above` rows (NULL keys as one group), from a partial aggregation.
+
+    At most rows/above keys qualify, so the result is small enough to broadcast."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    found = counts.filter(F.col("_n") > above).select(*keys).collect()
+    spark = df.sparkSession
+    schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
+    return spark.createDataFrame([tuple(r) for r in found], schema)
 
 
 def keep_survivor(df: DataFrame, rank_col: str = "dedupe_rank") -> DataFrame:

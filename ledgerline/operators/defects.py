@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import whole_number_text
 from ledgerline.functions.text import trim_spaces
-from ledgerline.operators.sampling import choice_by_digest, pick_keys
+from ledgerline.operators.sampling import choice_by_digest, pick_keys, pick_keys_many
 from ledgerline.sources.raw import RawTables
 
 DEFAULT_SEED = 20260919
@@ -136,35 +136,42 @@ def append_upper_copies(df: DataFrame, key: str, picks: DataFrame, column: str)
     return df.unionByName(copies)
 
 
+def pick_all(raw: RawTables, seed: int | str = DEFAULT_SEED) -> dict[str, DataFrame]:
+    """Every defect's picks from the original tables: one pass per table for all its defects."""
+    tables = {"clients": raw.clients, "holdings": raw.holdings}
+    picks: dict[str, DataFrame] = {}
+    for table, df in tables.items():
+        mine = [d for d in DEFECTS if d.table == table]
+        picks.update(pick_keys_many(df, mine[0].key, [(d.name, d.k) for d in mine], seed))
+    return picks
+
+
 def inject_all(raw: RawTables, seed: int | str = DEFAULT_SEED) -> tuple[RawTables, DataFrame]:
     """Inject the eight defects, each picking from the original tables, in DEFECTS order.
 
     Returns the injected raw tables and the manifest (defect, key)."""
-    original = {"clients": raw.clients, "holdings": raw.holdings}
-    current = dict(original)
-    manifests = []
+    picks = pick_all(raw, seed)
+    current = {"clients": raw.clients, "holdings": raw.holdings}
     for d in DEFECTS:
-        picks = pick_for(original[d.table], d, seed)
-        current[d.table] = inject(current[d.table], d, picks)
-        manifests.append(picks.select(F.lit(d.name).alias("defect"), F.col("key")))
-    manifest = manifests[0]
-    for m in manifests[1:]:
-        manifest = manifest.unionByName(m)
-    return raw.replace(clients=current["clients"], holdings=current["holdings"]), manifest
+        current[d.table] = inject(current[d.table], d, picks[d.name])
+    return raw.replace(clients=current["clients"], holdings=current["holdings"]), \
+        manifest_of(picks)
 
 
-def defect_manifest(raw: RawTables, seed: int | str = DEFAULT_SEED) -> DataFrame:
-    """(defect, key) for the keys each defect picks from the original tables."""
-    parts = []
-    for d in DEFECTS:
-        src = raw.clients if d.table == "clients" else raw.holdings
-        parts.append(pick_for(src, d, seed).select(F.lit(d.name).alias("defect"), "key"))
+def manifest_of(picks: dict[str, DataFrame]) -> DataFrame:
+    """(defect, key) rows of the picks, in DEFECTS order."""
+    parts = [picks[d.name].select(F.lit(d.name).alias("defect"), "key") for d in DEFECTS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def defect_manifest(raw: RawTables, seed: int | str = DEFAULT_SEED) -> DataFrame:
+    """(defect, key) for the keys each defect picks from the original tables."""
+    return manifest_of(pick_all(raw, seed))
+
+
 def reconcile(manifest: DataFrame, failures: DataFrame) -> DataFrame:
     """Compare the manifest with what the checks found, per defect.
 

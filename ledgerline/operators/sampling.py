@@ -5,7 +5,7 @@ Both depend only on each key's seeded digest, never on partitioning or row order
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.digest import digest_prefix_int, digest_unit, seeded_digest
@@ -46,6 +46,40 @@ def pick_keys(df: DataFrame, key: str, k: int, seed: int | str, salt: str) -> Da
     return spark.createDataFrame(data, "position bigint, key string, digest string")
 
 
+def pick_keys_many(
+    df: DataFrame, key: str, requests: list[tuple[str, int]], seed: int | str
+) -> dict[str, DataFrame]:
+    """Several independent exact picks from one table in a single pass.
+
+    requests: (salt, k) pairs. The distinct keys are computed once; each key gets one digest
+    per salt, and a row_number per salt filtered to k plans a WindowGroupLimit, so each task
+    forwards at most k rows per salt. Returns salt -> (position, key, digest), as pick_keys.
+    """
+    if not requests:
+        return {}
+    salts = F.array(*[F.lit(s) for s, _ in requests])
+    limits = F.create_map(*[x for s, k in requests for x in (F.lit(s), F.lit(k))])
+    keys = distinct_keys(df, key)
+    per_salt = keys.select("key", F.explode(salts).alias("salt")).withColumn(
+        "digest", F.md5(F.concat(F.lit(f"{seed}:"), F.col("salt"), F.lit(":"), F.col("key")))
+    )
+    w = Window.partitionBy("salt").orderBy("digest", "key")
+    max_k = max(k for _, k in requests)
+    ranked = per_salt.withColumn("position", F.row_number().over(w).cast("bigint")).filter(
+        F.col("position") <= max_k
+    )
+    kept = ranked.filter(F.col("position") <= limits[F.col("salt")])
+    rows = kept.select("salt", "position", "key", "digest").collect()
+    spark = df.sparkSession
+    out = {}
+    for salt, k in requests:
+        mine = sorted((r["position"], r["key"], r["digest"]) for r in rows if r["salt"] == salt)
+        if len(mine) < k:
+            raise NotEnoughKeys(f"asked for {k} keys of {key}, found {len(mine)}")
+        out[salt] = spark.createDataFrame(mine, "position bigint, key string, digest string")
+    return out
+
+
 def pick_fraction(df: DataFrame, key: str, fraction: float, seed: int | str, salt: str) -> DataFrame:
     """Every row whose trimmed key's digest falls below the fraction threshold.
 

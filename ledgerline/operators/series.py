@@ -127,32 +127,45 @@ def series_bounds(df: DataFrame, date_col: str, value_col: str) -> DataFrame:
     return agg.select(F.inline(rows))
 
 
-def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Number rows 1..n in a global order without gathering them in one partition.
-
-    The rows are range-partitioned and sorted; each row's position is the count of rows in
-    earlier partitions plus its index inside its own partition. Only one count per partition
-    is combined in a single-partition step. Rows equal on the whole order may swap positions.
+def with_position(
+    df: DataFrame,
+    order: Sequence[Column],
+    name: str = "position",
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Number rows 1..n in a global order (restarting per partition_by group) without
+    gathering a group in one task.
+
+    The rows are range-partitioned and sorted by (partition_by, order), which spreads even
+    one huge group over many tasks. A row's position is the count of its group's rows in
+    earlier partitions plus its index inside its own partition; only one count per
+    (partition, group) is combined, in a small side table. Rows equal on the whole order
+    may swap positions.
     """
+    groups = list(partition_by)
     sorted_df = (
-        df.orderBy(*order)
+        df.orderBy(*[F.col(g).asc_nulls_last() for g in groups], *order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    per_part = sorted_df.groupBy("_pid").agg(
+    per_part = sorted_df.groupBy("_pid", *groups).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
+    earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(
+        Window.unboundedPreceding, -1)
     offsets = per_part.select(
-        "_pid",
+        *[F.col(g).alias(f"_g_{g}") for g in groups],
+        F.col("_pid").alias("_o_pid"),
         "_first",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    out = sorted_df.join(F.broadcast(offsets), "_pid")
+    cond = F.col("_pid") == F.col("_o_pid")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    out = sorted_df.join(F.broadcast(offsets), cond)
     pos = (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("bigint")
-    return out.withColumn(name, pos).drop("_pid", "_mid", "_first", "_offset")
+    helper = ["_pid", "_mid", "_first", "_offset", "_o_pid"] + [f"_g_{g}" for g in groups]
+    return out.withColumn(name, pos).drop(*helper)
 
 
 def half_up_cents(x: Column) -> Column:

@@ -34,6 +34,9 @@ DIM_CLIENT_COLUMNS = [
     "client_id", "first_name", "last_name", "email", "postal_code",
     "postal_code_valid", "province", "date_of_birth", "advisor_id",
 ]
+# Client ids with more records than this are ranked by a distributed sort, not a window.
+HOT_KEY_ROWS = 1_000_000
+
 FCT_HOLDING_COLUMNS = [
     "holding_id", "client_id", "ticker", "quantity", "book_value", "currency", "as_of_date",
     "currency_mismatch", "negative_quantity", "close_price", "usd_cad", "fx_carried_forward",
@@ -56,7 +59,7 @@ def typed_clients(clients: DataFrame) -> DataFrame:
     return typed.withColumn("postal_code_valid", pattern_flag("postal_code"))
 
 
-def rank_clients(typed: DataFrame) -> DataFrame:
+def rank_clients(typed: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Rank the records of each client id: email present first, valid postal code first,
     then first name by code point with NULL last, then every other column (NULL last), so
     only identical records can tie."""
@@ -69,12 +72,13 @@ def rank_clients(typed: DataFrame) -> DataFrame:
         keys=["client_id"],
         preferences=[F.col("email").isNotNull(), F.col("postal_code_valid")],
         order=order,
+        split_hot_keys_above=hot_key_rows,
     )
 
 
-def stg_clients(clients: DataFrame) -> DataFrame:
+def stg_clients(clients: DataFrame, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
     """Every client record cleaned, typed, flagged and ranked within its client id."""
-    return rank_clients(typed_clients(clients)).select(*STG_CLIENTS_COLUMNS)
+    return rank_clients(typed_clients(clients), hot_key_rows).select(*STG_CLIENTS_COLUMNS)
 
 
 def stg_holdings(holdings: DataFrame) -> DataFrame:

@@ -238,3 +238,25 @@ def fused_row_checks(m: Models, today: dt.date | str | None = None) -> DataFrame
     return spark.createDataFrame(
         parts, "check_name string, status string, failing_rows bigint, sample_keys string"
     )
+
+
+def all_standard_failures(m: Models, today: dt.date | str | None = None) -> DataFrame:
+    """(check_name, failing_key) of all fourteen standard checks, with the row-level checks
+    of each model table read in one pass and the others (unique, foreign key, freshness,
+    row count) added as their own plans."""
+    from ledgerline.plans import checks as chk
+
+    tables = {"dim_client": m.dim_client, "fct_holding": m.fct_holding, "stg_fx": m.stg_fx}
+    parts = [
+        exploded_failures(tables[t], preds, key)
+        for t, (key, preds) in row_check_predicates(today).items()
+    ]
+    row_level = {name for _, (_, preds) in row_check_predicates(today).items() for name in preds}
+    for check in chk.STANDARD_CHECKS:
+        if check.name not in row_level:
+            parts.append(chk.standard_failures(m, check.name, today).select(
+                F.lit(check.name).alias("check_name"), "failing_key"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -113,3 +113,17 @@ def test_holding_flags(spark):
     assert out["H2"].negative_quantity is False and out["H3"].negative_quantity is False
     assert out["H3"].currency == "USD" and out["H3"].currency_mismatch is False
     assert out["H4"].negative_quantity is True and out["H4"].currency_mismatch is True
+
+
+def test_hot_keys_rank_like_the_window(spark):
+    raw = clients(spark, [
+        ("C7" if i % 3 else None, f"N{i % 11}", f"L{i}", None if i % 4 == 0 else "e@x",
+         "V8P 1A1" if i % 5 else "bad", "BC", None, "A1")
+        for i in range(300)
+    ] + [("C8", "Z", "Z", None, None, None, None, None)]).repartition(5)
+    plain = {tuple(r) for r in stg_clients(raw, hot_key_rows=None).collect()}
+    split = {tuple(r) for r in stg_clients(raw, hot_key_rows=10).collect()}
+    assert split == plain
+    ranks = sorted(r.dedupe_rank for r in stg_clients(raw, hot_key_rows=10).collect()
+                   if r.client_id == "C7")
+    assert ranks == list(range(1, 201))
