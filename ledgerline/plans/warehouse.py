@@ -113,5 +113,18 @@ def warehouse_refresh(
     return severity_gate(results)
 
 
+def refresh_landed(
+    spark: SparkSession,
+    checks: Sequence[CheckDefinition],
+    run_id: str,
+    run_ts: dt.datetime,
+    history_table: str = "dq.dq_results",
+) -> DataFrame:
+    """Rebuild staging and core from the raw.* tables already landed, run the suite, append
+    history and return the gate verdict."""
+    materialize_layers(spark)
+    return severity_gate(run_suite(spark, checks, run_id, run_ts, history_table))
+
+
 def exit_code(gate: DataFrame) -> int:
     return int(gate.select(F.col("exit_code")).first()[0])
