@@ -37,6 +37,8 @@ from ledgerline.plans import warehouse as wh
 from ledgerline.plans.suite import (
     CheckDefinition,
     all_standard_failures,
+    exploded_failures,
+    row_check_predicates,
     SuiteRejected,
     empty_suite_result,
     load_checks,
@@ -366,12 +368,21 @@ def defect_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defect_failures(m: Models, today: dt.date | str | None = None) -> DataFrame:
-    """(check_name, failing_key) of every check that covers a defect."""
+    """(check_name, failing_key) of every check that covers a defect.
+
+    Row-level checks read each model table once; the uniqueness check aggregates."""
+    covering = {d.check for d in dfx.DEFECTS if d.check}
+    tables = {"dim_client": m.dim_client, "fct_holding": m.fct_holding, "stg_fx": m.stg_fx}
     parts = []
-    for d in dfx.DEFECTS:
-        if d.check:
-            f = chk.standard_failures(m, d.check, today)
-            parts.append(f.select(F.lit(d.check).alias("check_name"), "failing_key"))
+    fused_names = set()
+    for table, (key, preds) in row_check_predicates(today).items():
+        mine = {n: p for n, p in preds.items() if n in covering}
+        if mine:
+            parts.append(exploded_failures(tables[table], mine, key))
+            fused_names |= set(mine)
+    for name in sorted(covering - fused_names):
+        parts.append(chk.standard_failures(m, name, today).select(
+            F.lit(name).alias("check_name"), "failing_key"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

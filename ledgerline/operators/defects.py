@@ -178,41 +178,40 @@ def reconcile(manifest: DataFrame, failures: DataFrame) -> DataFrame:
     failures: (check_name, failing_key) of the checks that cover defects. Output per defect:
     check_name, injected keys, matched (found by its check), missed, and unexpected
     (distinct failing keys of its check not in its manifest; 0 without a check).
+
+    Each check covers at most one defect, so one full outer join of the manifest keys and
+    the distinct failing keys on (check, key) classifies every key, and one aggregation
+    counts them.
     """
+    checks = [d.check for d in DEFECTS if d.check]
+    if len(checks) != len(set(checks)):
+        raise ValueError("each check may cover at most one defect")
     spark = manifest.sparkSession
     mapping = spark.createDataFrame(
         [(d.name, d.check) for d in DEFECTS], "defect string, check_name string"
     )
     man = manifest.select("defect", "key").distinct().join(F.broadcast(mapping), "defect")
-    found = failures.select("check_name", "failing_key").filter(
-        F.col("failing_key").isNotNull()
-    ).distinct()
-    found_keys = found.select(
+    found = failures.select(
         F.col("check_name").alias("_f_check"), F.col("failing_key").alias("_f_key")
-    )
-    hit = man.join(
-        found_keys,
+    ).filter(F.col("_f_key").isNotNull()).distinct()
+    owner = F.broadcast(mapping.filter(F.col("check_name").isNotNull()).select(
+        F.col("defect").alias("_owner"), F.col("check_name").alias("_owner_check")))
+    found = found.join(owner, F.col("_f_check") == F.col("_owner_check")).drop("_owner_check")
+    both = man.join(
+        found,
         (F.col("check_name") == F.col("_f_check")) & (F.col("key") == F.col("_f_key")),
-        "left_semi",
-    )
-    injected = man.groupBy("defect").agg(F.count(F.lit(1)).alias("injected"))
-    matched = hit.groupBy("defect").agg(F.count(F.lit(1)).alias("matched"))
-    man_keys = F.broadcast(man.select(
-        F.col("defect").alias("_m_defect"), F.col("key").alias("_m_key")
-    ))
-    per_defect_found = found.join(
-        F.broadcast(mapping.filter(F.col("check_name").isNotNull())), "check_name"
+        "full_outer",
+    ).select(
+        F.coalesce(F.col("defect"), F.col("_owner")).alias("defect"),
+        F.col("key").isNotNull().alias("_in_manifest"),
+        F.col("_f_key").isNotNull().alias("_found"),
     )
-    unexpected = per_defect_found.join(
-        man_keys,
-        (F.col("defect") == F.col("_m_defect")) & (F.col("failing_key") == F.col("_m_key")),
-        "left_anti",
-    ).groupBy("defect").agg(F.count(F.lit(1)).alias("unexpected"))
-    out = (
-        mapping.join(injected, "defect", "left")
-        .join(matched, "defect", "left")
-        .join(unexpected, "defect", "left")
+    counts = both.groupBy("defect").agg(
+        F.count_if(F.col("_in_manifest")).alias("injected"),
+        F.count_if(F.col("_in_manifest") & F.col("_found")).alias("matched"),
+        F.count_if(~F.col("_in_manifest") & F.col("_found")).alias("unexpected"),
     )
+    out = mapping.join(counts, "defect", "left")
     zero = F.lit(0).cast("bigint")
     inj = F.coalesce(F.col("injected"), zero)
     mat = F.coalesce(F.col("matched"), zero)

@@ -51,24 +51,26 @@ def pick_keys_many(
 ) -> dict[str, DataFrame]:
     """Several independent exact picks from one table in a single pass.
 
-    requests: (salt, k) pairs. The distinct keys are computed once; each key gets one digest
-    per salt, and a row_number per salt filtered to k plans a WindowGroupLimit, so each task
-    forwards at most k rows per salt. Returns salt -> (position, key, digest), as pick_keys.
+    requests: (salt, k) pairs. Each trimmed key gets one digest per salt, and a dense_rank
+    per salt filtered to k plans a WindowGroupLimit, so each task forwards only its k
+    smallest keys per salt. Returns salt -> (position, key, digest), as pick_keys.
     """
     if not requests:
         return {}
     salts = F.array(*[F.lit(s) for s, _ in requests])
     limits = F.create_map(*[x for s, k in requests for x in (F.lit(s), F.lit(k))])
-    keys = distinct_keys(df, key)
+    keys = df.select(trim_spaces(key).alias("key")).filter(F.col("key").isNotNull())
     per_salt = keys.select("key", F.explode(salts).alias("salt")).withColumn(
         "digest", F.md5(F.concat(F.lit(f"{seed}:"), F.col("salt"), F.lit(":"), F.col("key")))
     )
+    # dense_rank lets repeated rows of one key share a rank, so no full distinct is needed;
+    # the filter on it plans a partial group limit before the shuffle.
     w = Window.partitionBy("salt").orderBy("digest", "key")
     max_k = max(k for _, k in requests)
-    ranked = per_salt.withColumn("position", F.row_number().over(w).cast("bigint")).filter(
+    ranked = per_salt.withColumn("position", F.dense_rank().over(w).cast("bigint")).filter(
         F.col("position") <= max_k
     )
-    kept = ranked.filter(F.col("position") <= limits[F.col("salt")])
+    kept = ranked.filter(F.col("position") <= limits[F.col("salt")]).distinct()
     rows = kept.select("salt", "position", "key", "digest").collect()
     spark = df.sparkSession
     out = {}
