@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,23 +72,48 @@ def build_model(spark: SparkSession, model: Model) -> DataFrame:
     return spark.sql(model) if isinstance(model, str) else model(spark)
 
 
+def _store(spark: SparkSession, layer: str, name: str, model: Model) -> tuple[str, str, int]:
+    stored = replace_table(build_model(spark, model), f"{layer}.{name}")
+    return layer, name, stored.count()
+
+
 def materialize_layers(
     spark: SparkSession,
     models: dict[str, list[tuple[str, Model]]] | None = None,
     order: Sequence[str] = LAYER_ORDER,
+    parallelism: int = 4,
 ) -> DataFrame:
     """Store every model, layer by layer; return (layer, model, row_count) of the stored
-    tables. An empty layer is allowed."""
+    tables. An empty layer is allowed.
+
+    Layers run in order. Inside a layer, models read only earlier layers, except that a
+    model may read the one listed before it (dim_client before fct_holding); models are
+    stored in waves of independent ones, submitted as concurrent Spark jobs."""
     models = standard_models() if models is None else models
     rows = []
     for layer in order:
         ensure_namespace(spark, layer)
-        for name, model in models.get(layer, []):
-            stored = replace_table(build_model(spark, model), f"{layer}.{name}")
-            rows.append((layer, name, stored.count()))
+        for wave in _waves(models.get(layer, [])):
+            with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+                rows.extend(pool.map(lambda nm: _store(spark, layer, nm[0], nm[1]), wave))
     return spark.createDataFrame(rows, "layer string, model string, row_count bigint")
 
 
+def _waves(models: list[tuple[str, Model]]) -> list[list[tuple[str, Model]]]:
+    """Split a layer into waves: a model that reads a table of its own layer starts a new
+    wave after that table's model (declared with DEPENDS_ON_PREVIOUS)."""
+    waves: list[list[tuple[str, Model]]] = []
+    for name, model in models:
+        if not waves or name in DEPENDS_ON_PREVIOUS:
+            waves.append([])
+        waves[-1].append((name, model))
+    return waves
+
+
+# Models that read a table stored earlier in their own layer.
+DEPENDS_ON_PREVIOUS = {"fct_holding"}
+
+
 def land_raw(raw: RawTables, layer: str = "raw") -> dict[str, int]:
     """Store the raw exports as all-text tables layer.<export name>; rows per table."""
     counts = {}

@@ -8,15 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from rowcompare import assert_same_rows, duck_for
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def sf_dir(sf: str = "sf0.01") -> str:
-    return os.path.join(data_root(), sf)
+from rowcompare import duck_for, sf_dir
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +36,3 @@ def duck():
     return duck_for(sf_dir("sf0.01"))
 
 
-
-
-__all__ = ["assert_same_rows", "duck_for", "sf_dir"]

@@ -15,6 +15,15 @@ TABLES = [
 ]
 
 
+def data_root() -> str:
+    """The folder holding sf0.001, sf0.01, sf0.1 and odd, from TEST_DATA_DIR."""
+    return os.environ["TEST_DATA_DIR"]
+
+
+def sf_dir(sf: str = "sf0.01") -> str:
+    return os.path.join(data_root(), sf)
+
+
 def duck_for(directory: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -3,7 +3,7 @@ no single-partition window over record tables, and pruned, pushed-down scans."""
 
 from __future__ import annotations
 
-from conftest import sf_dir
+from rowcompare import sf_dir
 
 from ledgerline.plans import checks as chk
 from ledgerline.plans.models import Models
