@@ -68,30 +68,37 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # ---- models ------------------------------------------------------------------------------
 
 def stg_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client record cleaned, typed, flagged and ranked within its client id."""
     return _models(spark, data_dir).stg_clients
 
 
 def stg_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every holding record typed, with currency-mismatch and negative-quantity flags."""
     return _models(spark, data_dir).stg_holdings
 
 
 def stg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily closes typed; nothing filtered, deduplicated or filled."""
     return _models(spark, data_dir).stg_prices
 
 
 def stg_fx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense daily USD/CAD series with the last rate carried forward."""
     return _models(spark, data_dir).stg_fx
 
 
 def dim_advisor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advisors with their three columns trimmed; duplicates kept."""
     return _models(spark, data_dir).dim_advisor
 
 
 def dim_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best record per client id (rank 1 of stg_clients)."""
     return _models(spark, data_dir).dim_client
 
 
 def fct_holding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged holding with its rate, close, orphan flag and CAD value."""
     return _models(spark, data_dir).fct_holding
 
 
@@ -122,12 +129,14 @@ client_row_count_plausible = _check("client_row_count_plausible")
 
 
 def fx_rate_fresh_carried(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdings valued with a rate published more than four days before their as-of date."""
     return marts.fx_rate_fresh_carried(_models(spark, data_dir))
 
 
 # ---- projections and flags ---------------------------------------------------------------
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client text in the three cleanup modes: trim, trim + upper-case, e-mail."""
     c = _raw(spark, data_dir, "crm_clients")
     return c.select(
         clean_text("client_id").alias("client_id"),
@@ -139,6 +148,7 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding quantity, book value and as-of date typed; bad values become NULL."""
     h = _raw(spark, data_dir, "holdings")
     return h.select(
         "holding_id",
@@ -149,10 +159,12 @@ def safe_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unparseable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rate rows whose rate parses as a number, unchanged."""
     return drop_unparseable_rows(_raw(spark, data_dir, "fx_usdcad"), "usd_cad")
 
 
 def pattern_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's normalised postal code and whether it has the A9A 9A9 form."""
     c = _raw(spark, data_dir, "crm_clients")
     pc = clean_code("postal_code")
     return c.select(
@@ -163,6 +175,7 @@ def pattern_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_by_suffix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holding's listing currency derived from its ticker suffix."""
     h = _raw(spark, data_dir, "holdings")
     t = clean_code("ticker")
     return h.select(
@@ -173,6 +186,7 @@ def expected_by_suffix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mismatch_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdings whose declared currency differs (null-safely) from the expected one."""
     s = _models(spark, data_dir).stg_holdings
     return s.select(
         "holding_id", "currency", "expected_currency",
@@ -181,6 +195,7 @@ def mismatch_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each holding's whole-number quantity and whether it is below zero."""
     h = _raw(spark, data_dir, "holdings")
     q = whole_number_text("quantity")
     return h.select(
@@ -191,10 +206,12 @@ def negative_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_survivor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rank-1 staged client records without the rank column."""
     return keep_survivor(_models(spark, data_dir).stg_clients)
 
 
 def quality_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dedupe rank of every client record with the facts it was ranked on."""
     ranked = rank_clients(typed_clients(_raw(spark, data_dir, "crm_clients")))
     return ranked.select(
         "client_id", "first_name",
@@ -205,6 +222,7 @@ def quality_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def convert_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local and CAD market value of every fact row."""
     return _models(spark, data_dir).fct_holding.select(
         "holding_id", "market_value_local", "market_value_cad"
     )
@@ -213,6 +231,7 @@ def convert_value(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- joins -------------------------------------------------------------------------------
 
 def rate_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged holding with its day's rate and carried flag (left join)."""
     m = _models(spark, data_dir)
     return rate_lookup(m.stg_holdings, m.stg_fx).select(
         "holding_id", "as_of_date", "usd_cad", "fx_carried_forward"
@@ -220,6 +239,7 @@ def rate_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged holding with the close for its exact ticker and date (left join)."""
     m = _models(spark, data_dir)
     return price_lookup(m.stg_holdings, m.stg_prices).select(
         "holding_id", "ticker", "as_of_date", "close_price"
@@ -227,6 +247,7 @@ def price_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged holding flagged when its client is absent from the dimension."""
     m = _models(spark, data_dir)
     flagged = orphan_flag(m.stg_holdings, m.dim_client, "client_id",
                           parent_rows=m.client_rows_bound)
@@ -234,16 +255,19 @@ def orphan_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_densify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day from the first published rate to the last plus 7, gaps NULL."""
     obs = fx_observations(_raw(spark, data_dir, "fx_usdcad"))
     return densify_daily(obs, "rate_date", "usd_cad", tail_days=7, fill=False, flag_col=None)
 
 
 def anti_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surviving clients whose advisor is NULL or absent from the advisor dimension."""
     m = _models(spark, data_dir)
     return anti_join(m.dim_client, m.dim_advisor, "advisor_id").select("client_id", "advisor_id")
 
 
 def stale_rate_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows on calendar days with their distance from the newest published rate."""
     m = _models(spark, data_dir)
     return stale_join(m.fct_holding, m.stg_fx).select(
         "holding_id", "as_of_date", "is_carried_forward", "days_past"
@@ -253,16 +277,19 @@ def stale_rate_join(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- aggregations ------------------------------------------------------------------------
 
 def duplicate_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw holding ids on more than one row, with their row counts."""
     h = _raw(spark, data_dir, "holdings")
     return duplicate_keys(h, clean_text("holding_id"), "holding_id", "occurrences")
 
 
 def series_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First date, last date and count of the rate series: all rows and published ones."""
     return bounds_of_series(_raw(spark, data_dir, "fx_usdcad"), "rate_date", "usd_cad")
 
 
 def row_count_bounds(spark: SparkSession, data_dir: str, lo: int = 1000,
                      hi: int = 1_000_000) -> DataFrame:
+    """The raw holdings and client tables whose row count is outside the bounds."""
     parts = []
     for name in ("holdings", "crm_clients"):
         n = read_table(spark, data_dir, name).agg(F.count(F.lit(1)).alias("row_count"))
@@ -274,15 +301,18 @@ def row_count_bounds(spark: SparkSession, data_dir: str, lo: int = 1000,
 # ---- series ------------------------------------------------------------------------------
 
 def forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged closes with unparsed ones filled by the ticker's previous close."""
     p = _models(spark, data_dir).stg_prices.filter(F.col("price_date").isNotNull())
     return fill_forward(p, ["ticker"], "price_date", "close_price")
 
 
 def price_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's closes densified to every day and carried forward."""
     return marts.price_forward_fill(_models(spark, data_dir).stg_prices)
 
 
 def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published USD/CAD observations numbered 1..n by date."""
     obs = fx_observations(_raw(spark, data_dir, "fx_usdcad"))
     ranked = with_position(obs, [F.col("rate_date").asc(), F.col("usd_cad").asc()])
     return ranked.select("position", "rate_date", "usd_cad")
@@ -291,14 +321,17 @@ def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- marts -------------------------------------------------------------------------------
 
 def holding_valuation_filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdings valued with carried-forward prices."""
     return marts.holding_valuation_filled_prices(_models(spark, data_dir))
 
 
 def aum_by_client_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets under management per client and as-of date, with unvalued positions."""
     return marts.aum_by_client_date(_models(spark, data_dir).fct_holding)
 
 
 def aum_by_advisor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets under management per advisor and as-of date through the surviving client."""
     m = _models(spark, data_dir)
     return marts.aum_by_advisor(m.fct_holding, m.dim_client, m.client_rows_bound)
 
@@ -310,14 +343,17 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dq_history_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per past run: passed, critical and warning counts and the gate."""
     return hist.history_trend(_history(spark, data_dir))
 
 
 def dq_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent result of each check in the history."""
     return hist.latest_status(_history(spark, data_dir))
 
 
 def dq_check_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily pass, fail and error counts per check with the fail rate."""
     return hist.check_daily(_history(spark, data_dir))
 
 
@@ -325,16 +361,19 @@ def dq_check_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_exact(spark: SparkSession, data_dir: str, k: int = 25,
                  seed: int = dfx.DEFAULT_SEED, salt: str = "sample") -> DataFrame:
+    """Exactly k holding ids picked reproducibly from a seed."""
     picked = pick_keys(_raw(spark, data_dir, "holdings"), "holding_id", k, seed, salt)
     return picked.select("position", F.col("key").alias("holding_id"))
 
 
 def sample_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                     seed: int = dfx.DEFAULT_SEED, salt: str = "fraction") -> DataFrame:
+    """All holdings whose key digest falls under a fraction threshold."""
     return pick_fraction(_raw(spark, data_dir, "holdings"), "holding_id", fraction, seed, salt)
 
 
 def union_all(spark: SparkSession, data_dir: str, client_id: str = "C00000000001") -> DataFrame:
+    """All holdings followed by the house account's holdings again, duplicates kept."""
     a = _raw(spark, data_dir, "holdings")
     b = a.filter(clean_text("client_id") == client_id)
     return a.unionByName(b)
@@ -364,6 +403,7 @@ inject_duplicates = _inject_one("client_duplicate_id")
 
 
 def defect_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys each of the eight seeded defects picks."""
     return dfx.defect_manifest(read_raw(spark, data_dir))
 
 
@@ -390,6 +430,7 @@ def defect_failures(m: Models, today: dt.date | str | None = None) -> DataFrame:
 
 
 def manifest_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defects injected, models and checks rebuilt, manifest reconciled with findings."""
     injected, manifest = dfx.inject_all(read_raw(spark, data_dir))
     return dfx.reconcile(manifest, defect_failures(Models(injected)))
 
@@ -405,14 +446,17 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_observations(spark: SparkSession, data_dir: str,
                       series: str = feed.DEFAULT_SERIES) -> DataFrame:
+    """One dated value per feed observation of a series; bad entries dropped."""
     return feed.json_observations(_feed(spark, data_dir), series)
 
 
 def snapshot_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fetch: whether it refreshed the rate snapshot or an older one stays."""
     return feed.snapshot_fallback(_feed(spark, data_dir))
 
 
 def extract_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot refreshed from the newest good fetch, numbered by date."""
     refresh = feed.refresh_snapshot(_feed(spark, data_dir), scratch_dir(spark, "fx-snapshot"))
     return feed.positioned_snapshot(refresh)
 
@@ -425,11 +469,13 @@ def fx_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients written as CSV and read back as text."""
     path = write_csv(_raw(spark, data_dir, "crm_clients"), scratch_dir(spark, "csv-sink"))
     return land_csv_text(spark, path)
 
 
 def manifest_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The defect manifest written as JSON lines and read back."""
     manifest = dfx.defect_manifest(read_raw(spark, data_dir))
     path = scratch_dir(spark, "manifest")
     dfx.write_manifest_json(manifest, path)
@@ -438,6 +484,7 @@ def manifest_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_replace(spark: SparkSession, data_dir: str, layer: str = "raw",
                   table: str = "holdings") -> DataFrame:
+    """Holdings stored as layer.table twice (the layer created if missing), read back."""
     df = _raw(spark, data_dir, "holdings")
     replace_table(df, f"{layer}.{table}")
     return replace_table(df, f"{layer}.{table}")
@@ -460,6 +507,7 @@ def results_append(spark: SparkSession, data_dir: str,
 
 
 def sql_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw landed, staging and core stored layer by layer; rows per model."""
     land_raw(read_raw(spark, data_dir))
     return materialize_layers(spark)
 
@@ -473,6 +521,7 @@ def _build_models(spark: SparkSession, data_dir: str) -> None:
 
 
 def run_check(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Each defined check evaluated on its own into pass, fail or error."""
     _build_models(spark, data_dir)
     run_id = run_id or new_run()[0]
     return run_checks(spark, _suite(spark, data_dir), run_id)
@@ -480,6 +529,7 @@ def run_check(spark: SparkSession, data_dir: str, run_id: str | None = None) ->
 
 def run_suite_job(spark: SparkSession, data_dir: str, run_id: str | None = None,
                   run_ts: dt.datetime | None = None) -> DataFrame:
+    """The whole defined suite run once and appended to history."""
     _build_models(spark, data_dir)
     rid, ts = new_run()
     try:
@@ -489,10 +539,12 @@ def run_suite_job(spark: SparkSession, data_dir: str, run_id: str | None = None,
 
 
 def severity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gate verdict of one suite run."""
     return hist.severity_gate(run_suite_job(spark, data_dir))
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled run: land, rebuild, check, record history, gate."""
     run_id, run_ts = new_run()
     return wh.warehouse_refresh(
         spark, read_raw(spark, data_dir), _suite(spark, data_dir), run_id, run_ts
@@ -500,10 +552,12 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fused_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All row-level standard checks with one scan per model table."""
     return fused(_models(spark, data_dir))
 
 
 def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five failing keys of each standard check as one text."""
     m = _models(spark, data_dir)
     names = [c.name for c in chk.STANDARD_CHECKS]
     failures = all_standard_failures(m)
@@ -511,4 +565,5 @@ def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defect_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inject, export, land, rebuild, check and reconcile: proof the checks work."""
     return drill.defect_drill(spark, read_raw(spark, data_dir), scratch_dir(spark, "defect-drill"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -109,13 +110,25 @@ def run_check(spark: SparkSession, check: CheckDefinition, run_id: str) -> dict:
             "sample_keys": sample}
 
 
+@contextmanager
+def ansi_semantics(spark: SparkSession):
+    """Evaluate check SQL with ANSI semantics (a bad cast is an error, not a NULL), restoring
+    the session's setting afterwards."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def run_checks(spark: SparkSession, checks: Sequence[CheckDefinition], run_id: str,
                parallelism: int = 4) -> DataFrame:
     """Each check evaluated on its own; one result row per check, in definition order.
 
     Checks are independent, so up to `parallelism` of them are submitted as concurrent
     Spark jobs; each keeps its own try block, so one failure never affects another."""
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ansi_semantics(spark), ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         rows = list(pool.map(lambda c: run_check(spark, c, run_id), checks))
     cols = [f.split()[0] for f in RESULT_SCHEMA.split(", ")]
     return spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], RESULT_SCHEMA)

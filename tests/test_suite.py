@@ -98,3 +98,15 @@ def test_suite_appends_once_per_run_and_continues_past_errors(spark, fact_table)
     with pytest.raises(SuiteRejected):
         run_suite(spark, checks + checks[:1], "20260918T120000Z", ts, table)
     assert spark.table(table).count() == 6, "a rejected suite appends nothing"
+
+
+def test_checks_use_ansi_semantics_even_when_the_session_does_not(spark, fact_table):
+    from ledgerline.plans.suite import run_checks
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        out = run_checks(spark, [check(
+            "c", f"SELECT CAST(concat('q', holding_id) AS INT) AS failing_key FROM {fact_table}")], "r")
+        assert out.first().status == "error"
+        assert spark.conf.get("spark.sql.ansi.enabled") == "false"
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
