@@ -553,3 +553,58 @@ FROM mapping m"""
 
 
 MANIFEST_RECONCILE_SQL = _reconcile_sql()
+
+# ---- the rate feed ----------------------------------------------------------------------
+
+
+def feed_obs_cte(series: str = "FXUSDCAD") -> str:
+    return f"""
+feed_items AS (
+  SELECT fetch_id, unnest(from_json(json_extract(payload, '$.observations'), '["JSON"]')) AS o
+  FROM fx_feed
+  WHERE json_valid(payload) AND json_type(payload, '$.observations') = 'ARRAY'),
+feed_obs AS (
+  SELECT * FROM (
+    SELECT fetch_id,
+           CASE WHEN regexp_full_match(o->>'d', '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                THEN TRY_CAST(o->>'d' AS DATE) END AS rate_date,
+           {num(f"(o->'{series}'->>'v')")} AS value
+    FROM feed_items)
+  WHERE rate_date IS NOT NULL AND value IS NOT NULL),
+fetch_quality AS (
+  SELECT f.fetch_id, f.http_status = 200 AND coalesce(n.n, 0) > 0 AS good
+  FROM fx_feed f
+  LEFT JOIN (SELECT fetch_id, count(*) AS n FROM feed_obs GROUP BY fetch_id) n
+    ON n.fetch_id = f.fetch_id)"""
+
+
+JSON_OBSERVATIONS_SQL = f"WITH {feed_obs_cte()}\nSELECT fetch_id, rate_date, value FROM feed_obs"
+
+SNAPSHOT_FALLBACK_SQL = f"""
+WITH {feed_obs_cte()}
+SELECT fetch_id, good, used_fetch_id,
+       CASE WHEN good THEN 'fresh' WHEN used_fetch_id IS NOT NULL THEN 'snapshot'
+            ELSE 'none' END AS source
+FROM (
+  SELECT fetch_id, good,
+         max(CASE WHEN good THEN fetch_id END) OVER (
+           ORDER BY fetch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS used_fetch_id
+  FROM fetch_quality)"""
+
+EXTRACT_FX_RATES_SQL = f"""
+WITH {feed_obs_cte()}
+SELECT row_number() OVER (ORDER BY rate_date, value) AS position, rate_date,
+       value AS usd_cad, fetch_id
+FROM feed_obs
+WHERE fetch_id = (SELECT max(fetch_id) FROM fetch_quality WHERE good)"""
+
+FX_SNAPSHOT_MERGE_SQL = f"""
+WITH {feed_obs_cte()}
+SELECT rate_date, final AS usd_cad, fetch_id, first_fetch_id,
+       coalesce(lo <> final OR hi <> final, false) AS revised
+FROM (
+  SELECT o.rate_date, arg_max(o.value, o.fetch_id) AS final, max(o.fetch_id) AS fetch_id,
+         min(o.fetch_id) AS first_fetch_id, min(o.value) AS lo, max(o.value) AS hi
+  FROM feed_obs o JOIN fx_feed f ON f.fetch_id = o.fetch_id
+  WHERE f.http_status = 200
+  GROUP BY o.rate_date)"""
