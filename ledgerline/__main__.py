@@ -7,7 +7,9 @@
       DIR holds the exports as <table>.csv; PATH is a Parquet table of check definitions.
 
 Lands the raw exports as text, rebuilds staging and core, runs the check suite, appends
-the results to dq.dq_results and exits 1 if a critical check failed or errored.
+the results to dq.dq_results and exits 1 if a critical check failed or errored. A suite
+with duplicate names or unknown severities is rejected before anything is checked or
+appended, and the command exits 2.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from ledgerline.plans import warehouse as wh
-from ledgerline.plans.suite import load_checks, new_run
+from ledgerline.plans.suite import SuiteRejected, load_checks, new_run
 from ledgerline.sources.raw import read_raw, read_table
 from ledgerline.sources.tables import land_directory
 
@@ -36,6 +38,18 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName("ledgerline-refresh").getOrCreate()
     run_id, run_ts = new_run()
+    try:
+        gate = _refresh(spark, args, parser, run_id, run_ts)
+    except SuiteRejected as exc:
+        print(f"run {run_id}: check suite rejected: {exc}", file=sys.stderr)
+        return 2
+    row = gate.first()
+    print(f"run {run_id}: {row['passed']} passed, {row['critical']} critical, "
+          f"{row['warning']} warning")
+    return int(row["exit_code"])
+
+
+def _refresh(spark, args, parser, run_id, run_ts):
     if args.parquet:
         checks = load_checks(read_table(spark, args.parquet, "dq_checks"))
         gate = wh.warehouse_refresh(spark, read_raw(spark, args.parquet), checks, run_id, run_ts,
@@ -46,10 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         checks = load_checks(spark.read.parquet(args.checks))
         land_directory(spark, args.csv, "raw")
         gate = wh.refresh_landed(spark, checks, run_id, run_ts, args.history)
-    row = gate.first()
-    print(f"run {run_id}: {row['passed']} passed, {row['critical']} critical, "
-          f"{row['warning']} warning")
-    return int(row["exit_code"])
+    return gate
 
 
 if __name__ == "__main__":

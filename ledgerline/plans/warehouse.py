@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline.plans import models as mdl
 from ledgerline.plans.history import severity_gate
 from ledgerline.plans.models import StoredModels
-from ledgerline.plans.suite import CheckDefinition, run_suite
+from ledgerline.plans.suite import CheckDefinition, run_suite, validate_suite
 from ledgerline.sources.raw import RAW_COLUMNS, RawTables, as_text
 from ledgerline.sources.tables import ensure_namespace, replace_table
 
@@ -132,7 +132,9 @@ def warehouse_refresh(
     history_table: str = "dq.dq_results",
 ) -> DataFrame:
     """Land raw as text, rebuild staging and core, run the suite, append history, and
-    return the gate verdict (passed, critical, warning, exit_code)."""
+    return the gate verdict (passed, critical, warning, exit_code). An invalid suite is
+    rejected (SuiteRejected) before anything is landed."""
+    validate_suite(checks)
     land_raw(raw)
     materialize_layers(spark)
     results = run_suite(spark, checks, run_id, run_ts, history_table)
@@ -148,6 +150,7 @@ def refresh_landed(
 ) -> DataFrame:
     """Rebuild staging and core from the raw.* tables already landed, run the suite, append
     history and return the gate verdict."""
+    validate_suite(checks)
     materialize_layers(spark)
     return severity_gate(run_suite(spark, checks, run_id, run_ts, history_table))
 
