@@ -241,21 +241,24 @@ def row_check_predicates(today: dt.date | str | None = None, lo: float = 1.0, hi
 def fused_row_checks(m: Models, today: dt.date | str | None = None) -> DataFrame:
     """All row-level standard checks with one scan per model table.
 
-    Each table is read once into its (check_name, failing_key) failures, which are kept
-    (memory, spilling to disk) while the counts and samples are taken, then released.
-    The result equals evaluating the checks one by one."""
+    Each table is read once into its (check_name, failing_key) failures; the failures of
+    all tables are kept (memory, spilling to disk) while the counts and samples are taken
+    in one pass, then released. The result equals evaluating the checks one by one."""
     tables = {"dim_client": m.dim_client, "fct_holding": m.fct_holding, "stg_fx": m.stg_fx}
-    parts = []
+    names: list[str] = []
+    failures = None
     for table_name, (key, preds) in row_check_predicates(today).items():
-        failures = exploded_failures(tables[table_name], preds, key)
-        failures = failures.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            parts.extend(summarize(failures, list(preds)).collect())
-        finally:
-            failures.unpersist()
+        part = exploded_failures(tables[table_name], preds, key)
+        failures = part if failures is None else failures.unionByName(part)
+        names.extend(preds)
+    failures = failures.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = summarize(failures, names).collect()
+    finally:
+        failures.unpersist()
     spark = m.dim_client.sparkSession
     return spark.createDataFrame(
-        parts, "check_name string, status string, failing_rows bigint, sample_keys string"
+        rows, "check_name string, status string, failing_rows bigint, sample_keys string"
     )
 
 
