@@ -4,7 +4,8 @@
       DIR holds the exports as Parquet (advisors, crm_clients, holdings, prices, fx_usdcad)
       and the check definitions (dq_checks).
   python -m ledgerline refresh --csv DIR --checks PATH
-      DIR holds the exports as <table>.csv; PATH is a Parquet table of check definitions.
+      DIR holds the exports as <table>.csv; PATH is a Parquet table of check definitions
+      or a YAML suite (.yaml / .yml), such as ledgerline/plans/standard_checks.yaml.
 
 Lands the raw exports as text, rebuilds staging and core, runs the check suite, appends
 the results to dq.dq_results and exits 1 if a critical check failed or errored. A suite
@@ -20,7 +21,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from ledgerline.plans import warehouse as wh
-from ledgerline.plans.suite import SuiteRejected, load_checks, new_run
+from ledgerline.plans.suite import SuiteRejected, load_checks, load_checks_yaml, new_run
 from ledgerline.sources.raw import read_raw, read_table
 from ledgerline.sources.tables import land_directory
 
@@ -32,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     source = refresh.add_mutually_exclusive_group(required=True)
     source.add_argument("--parquet", help="folder of Parquet exports and dq_checks")
     source.add_argument("--csv", help="folder of <table>.csv exports")
-    refresh.add_argument("--checks", help="Parquet table of check definitions (with --csv)")
+    refresh.add_argument("--checks", help="check definitions: Parquet table or YAML suite")
     refresh.add_argument("--history", default="dq.dq_results", help="history table")
     args = parser.parse_args(argv)
 
@@ -49,15 +50,22 @@ def main(argv: list[str] | None = None) -> int:
     return int(row["exit_code"])
 
 
+def _checks(spark, path):
+    if path.endswith((".yaml", ".yml")):
+        return load_checks_yaml(path)
+    return load_checks(spark.read.parquet(path))
+
+
 def _refresh(spark, args, parser, run_id, run_ts):
     if args.parquet:
-        checks = load_checks(read_table(spark, args.parquet, "dq_checks"))
+        checks = (_checks(spark, args.checks) if args.checks
+                  else load_checks(read_table(spark, args.parquet, "dq_checks")))
         gate = wh.warehouse_refresh(spark, read_raw(spark, args.parquet), checks, run_id, run_ts,
                                     args.history)
     else:
         if not args.checks:
             parser.error("--checks is required with --csv")
-        checks = load_checks(spark.read.parquet(args.checks))
+        checks = _checks(spark, args.checks)
         land_directory(spark, args.csv, "raw")
         gate = wh.refresh_landed(spark, checks, run_id, run_ts, args.history)
     return gate

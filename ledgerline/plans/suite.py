@@ -12,6 +12,7 @@ one row per check.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -24,7 +25,13 @@ from pyspark.sql import functions as F
 from ledgerline.plans.checks import SEVERITIES
 from ledgerline.plans.models import Models
 
+try:
+    import yaml
+except ImportError:
+    yaml = None
+
 SAMPLE_SIZE = 5
+STANDARD_SUITE_YAML = os.path.join(os.path.dirname(__file__), "standard_checks.yaml")
 ERROR_TEXT_LIMIT = 200
 
 RESULT_SCHEMA = (
@@ -57,6 +64,26 @@ def load_checks(definitions: DataFrame) -> list[CheckDefinition]:
     return [CheckDefinition(r["name"], r["severity"], r["description"], r["query"]) for r in rows]
 
 
+def load_checks_yaml(path: str = STANDARD_SUITE_YAML) -> list[CheckDefinition]:
+    """Check definitions from a YAML list of {name, severity, description, query}."""
+    if yaml is None:
+        raise ImportError("reading a YAML check suite needs PyYAML")
+    with open(path, encoding="utf-8") as f:
+        entries = yaml.safe_load(f) or []
+    return [
+        CheckDefinition(str(e["name"]), str(e["severity"]), str(e["description"]), str(e["query"]))
+        for e in entries
+    ]
+
+
+def checks_table(spark: SparkSession, checks: Sequence[CheckDefinition]) -> DataFrame:
+    """Check definitions as a (name, severity, description, query) table, to store a suite."""
+    return spark.createDataFrame(
+        [(c.name, c.severity, c.description, c.query) for c in checks],
+        "name string, severity string, description string, query string",
+    )
+
+
 def validate_suite(checks: Sequence[CheckDefinition]) -> None:
     """Reject duplicate names and severities other than exactly 'critical' or 'warning'."""
     names = [c.name for c in checks]

@@ -110,3 +110,14 @@ def test_checks_use_ansi_semantics_even_when_the_session_does_not(spark, fact_ta
         assert spark.conf.get("spark.sql.ansi.enabled") == "false"
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_yaml_suite_matches_the_built_in_checks(spark):
+    from ledgerline.plans.checks import STANDARD_CHECK_SQL, STANDARD_CHECKS
+    from ledgerline.plans.suite import checks_table, load_checks_yaml
+    suite = load_checks_yaml()
+    assert [c.name for c in suite] == [c.name for c in STANDARD_CHECKS]
+    assert [c.severity for c in suite] == [c.severity for c in STANDARD_CHECKS]
+    assert all(" ".join(c.query.split()) == STANDARD_CHECK_SQL[c.name] for c in suite)
+    validate_suite(suite)
+    assert checks_table(spark, suite).count() == 14
