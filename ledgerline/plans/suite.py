@@ -107,16 +107,21 @@ def sample_text(keys: Sequence[str]) -> str:
 def evaluate(failures: DataFrame) -> tuple[int, str]:
     """(failure count, sample of the five smallest keys as text).
 
-    The count aggregates the key too: a bare count would let the optimizer prune a key
-    expression that fails at run time."""
+    The check query runs once: its keys, rendered as text, are kept (memory, spilling to
+    disk) while they are counted and sampled, then released. Rendering every key also
+    makes a key expression that fails at run time raise here, instead of being pruned
+    away by a bare count."""
     if "failing_key" not in failures.columns:
         raise ValueError("the check query returns no failing_key column")
-    key = rendered_key(F.col("failing_key"))
-    stats = failures.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("first")).first()
-    n = int(stats["n"])
-    if n == 0:
-        return 0, ""
-    top = failures.select(key.alias("k")).orderBy("k").limit(SAMPLE_SIZE).collect()
+    keys = failures.select(rendered_key(F.col("failing_key")).alias("k"))
+    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = keys.count()
+        if n == 0:
+            return 0, ""
+        top = keys.orderBy("k").limit(SAMPLE_SIZE).collect()
+    finally:
+        keys.unpersist()
     return n, sample_text([r["k"] for r in top])
 
 
