@@ -28,9 +28,9 @@ def quality_rank(
     can tie. NULL keys form one group, as in GROUP BY.
 
     A window partitioned by key puts each key's records in one task. With
-    split_hot_keys_above, keys with more records than that are found first (one partial
-    aggregation of the key column) and ranked by a range-partitioned global sort instead,
-    which spreads one huge key over many tasks; all other keys use the window.
+    split_hot_keys_above, keys with more records than that are found first (from a sample
+    of the key column) and ranked by a range-partitioned global sort instead, which
+    spreads one huge key over many tasks; all other keys use the window.
     """
     prefer = [F.when(p, F.lit(0)).otherwise(F.lit(1)) for p in preferences]
     w = Window.partitionBy(*_cols(keys)).orderBy(*prefer, *order)
@@ -56,12 +56,20 @@ def quality_rank(
     return ranked_cold.unionByName(ranked_hot.select(*ranked_cold.columns))
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], above: int) -> DataFrame:
-    """Keys with more than `above` rows (NULL keys as one group), from a partial aggregation.
-
-    At most rows/above keys qualify, so the result is small enough to broadcast."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    found = counts.filter(F.col("_n") > above).select(*keys).collect()
+def hot_keys(df: DataFrame, keys: Sequence[str], above: int, seed: int = 17) -> DataFrame:
+    """Keys likely to have more than `above` rows (NULL keys as one group).
+
+    Detection only chooses between two exact ranking paths, so it may be approximate: for
+    large thresholds it counts a seeded sample of the key columns (expected 200 sampled
+    rows at the threshold) instead of shuffling every key. A key it misses is ranked by the
+    window, a key it flags needlessly by the distributed sort; both give the same ranks.
+    At most about rows/above keys qualify, so the result is small enough to broadcast."""
+    fraction = min(1.0, 200.0 / max(above, 1))
+    source = df.select(*keys)
+    if fraction < 1.0:
+        source = source.sample(fraction=fraction, seed=seed)
+    counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    found = counts.filter(F.col("_n") > above * fraction).select(*keys).collect()
     spark = df.sparkSession
     schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
     return spark.createDataFrame([tuple(r) for r in found], schema)

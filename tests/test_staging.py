@@ -127,3 +127,11 @@ def test_hot_keys_rank_like_the_window(spark):
     ranks = sorted(r.dedupe_rank for r in stg_clients(raw, hot_key_rows=10).collect()
                    if r.client_id == "C7")
     assert ranks == list(range(1, 201))
+
+
+def test_hot_key_detection_by_sample(spark):
+    from ledgerline.operators.dedupe import hot_keys
+    df = spark.range(0, 60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.col("id").cast("string")).alias("k"))
+    assert [r.k for r in hot_keys(df, ["k"], 5000).collect()] == ["HOT"]
+    assert hot_keys(df, ["k"], 50000).count() == 0
