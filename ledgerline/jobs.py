@@ -30,7 +30,7 @@ from ledgerline.operators.series import (
 )
 from ledgerline.plans import checks as chk
 from ledgerline.plans import history as hist
-from ledgerline.plans import marts
+from ledgerline.plans import marts, reports
 from ledgerline.plans.models import Models, fx_observations, rank_clients, typed_clients
 from ledgerline.plans import drill
 from ledgerline.plans import warehouse as wh
@@ -567,3 +567,20 @@ def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def defect_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inject, export, land, rebuild, check and reconcile: proof the checks work."""
     return drill.defect_drill(spark, read_raw(spark, data_dir), scratch_dir(spark, "defect-drill"))
+
+
+# ---- reports -----------------------------------------------------------------------------
+
+def fx_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interior outages of the published USD/CAD series, in business days."""
+    return reports.fx_gap_report(fx_observations(_raw(spark, data_dir, "fx_usdcad")))
+
+
+def holding_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holding ids re-sent with a different quantity, and whether the rest agrees."""
+    return reports.holding_restatements(_models(spark, data_dir).stg_holdings)
+
+
+def dq_check_flapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks whose outcome keeps switching between passing and failing across runs."""
+    return reports.check_flapping(_history(spark, data_dir))

@@ -608,3 +608,45 @@ FROM (
   FROM feed_obs o JOIN fx_feed f ON f.fetch_id = o.fetch_id
   WHERE f.http_status = 200
   GROUP BY o.rate_date)"""
+
+# ---- reports ----------------------------------------------------------------------------
+
+FX_GAP_REPORT_SQL = f"""
+WITH {stg_fx_cte()},
+gaps AS (
+  SELECT rate_date + 1 AS gap_start, nxt - 1 AS gap_end, v AS rate_before, v_next AS rate_after
+  FROM (SELECT rate_date, v, lead(rate_date) OVER (ORDER BY rate_date) AS nxt,
+               lead(v) OVER (ORDER BY rate_date) AS v_next FROM fx_day)
+  WHERE datediff('day', rate_date, nxt) > 1)
+SELECT * FROM (
+  SELECT gap_start, gap_end, CAST(datediff('day', gap_start, gap_end) + 1 AS INTEGER) AS calendar_days,
+         CAST((SELECT count(*) FROM generate_series(CAST(gap_start AS TIMESTAMP),
+               CAST(gap_end AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+               WHERE dayofweek(d) NOT IN (0, 6)) AS INTEGER) AS business_days,
+         rate_before, rate_after
+  FROM gaps)
+WHERE business_days >= 1"""
+
+HOLDING_RESTATEMENTS_SQL = with_models("""
+SELECT holding_id, occurrences, quantities, min_quantity, max_quantity,
+       other_versions = 1 AS same_other_fields
+FROM (
+  SELECT holding_id, count(*) AS occurrences, count(DISTINCT quantity) AS quantities,
+         min(quantity) AS min_quantity, max(quantity) AS max_quantity,
+         count(DISTINCT {'c': client_id, 't': ticker, 'b': book_value, 'u': currency,
+                         'd': as_of_date}) AS other_versions
+  FROM stg_holdings GROUP BY holding_id)
+WHERE quantities > 1""")
+
+DQ_CHECK_FLAPPING_SQL = f"""
+WITH {HISTORY_DISTINCT},
+per_run AS (
+  SELECT check_name, run_id, min(run_ts) AS run_ts,
+         min(CASE WHEN status = 'pass' THEN 1 ELSE 0 END) AS passed
+  FROM h GROUP BY check_name, run_id),
+flagged AS (
+  SELECT *, lag(passed) OVER (PARTITION BY check_name ORDER BY run_ts, run_id) <> passed AS flip
+  FROM per_run)
+SELECT check_name, count(*) AS runs, count(*) FILTER (WHERE coalesce(flip, false)) AS flips,
+       arg_max(passed = 1, (run_ts, run_id)) AS passing_now
+FROM flagged GROUP BY check_name"""
