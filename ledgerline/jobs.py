@@ -584,3 +584,9 @@ def holding_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_check_flapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks whose outcome keeps switching between passing and failing across runs."""
     return reports.check_flapping(_history(spark, data_dir))
+
+
+def price_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: carried-forward days and the longest run of them in the filled prices."""
+    m = _models(spark, data_dir)
+    return reports.price_staleness(marts.price_forward_fill(m.stg_prices))

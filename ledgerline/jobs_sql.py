@@ -650,3 +650,24 @@ flagged AS (
 SELECT check_name, count(*) AS runs, count(*) FILTER (WHERE coalesce(flip, false)) AS flips,
        arg_max(passed = 1, (run_ts, run_id)) AS passing_now
 FROM flagged GROUP BY check_name"""
+
+PRICE_STALENESS_SQL = with_models("SELECT 1").replace("\nSELECT 1", "," + PRICE_FF_CTE + """,
+islands AS (
+  SELECT ticker, price_date,
+         price_date - CAST(row_number() OVER (PARTITION BY ticker ORDER BY price_date) AS INTEGER)
+           AS island
+  FROM price_ff WHERE is_carried_forward),
+runs AS (
+  SELECT ticker, island, min(price_date) AS s, max(price_date) AS e, count(*) AS days
+  FROM islands GROUP BY ticker, island),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY days DESC, s) AS rn FROM runs),
+carried AS (SELECT ticker, sum(days) AS carried_days FROM runs GROUP BY ticker),
+observed AS (SELECT ticker, max(price_date) AS last_observed FROM price_ff
+             WHERE NOT is_carried_forward GROUP BY ticker)
+SELECT o.ticker, CAST(coalesce(c.carried_days, 0) AS BIGINT) AS carried_days,
+       CAST(coalesce(r.days, 0) AS BIGINT) AS longest_gap_days, r.s AS longest_gap_start,
+       r.e AS longest_gap_end, o.last_observed
+FROM observed o
+LEFT JOIN carried c ON c.ticker = o.ticker
+LEFT JOIN ranked r ON r.ticker = o.ticker AND r.rn = 1""")

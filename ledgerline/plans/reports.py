@@ -8,6 +8,8 @@ holding_restatements
                    re-sent copies.
 check_flapping     checks whose status keeps switching between passing and not passing
                    from run to run, a sign of an unstable rule or an unstable feed.
+price_staleness    per ticker, how many days and how long a stretch valuations rested on a
+                   carried-forward close.
 """
 
 from __future__ import annotations
@@ -86,3 +88,33 @@ def check_flapping(history: DataFrame) -> DataFrame:
         F.count_if(F.coalesce(F.col("_flip"), F.lit(False))).alias("flips"),
         F.max_by(F.col("_passed") == 1, F.struct("run_ts", "run_id")).alias("passing_now"),
     )
+
+
+def price_staleness(filled_prices: DataFrame) -> DataFrame:
+    """Per ticker in the densified price series: days carried forward, the longest run of
+    consecutive carried days (the earliest if several are longest) and the last observed day.
+
+    Consecutive carried days share date minus their row number within the ticker's carried
+    days (gaps and islands); the window is partitioned by ticker and runs over days."""
+    carried = filled_prices.filter(F.col("is_carried_forward")).select("ticker", "price_date")
+    rn = F.row_number().over(Window.partitionBy("ticker").orderBy("price_date"))
+    islands = carried.select("ticker", "price_date", F.date_sub("price_date", rn).alias("_island"))
+    runs = islands.groupBy("ticker", "_island").agg(
+        F.min("price_date").alias("start"), F.max("price_date").alias("end"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    longest = runs.groupBy("ticker").agg(
+        F.sum("days").alias("carried_days"),
+        F.max_by(F.struct("days", "start", "end"),
+                 F.struct(F.col("days"), F.datediff(F.lit("9999-12-31"), "start"))).alias("r"),
+    )
+    observed = filled_prices.filter(~F.col("is_carried_forward")).groupBy("ticker").agg(
+        F.max("price_date").alias("last_observed"))
+    return observed.join(longest, "ticker", "left").select(
+        "ticker",
+        F.coalesce(F.col("carried_days"), F.lit(0)).cast("bigint").alias("carried_days"),
+        F.coalesce(F.col("r.days"), F.lit(0)).cast("bigint").alias("longest_gap_days"),
+        F.col("r.start").alias("longest_gap_start"),
+        F.col("r.end").alias("longest_gap_end"),
+        "last_observed",
+    )
