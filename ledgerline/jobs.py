@@ -45,7 +45,7 @@ from ledgerline.plans.suite import (
     new_run,
     run_checks,
     run_suite,
-    summarize,
+    samples,
 )
 from ledgerline.plans.suite import fused_row_checks as fused
 from ledgerline.plans.warehouse import land_raw, materialize_layers
@@ -560,8 +560,7 @@ def sample_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five failing keys of each standard check as one text."""
     m = _models(spark, data_dir)
     names = [c.name for c in chk.STANDARD_CHECKS]
-    failures = all_standard_failures(m)
-    return summarize(failures, names).select("check_name", "sample_keys")
+    return samples(all_standard_failures(m), names)
 
 
 def defect_drill(spark: SparkSession, data_dir: str) -> DataFrame:

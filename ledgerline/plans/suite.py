@@ -219,6 +219,15 @@ def top_keys(failures: DataFrame, k: int = SAMPLE_SIZE) -> DataFrame:
     )
 
 
+def samples(failures: DataFrame, names: Sequence[str]) -> DataFrame:
+    """(check_name, sample_keys) for every named check: its five smallest failing keys as
+    text, '' when it has none. Only the per-task top keys are shuffled."""
+    spark = failures.sparkSession
+    all_checks = spark.createDataFrame([(n,) for n in names], "check_name string")
+    j = all_checks.join(top_keys(failures), "check_name", "left")
+    return j.select("check_name", F.coalesce(F.col("sample_keys"), F.lit("")).alias("sample_keys"))
+
+
 def summarize(failures: DataFrame, names: Sequence[str]) -> DataFrame:
     """(check_name, status, failing_rows, sample_keys) for every named check, passing ones
     included, from a (check_name, failing_key) failure table."""
@@ -296,16 +305,27 @@ def fused_row_checks(m: Models, today: dt.date | str | None = None) -> DataFrame
 
 def all_standard_failures(m: Models, today: dt.date | str | None = None) -> DataFrame:
     """(check_name, failing_key) of all fourteen standard checks, with the row-level checks
-    of each model table read in one pass and the others (unique, foreign key, freshness,
-    row count) added as their own plans."""
+    of each model table read in one pass and the others (unique, foreign key, row count)
+    added as their own plans.
+
+    Freshness becomes a row predicate on the fact here: an unobserved calendar day has
+    exactly one series row, so the fact row's own carried flag marks exactly the pairs the
+    check would join, and the newest published date is one scalar."""
+    from ledgerline.operators.enrich import newest_published
     from ledgerline.plans import checks as chk
 
+    predicates = row_check_predicates(today)
+    newest = newest_published(m.stg_fx)
+    fact_key, fact_preds = predicates["fct_holding"]
+    fact_preds = dict(fact_preds)
+    fact_preds["fx_rate_fresh"] = F.coalesce(F.col("fx_carried_forward"), F.lit(False)) & (
+        F.datediff(F.col("as_of_date"), F.lit(newest).cast("date")) > 4)
+    predicates["fct_holding"] = (fact_key, fact_preds)
     tables = {"dim_client": m.dim_client, "fct_holding": m.fct_holding, "stg_fx": m.stg_fx}
     parts = [
-        exploded_failures(tables[t], preds, key)
-        for t, (key, preds) in row_check_predicates(today).items()
+        exploded_failures(tables[t], preds, key) for t, (key, preds) in predicates.items()
     ]
-    row_level = {name for _, (_, preds) in row_check_predicates(today).items() for name in preds}
+    row_level = {name for _, (_, preds) in predicates.items() for name in preds}
     for check in chk.STANDARD_CHECKS:
         if check.name not in row_level:
             parts.append(chk.standard_failures(m, check.name, today).select(

@@ -53,3 +53,14 @@ def test_fused_row_checks_equal_single_checks(spark):
         failures.createOrReplaceTempView("single_check")
         single = run_check(spark, CheckDefinition(name, "critical", "", "SELECT * FROM single_check"), "r")
         assert (single["status"], single["failing_rows"], single["sample_keys"]) == (status, n, sample)
+
+
+def test_combined_failures_equal_each_check(spark):
+    from pyspark.sql import functions as F
+    from ledgerline.plans.suite import all_standard_failures
+    m = models(spark)
+    combined = all_standard_failures(m)
+    for check in chk.STANDARD_CHECKS:
+        mine = combined.filter(F.col("check_name") == check.name).select("failing_key")
+        alone = chk.standard_failures(m, check.name)
+        assert mine.exceptAll(alone).count() == 0 and alone.exceptAll(mine).count() == 0, check.name
