@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import date_text, number_text
+from ledgerline.session import bounded_broadcast
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -88,18 +89,35 @@ def forward_fill(
     """Carry the last non-NULL value forward within each series; flag the filled rows.
 
     Rows are ordered by date, then value ascending (NaN above all numbers, NULL last), so a
-    NULL on a day that also has values takes that day's greatest. Gaps have no length limit.
-    The window is partitioned by the series keys.
+    NULL on a day that also has values takes that day's greatest, and otherwise the
+    greatest value of the latest earlier day that has one. Gaps have no length limit.
+
+    The rows are first reduced to one per (series, day) by a partial aggregation; the
+    carry runs over those distinct days, partitioned by series keys; and the day values
+    are joined back to the rows (broadcast when they fit). So many copies of one series'
+    rows never gather in one task.
     """
-    w = (
+    day = df.groupBy(*keys, date_col).agg(F.max(value_col).alias("_day_max"))
+    earlier = (
         Window.partitionBy(*keys)
-        .orderBy(F.col(date_col).asc(), F.col(value_col).asc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .orderBy(date_col)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    filled_day = day.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col(date_col).alias("_d"),
+        F.coalesce(F.col("_day_max"), F.last("_day_max", ignorenulls=True).over(earlier))
+        .alias("_fill"),
     )
-    return df.select(
+    filled_day = bounded_broadcast(filled_day)
+    cond = F.col(date_col).eqNullSafe(F.col("_d"))
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_k_{k}"))
+    joined = df.join(filled_day, cond, "left")
+    return joined.select(
         *keys,
         date_col,
-        F.last(value_col, ignorenulls=True).over(w).alias(value_col),
+        F.coalesce(F.col(value_col), F.col("_fill")).alias(value_col),
         F.col(value_col).isNull().alias(flag_col),
     )
 
