@@ -158,11 +158,15 @@ def with_position(
     one huge group over many tasks. A row's position is the count of its group's rows in
     earlier partitions plus its index inside its own partition; only one count per
     (partition, group) is combined, in a small side table. Rows equal on the whole order
-    may swap positions.
+    may swap positions, and a run of such rows is spread over partitions too.
     """
     groups = list(partition_by)
+    # A last sort key unique per row lets the range partitioner split even a huge run of
+    # identical rows; identical rows are interchangeable, so their relative order is free.
     sorted_df = (
-        df.orderBy(*[F.col(g).asc_nulls_last() for g in groups], *order)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .orderBy(*[F.col(g).asc_nulls_last() for g in groups], *order, F.col("_tie"))
+        .drop("_tie")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )

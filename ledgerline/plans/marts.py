@@ -69,12 +69,15 @@ def aum_by_advisor(fact: DataFrame, clients: DataFrame, client_rows: int | None
 
 
 def last_published_on_or_before(series: DataFrame) -> DataFrame:
-    """For each calendar row: the latest published (not carried) date on or before it.
+    """For each distinct calendar row: the latest published (not carried) date on or
+    before it.
 
-    The window runs over the calendar of one series (days, not facts)."""
+    The window runs over the distinct (day, carried) pairs of one series, so repeated
+    publications of a day never grow it beyond the calendar."""
     w = Window.orderBy("rate_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = series.select("rate_date", "is_carried_forward").distinct()
     published = F.when(~F.col("is_carried_forward"), F.col("rate_date"))
-    return series.select(
+    return days.select(
         "rate_date", "is_carried_forward",
         F.max(published).over(w).alias("published_date"),
     )
