@@ -20,8 +20,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; a local session without one gets a temp folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master

@@ -41,9 +41,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     A file written as one row group is read by one task, and everything up to the first
     shuffle (the whole fact pipeline, whose lookups are broadcast) would run in that task.
     Large inputs already have many splits, so there this is a no-op."""
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without a local SparkContext (Spark Connect) keep the scan as it is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, F.col(key))
 
