@@ -257,6 +257,11 @@ class StoredModels(Models):
     def dim_client(self) -> DataFrame:
         return self._t("core.dim_client")
 
+    @cached_property
+    def client_rows_bound(self) -> int:
+        """Row count of the stored client dimension (a metadata count)."""
+        return self.dim_client.count()
+
     @cached_property
     def fct_holding(self) -> DataFrame:
         return self._t("core.fct_holding")

@@ -39,7 +39,7 @@ def _fct(spark: SparkSession) -> DataFrame:
     stored = StoredModels(spark)
     return mdl.fct_holding(
         stored.stg_holdings, stored.stg_fx, stored.stg_prices, stored.dim_client,
-        client_rows=stored.dim_client.count(),
+        client_rows=stored.client_rows_bound,
     )
 
 
