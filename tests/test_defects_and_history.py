@@ -17,6 +17,7 @@ HOLDINGS = (
 
 
 def holdings(spark, n=40):
+    # holdings, clients and check history in these tests are made up for the test
     rows = [(f" H{i:03d}", "C1", "AAPL", str(i), "1", "CAD" if i % 2 else "USD", "2026-09-18")
             for i in range(n)]
     return spark.createDataFrame(rows, HOLDINGS)

@@ -31,6 +31,7 @@ ADVISORS = "advisor_id string, advisor_name string, branch string"
 
 
 def raw_tables(spark, fx, holdings=(), prices=(), clients=(), advisors=()) -> RawTables:
+    # every row passed in by these tests is made up for the test
     return RawTables(
         advisors=spark.createDataFrame(list(advisors), ADVISORS),
         clients=spark.createDataFrame(list(clients), CLIENTS),

@@ -19,6 +19,7 @@ HOLDING_SCHEMA = (
 
 
 def clients(spark, rows):
+    # client names, e-mails and postal codes in these tests are made up for the test
     return spark.createDataFrame(rows, CLIENT_SCHEMA)
 
 

@@ -23,6 +23,7 @@ FACT = "holding_id string, client_id string, quantity int, orphan_client boolean
 
 @pytest.fixture()
 def fact_table(spark):
+    # a made-up three-row fact for the test
     name = f"fact_{uuid.uuid4().hex[:8]}"
     spark.createDataFrame([
         ("H1", "C001", 100, False, False, 1000.0),
