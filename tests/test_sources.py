@@ -155,3 +155,16 @@ def test_batched_upserts_equal_one_merge(spark):
     feed.upsert_rate_batch(spark, f.filter("fetch_id <> 2"), root, 1)
     merged = feed.rate_table(read_version(spark, root, 1))
     assert sorted(merged.collect()) == sorted(feed.snapshot_merge(f).collect())
+
+
+def test_refresh_falls_back_to_the_stored_snapshot(spark):
+    f = feed_rows(spark)
+    root = fresh("fx-store")
+    first = feed.refresh_snapshot(f.filter(F.col("fetch_id") <= 2), root)
+    assert (first.fetch_id, first.source) == (2, "fresh")
+    only_bad = feed.refresh_snapshot(f.filter(F.col("fetch_id") >= 3), root)
+    assert (only_bad.fetch_id, only_bad.source) == (2, "fallback")
+    assert sorted(str(r.rate_date) for r in only_bad.observations.collect()) == [
+        "2026-09-14", "2026-09-15"]
+    older = feed.refresh_snapshot(f.filter(F.col("fetch_id") == 1), root)
+    assert older.fetch_id == 2, "an older good fetch never replaces a newer stored snapshot"
