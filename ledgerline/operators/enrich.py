@@ -5,7 +5,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import DEFAULT_BROADCAST_BYTES, bounded_broadcast
+from ledgerline.operators.dedupe import hot_keys
+from ledgerline.session import DEFAULT_BROADCAST_BYTES, bounded_broadcast, estimated_bytes
+
+# A join key with more child rows than this is joined from a broadcast, not a shuffle.
+HOT_JOIN_ROWS = 1_000_000
+
+
+def lookup_join(
+    child: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    lookup_key: str,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    lookup_rows: int | None = None,
+    hot_key_rows: int = HOT_JOIN_ROWS,
+) -> DataFrame:
+    """Left-join child rows to a lookup table that has at most one row per lookup_key.
+
+    A lookup that fits the broadcast budget is broadcast. Otherwise the join shuffles, and
+    child keys holding more than hot_key_rows rows (found from a sample) are split off:
+    their rows are joined against a broadcast of only the lookup rows for those keys (at
+    most one per hot key), and only the remaining keys are shuffled. One key holding a
+    third of the child then costs no more than any other."""
+    rows = lookup.count() if lookup_rows is None else lookup_rows
+    cond = F.col(key) == F.col(lookup_key)
+    if estimated_bytes(lookup, rows) <= max_broadcast_bytes:
+        return child.join(F.broadcast(lookup), cond, "left")
+    hot = hot_keys(child.select(key), [key], hot_key_rows)
+    if hot.isEmpty():
+        return child.join(lookup, cond, "left")
+    hot_b = F.broadcast(hot.select(F.col(key).alias("_hot_key"), F.lit(True).alias("_is_hot")))
+    marked = child.join(hot_b, F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
+    hot_lookup = lookup.join(
+        F.broadcast(hot.select(F.col(key).alias("_hot_key"))),
+        F.col(lookup_key) == F.col("_hot_key"), "left_semi")
+    hot_rows = marked.filter(F.col("_is_hot").isNotNull()).drop("_is_hot").join(
+        F.broadcast(hot_lookup), cond, "left")
+    cold_rows = marked.filter(F.col("_is_hot").isNull()).drop("_is_hot").join(lookup, cond, "left")
+    return cold_rows.unionByName(hot_rows)
 
 
 def rate_lookup(
@@ -61,12 +99,11 @@ def orphan_flag(
     """Keep every child row; flag those whose key has no parent row (NULL keys included).
 
     The parent side is reduced to its distinct keys, so repeated parents never multiply
-    children. It is broadcast when it fits; otherwise a shuffle join, where AQE splits a hot
-    child key (such as a house account) across tasks.
+    children. It is broadcast when it fits; otherwise a shuffle join with hot child keys
+    (such as a house account) split off and joined from a broadcast (lookup_join).
     """
     pk = parent.select(F.col(parent_key or key).alias("_parent_key")).distinct()
-    pk = bounded_broadcast(pk, max_broadcast_bytes, parent_rows)
-    joined = child.join(pk, F.col(key) == F.col("_parent_key"), "left")
+    joined = lookup_join(child, pk, key, "_parent_key", max_broadcast_bytes, parent_rows)
     return joined.withColumn(flag_col, F.col("_parent_key").isNull()).drop("_parent_key")
 
 

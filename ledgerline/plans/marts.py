@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.enrich import convert_value, rate_lookup
+from ledgerline.operators.enrich import convert_value, lookup_join, rate_lookup
 from ledgerline.operators.series import densify_daily
 from ledgerline.plans.models import Models
 from ledgerline.session import bounded_broadcast
@@ -57,10 +57,8 @@ def aum_by_client_date(fact: DataFrame) -> DataFrame:
 def aum_by_advisor(fact: DataFrame, clients: DataFrame, client_rows: int | None = None) -> DataFrame:
     """Assets under management per (advisor_id, as_of_date) through each holding's surviving
     client record; advisor rows are not joined, so repeated advisors never multiply."""
-    c = bounded_broadcast(
-        clients.select(F.col("client_id").alias("_c_id"), F.col("advisor_id")), rows=client_rows
-    )
-    j = fact.join(c, F.col("client_id") == F.col("_c_id"), "left")
+    c = clients.select(F.col("client_id").alias("_c_id"), F.col("advisor_id"))
+    j = lookup_join(fact, c, "client_id", "_c_id", lookup_rows=client_rows)
     return j.groupBy("advisor_id", "as_of_date").agg(
         F.countDistinct("client_id").alias("clients"),
         F.count(F.lit(1)).alias("positions"),

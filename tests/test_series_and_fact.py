@@ -169,3 +169,24 @@ def test_bounds_are_inclusive_and_empty_dimension_fails(spark):
     assert failing == [f"2026-09-{d}" for d in range(17, 25)], "each carried day counts again"
     assert chk.client_row_count_plausible(m).count() == 1
     assert chk.client_row_count_plausible(m, lo=0, hi=10).count() == 0
+
+
+def test_lookup_join_splits_hot_keys_exactly(spark):
+    from ledgerline.operators.enrich import lookup_join
+    child = spark.range(0, 3000).select(
+        F.col("id"),
+        F.when(F.col("id") % 3 == 0, F.lit("HOT"))
+        .when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise((F.col("id") % 50).cast("string")).alias("k"))
+    lookup = spark.createDataFrame([("HOT", 1), ("1", 2), ("2", 3)], "lk string, v int")
+    plain = child.join(lookup, F.col("k") == F.col("lk"), "left")
+    split = lookup_join(child, lookup, "k", "lk", max_broadcast_bytes=0, hot_key_rows=100)
+    assert split.count() == 3000
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+    forced = Models(raw_tables(
+        spark, FRI_MON_TUE,
+        holdings=[(f"H{i}", "C1" if i % 2 else "CX", "AAPL", "1", "1", "USD", "2026-09-11")
+                  for i in range(400)],
+        clients=[("C1", "A", "B", "a@x", "V8P 1A1", "BC", None, "A1")],
+    ), max_broadcast_bytes=0)
+    assert forced.fct_holding.filter("orphan_client").count() == 200
