@@ -671,3 +671,58 @@ SELECT o.ticker, CAST(coalesce(c.carried_days, 0) AS BIGINT) AS carried_days,
 FROM observed o
 LEFT JOIN carried c ON c.ticker = o.ticker
 LEFT JOIN ranked r ON r.ticker = o.ticker AND r.rn = 1""")
+
+# ---- stored tables, sinks and summaries ---------------------------------------------------
+
+TABLE_REPLACE_SQL = "SELECT " + ", ".join(HOLDING_COLS) + " FROM holdings"
+
+CSV_SINK_SQL = "SELECT " + ", ".join(f"nullif({c}, '') AS {c}" for c in CLIENT_COLS) + \
+    " FROM crm_clients"
+
+RESULTS_APPEND_SQL = """
+SELECT run_id, run_ts, check_name, severity, description, status, failing_rows, sample_keys
+FROM dq_history"""
+
+MANIFEST_JSON_SINK_SQL = f"""
+WITH {ALL_PICKS_CTE},
+manifest AS ({" UNION ALL ".join(
+    f"SELECT '{name}' AS defect, key FROM pick_{i}"
+    for i, (name, *_rest) in enumerate(DEFECT_SPECS))})
+SELECT defect, list_sort(list(DISTINCT key)) AS keys FROM manifest GROUP BY defect"""
+
+SQL_MODELS_SQL = with_models("\nUNION ALL\n".join(
+    f"SELECT '{layer}' AS layer, '{model}' AS model, count(*) AS row_count FROM {model}"
+    for layer, model in [
+        ("staging", "stg_clients"), ("staging", "stg_fx"), ("staging", "stg_holdings"),
+        ("staging", "stg_prices"), ("core", "dim_advisor"), ("core", "dim_client"),
+        ("core", "fct_holding"),
+    ]))
+
+
+def _summary_select(name: str, with_counts: bool) -> str:
+    body = CHECK_BODIES[name]
+    sample = (
+        f"coalesce((SELECT string_agg(k, ', ' ORDER BY k) FROM ("
+        f"SELECT coalesce(CAST(failing_key AS VARCHAR), 'NULL') AS k FROM ({body}) "
+        f"ORDER BY k LIMIT 5)), '')"
+    )
+    if not with_counts:
+        return f"SELECT '{name}' AS check_name, {sample} AS sample_keys"
+    n = f"(SELECT count(*) FROM ({body}))"
+    return (f"SELECT '{name}' AS check_name, CASE WHEN {n} > 0 THEN 'fail' ELSE 'pass' END "
+            f"AS status, {n} AS failing_rows, {sample} AS sample_keys")
+
+
+SAMPLE_KEYS_SQL = with_models("\nUNION ALL\n".join(
+    _summary_select(name, False) for name in CHECK_BODIES))
+
+ROW_LEVEL_CHECKS = [
+    "client_email_present", "client_postal_code_valid", "client_dob_not_future",
+    "holding_client_fk", "holding_currency_consistent", "holding_quantity_positive",
+    "holding_valued", "price_present_for_holdings", "fx_rate_plausible",
+]
+
+FUSED_ROW_CHECKS_SQL = with_models("\nUNION ALL\n".join(
+    _summary_select(name, True) for name in ROW_LEVEL_CHECKS))
+
+DEFECT_DRILL_SQL = MANIFEST_RECONCILE_SQL
