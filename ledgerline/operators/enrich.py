@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,31 +17,48 @@ HOT_JOIN_ROWS = 1_000_000
 def lookup_join(
     child: DataFrame,
     lookup: DataFrame,
-    key: str,
-    lookup_key: str,
+    key: str | Sequence[str],
+    lookup_key: str | Sequence[str],
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     lookup_rows: int | None = None,
-    hot_key_rows: int = HOT_JOIN_ROWS,
+    hot_key_rows: int | None = None,
 ) -> DataFrame:
-    """Left-join child rows to a lookup table that has at most one row per lookup_key.
+    """Left-join child rows to a lookup table on one or more key columns.
 
     A lookup that fits the broadcast budget is broadcast. Otherwise the join shuffles, and
-    child keys holding more than hot_key_rows rows (found from a sample) are split off:
-    their rows are joined against a broadcast of only the lookup rows for those keys (at
-    most one per hot key), and only the remaining keys are shuffled. One key holding a
-    third of the child then costs no more than any other."""
+    child keys holding more than hot_key_rows rows (HOT_JOIN_ROWS unless given; found from a
+    sample) are split off:
+    their rows are joined against a broadcast of only the lookup rows for those keys, and
+    only the remaining keys are shuffled. One key holding a third of the child then costs
+    no more than any other. Row multiplicity is that of a plain left join."""
+    keys = [key] if isinstance(key, str) else list(key)
+    lookup_keys = [lookup_key] if isinstance(lookup_key, str) else list(lookup_key)
     rows = lookup.count() if lookup_rows is None else lookup_rows
-    cond = F.col(key) == F.col(lookup_key)
+    cond = None
+    for k, lk in zip(keys, lookup_keys):
+        c = F.col(k) == F.col(lk)
+        cond = c if cond is None else cond & c
     if estimated_bytes(lookup, rows) <= max_broadcast_bytes:
         return child.join(F.broadcast(lookup), cond, "left")
-    hot = hot_keys(child.select(key), [key], hot_key_rows)
+    threshold = HOT_JOIN_ROWS if hot_key_rows is None else hot_key_rows
+    hot = hot_keys(child.select(*keys), keys, threshold)
     if hot.isEmpty():
         return child.join(lookup, cond, "left")
-    hot_b = F.broadcast(hot.select(F.col(key).alias("_hot_key"), F.lit(True).alias("_is_hot")))
-    marked = child.join(hot_b, F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
+    hot_names = [f"_hot_{i}" for i in range(len(keys))]
+    hot_b = F.broadcast(hot.select(
+        *[F.col(k).alias(h) for k, h in zip(keys, hot_names)], F.lit(True).alias("_is_hot")))
+    is_hot = None
+    for k, h in zip(keys, hot_names):
+        c = F.col(k).eqNullSafe(F.col(h))
+        is_hot = c if is_hot is None else is_hot & c
+    marked = child.join(hot_b, is_hot, "left").drop(*hot_names)
+    in_hot = None
+    for lk, h in zip(lookup_keys, hot_names):
+        c = F.col(lk) == F.col(h)
+        in_hot = c if in_hot is None else in_hot & c
     hot_lookup = lookup.join(
-        F.broadcast(hot.select(F.col(key).alias("_hot_key"))),
-        F.col(lookup_key) == F.col("_hot_key"), "left_semi")
+        F.broadcast(hot.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_names)])),
+        in_hot, "left_semi")
     hot_rows = marked.filter(F.col("_is_hot").isNotNull()).drop("_is_hot").join(
         F.broadcast(hot_lookup), cond, "left")
     cold_rows = marked.filter(F.col("_is_hot").isNull()).drop("_is_hot").join(lookup, cond, "left")
@@ -54,16 +73,17 @@ def rate_lookup(
     """Left-join the day's rate and carried flag on as_of_date = rate_date.
 
     The daily series has one row per calendar day (a few more for repeated dates), so it is
-    broadcast after a size check and the holdings are never shuffled for it. A date
-    published twice gives two rows; a holding outside the calendar keeps NULLs.
+    broadcast after a size check and the holdings are never shuffled for it; beyond the
+    budget, hot as-of dates are split off (lookup_join). A date published twice gives two
+    rows; a holding outside the calendar keeps NULLs.
     """
     fx = series.select(
         F.col("rate_date").alias("_rate_date"),
         F.col("usd_cad"),
         F.col("is_carried_forward").alias("fx_carried_forward"),
     )
-    fx = bounded_broadcast(fx, max_broadcast_bytes)
-    return holdings.join(fx, F.col("as_of_date") == F.col("_rate_date"), "left").drop("_rate_date")
+    joined = lookup_join(holdings, fx, "as_of_date", "_rate_date", max_broadcast_bytes)
+    return joined.drop("_rate_date")
 
 
 def price_lookup(
@@ -74,17 +94,17 @@ def price_lookup(
     """Left-join the close for the exact ticker and date; prices are not filled.
 
     Prices grow with tickers x days, not with holdings, so they are broadcast when they fit.
-    Beyond the budget the join shuffles on (ticker, date); AQE splits hot keys such as the
-    widely held tickers on the newest as-of date.
+    Beyond the budget the join shuffles on (date, ticker), with hot keys such as the widely
+    held tickers on the newest as-of date split off and joined from a broadcast.
     """
     p = prices.select(
         F.col("price_date").alias("_price_date"),
         F.col("ticker").alias("_price_ticker"),
         F.col("close_price"),
     )
-    p = bounded_broadcast(p, max_broadcast_bytes)
-    cond = (F.col("as_of_date") == F.col("_price_date")) & (F.col("ticker") == F.col("_price_ticker"))
-    return holdings.join(p, cond, "left").drop("_price_date", "_price_ticker")
+    joined = lookup_join(holdings, p, ["as_of_date", "ticker"], ["_price_date", "_price_ticker"],
+                         max_broadcast_bytes)
+    return joined.drop("_price_date", "_price_ticker")
 
 
 def orphan_flag(

@@ -190,3 +190,19 @@ def test_lookup_join_splits_hot_keys_exactly(spark):
         clients=[("C1", "A", "B", "a@x", "V8P 1A1", "BC", None, "A1")],
     ), max_broadcast_bytes=0)
     assert forced.fct_holding.filter("orphan_client").count() == 200
+
+
+def test_fact_is_the_same_without_broadcasts_and_with_hot_keys_split(spark, monkeypatch):
+    from ledgerline.operators import enrich
+    rows = [(f"H{i}", "C1" if i % 2 else "CX", "AAPL" if i % 3 else "RY.TO", "1", "1",
+             "USD", "2026-09-11" if i % 5 else "2026-09-12") for i in range(300)]
+    raw = raw_tables(
+        spark, FRI_MON_TUE, holdings=rows,
+        prices=[("2026-09-11", "AAPL", "100.00", "USD"), ("2026-09-11", "AAPL", "101.00", "USD"),
+                ("2026-09-11", "RY.TO", "50.00", "CAD")],
+        clients=[("C1", "A", "B", "a@x", "V8P 1A1", "BC", None, "A1")],
+    )
+    plain = Models(raw).fct_holding
+    monkeypatch.setattr(enrich, "HOT_JOIN_ROWS", 20)
+    split = Models(raw, max_broadcast_bytes=0).fct_holding
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
