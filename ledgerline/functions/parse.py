@@ -37,11 +37,11 @@ def number_text(c: str | Column) -> Column:
 def whole_number_text(c: str | Column) -> Column:
     """Decimal number rounded half away from zero to int; NULL if unparseable or out of range.
 
-    Goes through decimal(38,9) so that '12.0', '12.5' and '1e2' round exactly instead of
-    failing an integer cast.
+    Goes through decimal(38,18) so that '12.0', '12.5' and '1e2' round exactly instead of
+    failing an integer cast; rounding is exact for up to 18 fractional digits.
     """
     s = trim_spaces(c)
-    rounded = F.round(s.try_cast("decimal(38,9)"), 0)
+    rounded = F.round(s.try_cast("decimal(38,18)"), 0)
     return F.when(s.rlike(DECIMAL_PATTERN), rounded.try_cast("int"))
 
 

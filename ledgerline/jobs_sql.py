@@ -35,7 +35,7 @@ def whole(x: str) -> str:
     t = trim(x)
     return (
         f"CASE WHEN regexp_full_match({t}, '{DECIMAL_RE}') "
-        f"THEN TRY_CAST(round(TRY_CAST({t} AS DECIMAL(38,9)), 0) AS INTEGER) END"
+        f"THEN TRY_CAST(round(TRY_CAST({t} AS DECIMAL(38,18)), 0) AS INTEGER) END"
     )
 
 
