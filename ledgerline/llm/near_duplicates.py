@@ -106,16 +106,15 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataF
 
 
 def dealt_in_blocks(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
-    """Rows dealt to tasks by key; keys with more than `block` rows as every pair of their blocks."""
-    large = (
-        rows.groupBy(key).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > block)
+    """Rows that share their key with another row, dealt to tasks by key; keys with more than `block` rows as every pair of their blocks."""
+    shared = (
+        rows.groupBy(key).agg(F.count("*").alias("_rows")).filter("_rows > 1")
         .select(key, F.ceil(F.col("_rows") / block).cast("int").alias("_blocks"))
     )
-    blocks = F.coalesce("_blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64(member), blocks).cast("int"), F.col("_other")
+    own, other = F.pmod(F.xxhash64(member), "_blocks").cast("int"), F.col("_other")
     return (
-        rows.join(large, key, "left")
-        .select(*rows.columns, own.alias("_own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"))
+        rows.join(shared, key)
+        .select(*rows.columns, own.alias("_own"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_other"))
         .select(*rows.columns, F.xxhash64(key, F.least("_own", other), F.greatest("_own", other)).alias("_deal"))
         .repartition("_deal").sortWithinPartitions("_deal")
     )
@@ -240,7 +239,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     groups = connected_components(likely, "a", "b").withColumnsRenamed({"node": "doc_id", "component": "group"})
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    members = stored(groups.join(texts, "doc_id"), "candidates")
+    # The candidates are a share of all documents, so they are merged with the texts, never broadcast.
+    members = stored(texts.join(groups.hint("merge"), "doc_id"), "candidates")
     links = dealt_in_blocks(members, "group", "doc_id", SET_BLOCK).drop("group").mapInArrow(_confirmed(width, percent), "a long, b long")
     linked = connected_components(links, "a", "b")
     named = (
@@ -257,7 +257,7 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """The documents, all columns kept, that are the first of their near-duplicate component."""
     spare = near_duplicates(docs, id_col, text_col, width=width, percent=percent).filter(~F.col("kept"))
     gone = spare.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col].cast("long") == F.col("_gone"), "left_anti")
+    return docs.join(gone.hint("merge"), docs[id_col].cast("long") == F.col("_gone"), "left_anti")
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
