@@ -35,11 +35,11 @@ SLOTS = len(REACH) << SLOT_BITS
 #: Word counts broadcast to score common words without a join.
 FREQUENT_WORDS = 100_000
 #: Training texts from which the mixing weights are learnt, at most about this many.
-MIXING_ROWS = 300
+MIXING_ROWS = 100
 BATCH_BITS, LEARNING_RATE = 512, 0.02
 #: Weight of the spelled word against the text's own words, in words.
 CONCENTRATION = 200.0
-SCAN_BYTES = 32 << 20
+SCAN_BYTES = 12 << 20
 
 _U = np.uint64
 _CLOSE, _END = 0x20, 0x0A
@@ -113,9 +113,8 @@ def word_costs(letters: np.ndarray, word: np.ndarray, words: int, mixer: Mixer)
     return total
 
 
-def learn_mixing(letters: np.ndarray, word: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Weights by gate from one online pass. Each bit is first taken out of the counts that predict it."""
-    weights = np.full((len(REACH) + 1, len(REACH) + 1), 1 / len(REACH))
+def learn_mixing(weights: np.ndarray, letters: np.ndarray, word: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> None:
+    """Refine the weights by gate in one online pass. Each bit is first taken out of the counts that predict it."""
     parts = [(zeros[s] - (b == 0), ones[s] - (b == 1), b) for s, b in bit_slots(letters, contexts(letters, word))]
     for low in range(0, len(letters), BATCH_BITS // 8):
         for none, one, bits in parts:
@@ -123,7 +122,6 @@ def learn_mixing(letters: np.ndarray, word: np.ndarray, zeros: np.ndarray, ones:
             x, gate = _inputs(np.log((one + 0.2) / (none + 0.2))), (none + one > 0).sum(axis=0)
             error = bit - 1 / (1 + np.exp(-np.clip((x * weights[gate].T).sum(axis=0), -30, 30)))
             np.add.at(weights, gate, LEARNING_RATE * (error * x).T / np.sqrt(len(bit)))
-    return weights
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -194,11 +192,12 @@ def learn_texts(docs: DataFrame, text_col: str = "text") -> TextModel:
     bits = counts.filter("kind = 1").select("name", "zeros", "ones").toArrow()
     zeros, ones = np.zeros(SLOTS), np.zeros(SLOTS)
     zeros[bits["name"].to_numpy()], ones[bits["name"].to_numpy()] = bits["zeros"].to_numpy(), bits["ones"].to_numpy()
-    sample = texts.filter("text IS NOT NULL").orderBy(F.xxhash64("text")).select(F.substring("text", 1, 20_000).alias("text")).limit(MIXING_ROWS).toArrow()
+    sample = texts.filter("text IS NOT NULL").orderBy(F.xxhash64("text"), "text").limit(MIXING_ROWS).toArrow()
     weights = np.full((len(REACH) + 1, len(REACH) + 1), 1 / len(REACH))
     for piece in pieces(sample["text"], SCAN_BYTES):
         found = tokens(piece)
-        weights = learn_mixing(*spelled(piece.data, found.start, found.end), zeros, ones)
+        for low in range(0, len(found.hash), 10_000):
+            learn_mixing(weights, *spelled(piece.data, found.start[low : low + 10_000], found.end[low : low + 10_000]), zeros, ones)
     mixer = Mixer(np.log((ones + 0.2) / (zeros + 0.2)).astype(np.float32), zeros + ones > 0, weights)
     return TextModel(mixer, words, total, distinct)
 
