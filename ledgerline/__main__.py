@@ -19,9 +19,10 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from ledgerline.plans import warehouse as wh
-from ledgerline.plans.suite import SuiteRejected, load_checks, load_checks_yaml, new_run
+from ledgerline.plans.suite import SuiteRejected, load_checks, load_checks_yaml, new_run, validate_suite
 from ledgerline.sources.raw import read_raw, read_table
 from ledgerline.sources.tables import land_directory
 
@@ -47,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     row = gate.first()
     print(f"run {run_id}: {row['passed']} passed, {row['critical']} critical, "
           f"{row['warning']} warning")
+    results = spark.table(args.history).filter((F.col("run_id") == run_id) & (F.col("run_ts") == F.lit(run_ts)))
+    for r in results.filter("status != 'pass'").orderBy("severity", "check_name").collect():
+        print(f"  {r.severity} {r.check_name}: {r.status}, {r.failing_rows} rows: {r.sample_keys}")
     return int(row["exit_code"])
 
 
@@ -66,6 +70,7 @@ def _refresh(spark, args, parser, run_id, run_ts):
         if not args.checks:
             parser.error("--checks is required with --csv")
         checks = _checks(spark, args.checks)
+        validate_suite(checks)
         land_directory(spark, args.csv, "raw")
         gate = wh.refresh_landed(spark, checks, run_id, run_ts, args.history)
     return gate

@@ -1,7 +1,7 @@
-"""Quality flags that are never NULL.
+"""Row flags for the checks, each either true or false.
 
-Three-valued logic is the classic way a check misses bad rows: a NULL postal code makes a
-pattern test NULL, and NOT NULL is still NULL. Every flag here is forced to true or false.
+The helpers wrap their condition in coalesce, with the outcome for missing input stated at
+each function, so callers can filter on a flag or on its negation and lose no row.
 """
 
 from __future__ import annotations

@@ -69,12 +69,12 @@ def _raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stg_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every client record cleaned, typed, flagged and ranked within its client id."""
-    return _models(spark, data_dir).stg_clients
+    return replace_table(_models(spark, data_dir).stg_clients, "staging.stg_clients")
 
 
 def stg_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holding record typed, with currency-mismatch and negative-quantity flags."""
-    return _models(spark, data_dir).stg_holdings
+    return replace_table(_models(spark, data_dir).stg_holdings, "staging.stg_holdings")
 
 
 def stg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,22 +84,22 @@ def stg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_fx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense daily USD/CAD series with the last rate carried forward."""
-    return _models(spark, data_dir).stg_fx
+    return replace_table(_models(spark, data_dir).stg_fx, "staging.stg_fx")
 
 
 def dim_advisor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advisors with their three columns trimmed; duplicates kept."""
-    return _models(spark, data_dir).dim_advisor
+    return replace_table(_models(spark, data_dir).dim_advisor, "core.dim_advisor")
 
 
 def dim_client(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best record per client id (rank 1 of stg_clients)."""
-    return _models(spark, data_dir).dim_client
+    return replace_table(_models(spark, data_dir).dim_client, "core.dim_client")
 
 
 def fct_holding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged holding with its rate, close, orphan flag and CAD value."""
-    return _models(spark, data_dir).fct_holding
+    return replace_table(_models(spark, data_dir).fct_holding, "core.fct_holding")
 
 
 # ---- checks ------------------------------------------------------------------------------
@@ -539,15 +539,16 @@ def run_suite_job(spark: SparkSession, data_dir: str, run_id: str | None = None,
 
 
 def severity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gate verdict of one suite run."""
-    return hist.severity_gate(run_suite_job(spark, data_dir))
+    """The gate verdict of one suite run; a suite that is rejected raises SuiteRejected."""
+    _build_models(spark, data_dir)
+    return hist.severity_gate(run_suite(spark, _suite(spark, data_dir), *new_run()))
 
 
-def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_refresh(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """The scheduled run: land, rebuild, check, record history, gate."""
     run_id, run_ts = new_run()
     return wh.warehouse_refresh(
-        spark, read_raw(spark, data_dir), _suite(spark, data_dir), run_id, run_ts
+        spark, read_raw(spark, data_dir), _suite(spark, data_dir), run_id, run_ts, today=today
     )
 
 

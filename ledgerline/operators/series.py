@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.parse import date_text, number_text
-from ledgerline.session import bounded_broadcast
+from ledgerline.session import bounded_broadcast, scratch_dir
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -163,13 +163,17 @@ def with_position(
     groups = list(partition_by)
     # A last sort key unique per row lets the range partitioner split even a huge run of
     # identical rows; identical rows are interchangeable, so their relative order is free.
-    sorted_df = (
+    numbered = (
         df.withColumn("_tie", F.monotonically_increasing_id())
         .orderBy(*[F.col(g).asc_nulls_last() for g in groups], *order, F.col("_tie"))
         .drop("_tie")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    # Counts and rows must come from one and the same split into partitions, so it is stored.
+    path = scratch_dir(df.sparkSession, "positions")
+    numbered.write.parquet(path)
+    sorted_df = df.sparkSession.read.schema(numbered.schema).parquet(path)
     per_part = sorted_df.groupBy("_pid", *groups).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )

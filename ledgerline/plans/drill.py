@@ -8,6 +8,7 @@ the keys each covering check found.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,15 +24,24 @@ from ledgerline.sources.tables import land_directory
 
 def standard_suite() -> list[CheckDefinition]:
     return [
-        CheckDefinition(c.name, c.severity, c.description, STANDARD_CHECK_SQL[c.name])
+        CheckDefinition(c.name, c.severity, c.description, in_drill(STANDARD_CHECK_SQL[c.name]))
         for c in STANDARD_CHECKS
     ]
 
 
+#: The drill has layers of its own, so injected defects never reach the live tables.
+PREFIX = "drill_"
+
+
+def in_drill(query: str) -> str:
+    """A check's query over the drill's tables."""
+    return re.sub(r"\b(staging|core)\.", rf"{PREFIX}\1.", query)
+
+
 def covering_failures(spark: SparkSession) -> DataFrame:
-    """(check_name, failing_key) of the checks that cover a defect, over the stored models."""
+    """(check_name, failing_key) of the checks that cover a defect, over the drill's models."""
     parts = [
-        spark.sql(STANDARD_CHECK_SQL[d.check]).select(
+        spark.sql(in_drill(STANDARD_CHECK_SQL[d.check])).select(
             F.lit(d.check).alias("check_name"), F.col("failing_key").cast("string")
         )
         for d in dfx.DEFECTS if d.check
@@ -56,8 +66,8 @@ def defect_drill(
     for name, df in injected.by_name().items():
         write_csv(df, f"{exports}/{name}.csv")
     dfx.write_manifest_json(manifest, f"{work_dir}/manifest")
-    land_directory(spark, exports, "raw")
-    materialize_layers(spark)
+    land_directory(spark, exports, f"{PREFIX}raw")
+    materialize_layers(spark, prefix=PREFIX)
     run_id, run_ts = run or new_run()
     run_suite(spark, standard_suite(), run_id, run_ts, history_table)
     stored_manifest = dfx.read_manifest_json(spark, f"{work_dir}/manifest").select(

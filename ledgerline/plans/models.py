@@ -198,6 +198,11 @@ class Models:
     def dim_client(self) -> DataFrame:
         return dim_client(self.stg_clients)
 
+    @cached_property
+    def client_ids(self) -> DataFrame:
+        """The ids of all client records: what the orphan flag needs, without ranking anyone."""
+        return self.raw.clients.select(clean_text("client_id").alias("client_id"))
+
     @cached_property
     def client_rows_bound(self) -> int:
         """Upper bound on dim_client rows: the raw client record count (a metadata count)."""
@@ -206,7 +211,7 @@ class Models:
     @cached_property
     def fct_holding(self) -> DataFrame:
         return fct_holding(
-            self.stg_holdings, self.stg_fx, self.stg_prices, self.dim_client,
+            self.stg_holdings, self.stg_fx, self.stg_prices, self.client_ids,
             self.max_broadcast_bytes, self.client_rows_bound,
         )
 
@@ -226,12 +231,13 @@ class StoredModels(Models):
     """Models read back from the catalog (staging.* and core.*) after materialisation."""
 
     def __init__(self, spark, raw: RawTables | None = None,
-                 max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES):
+                 max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, prefix: str = ""):
         super().__init__(raw, max_broadcast_bytes)
         self.spark = spark
+        self.prefix = prefix
 
     def _t(self, name: str) -> DataFrame:
-        return self.spark.table(name)
+        return self.spark.table(self.prefix + name)
 
     @cached_property
     def stg_clients(self) -> DataFrame:

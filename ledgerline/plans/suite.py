@@ -167,9 +167,9 @@ def run_checks(spark: SparkSession, checks: Sequence[CheckDefinition], run_id: s
 
 
 def new_run(now: dt.datetime | None = None) -> tuple[str, dt.datetime]:
-    """(run_id, run_ts) for a run starting now (UTC); run_id is YYYYMMDDTHHMMSSZ."""
+    """(run_id, run_ts) for a run starting now (UTC); run_id is YYYYMMDDTHHMMSSZ, run_ts to the microsecond."""
     now = now or dt.datetime.now(dt.timezone.utc)
-    now = now.astimezone(dt.timezone.utc).replace(microsecond=0)
+    now = now.astimezone(dt.timezone.utc)
     return now.strftime("%Y%m%dT%H%M%SZ"), now
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,29 +28,26 @@ Model = Callable[[SparkSession], DataFrame] | str
 LAYER_ORDER = ("staging", "core", "marts")
 
 
-def _t(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
+def _raw(spark: SparkSession, name: str, prefix: str) -> DataFrame:
+    return as_text(spark.table(f"{prefix}raw.{name}"), RAW_COLUMNS[name])
 
 
-def _raw(spark: SparkSession, name: str) -> DataFrame:
-    return as_text(spark.table(f"raw.{name}"), RAW_COLUMNS[name])
-
-
-def _fct(spark: SparkSession) -> DataFrame:
-    stored = StoredModels(spark)
+def _fct(spark: SparkSession, prefix: str) -> DataFrame:
+    stored = StoredModels(spark, prefix=prefix)
     return mdl.fct_holding(
         stored.stg_holdings, stored.stg_fx, stored.stg_prices, stored.dim_client,
         client_rows=stored.client_rows_bound,
     )
 
 
-def standard_models(raw: RawTables | None = None) -> dict[str, list[tuple[str, Model]]]:
+def standard_models(raw: RawTables | None = None, prefix: str = "") -> dict[str, list[tuple[str, Model]]]:
     """The standard models per layer, in build order. Staging reads `raw` if given, else
-    the stored raw.* tables; core reads the stored staging tables."""
+    the stored raw.* tables; core reads the stored staging tables. With a prefix, all layers
+    are those of another warehouse, such as a drill's."""
 
     def src(spark: SparkSession, name: str) -> DataFrame:
         if raw is None:
-            return _raw(spark, name)
+            return _raw(spark, name, prefix)
         return as_text(raw.by_name()[name], RAW_COLUMNS[name])
 
     return {
@@ -61,8 +59,8 @@ def standard_models(raw: RawTables | None = None) -> dict[str, list[tuple[str, M
         ],
         "core": [
             ("dim_advisor", lambda s: mdl.dim_advisor(src(s, "advisors"))),
-            ("dim_client", lambda s: mdl.dim_client(_t(s, "staging.stg_clients"))),
-            ("fct_holding", _fct),
+            ("dim_client", lambda s: mdl.dim_client(s.table(f"{prefix}staging.stg_clients"))),
+            ("fct_holding", lambda s: _fct(s, prefix)),
         ],
         "marts": [],
     }
@@ -72,8 +70,8 @@ def build_model(spark: SparkSession, model: Model) -> DataFrame:
     return spark.sql(model) if isinstance(model, str) else model(spark)
 
 
-def _store(spark: SparkSession, layer: str, name: str, model: Model) -> tuple[str, str, int]:
-    stored = replace_table(build_model(spark, model), f"{layer}.{name}")
+def _store(spark: SparkSession, layer: str, name: str, model: Model, prefix: str) -> tuple[str, str, int]:
+    stored = replace_table(build_model(spark, model), f"{prefix}{layer}.{name}")
     return layer, name, stored.count()
 
 
@@ -82,6 +80,7 @@ def materialize_layers(
     models: dict[str, list[tuple[str, Model]]] | None = None,
     order: Sequence[str] = LAYER_ORDER,
     parallelism: int = 4,
+    prefix: str = "",
 ) -> DataFrame:
     """Store every model, layer by layer; return (layer, model, row_count) of the stored
     tables. An empty layer is allowed.
@@ -89,13 +88,13 @@ def materialize_layers(
     Layers run in order. Inside a layer, models read only earlier layers, except that a
     model may read the one listed before it (dim_client before fct_holding); models are
     stored in waves of independent ones, submitted as concurrent Spark jobs."""
-    models = standard_models() if models is None else models
+    models = standard_models(prefix=prefix) if models is None else models
     rows = []
     for layer in order:
-        ensure_namespace(spark, layer)
+        ensure_namespace(spark, f"{prefix}{layer}")
         for wave in _waves(models.get(layer, [])):
             with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-                rows.extend(pool.map(lambda nm: _store(spark, layer, nm[0], nm[1]), wave))
+                rows.extend(pool.map(lambda nm: _store(spark, layer, nm[0], nm[1], prefix), wave))
     return spark.createDataFrame(rows, "layer string, model string, row_count bigint")
 
 
@@ -130,11 +129,15 @@ def warehouse_refresh(
     run_id: str,
     run_ts: dt.datetime,
     history_table: str = "dq.dq_results",
+    today: dt.date | None = None,
 ) -> DataFrame:
     """Land raw as text, rebuild staging and core, run the suite, append history, and
     return the gate verdict (passed, critical, warning, exit_code). An invalid suite is
-    rejected (SuiteRejected) before anything is landed."""
+    rejected (SuiteRejected) before anything is landed. Checks that compare with the
+    current date take `today` instead if it is given."""
     validate_suite(checks)
+    if today is not None:
+        checks = [replace(c, query=c.query.replace("current_date()", f"DATE '{today}'")) for c in checks]
     land_raw(raw)
     materialize_layers(spark)
     results = run_suite(spark, checks, run_id, run_ts, history_table)

@@ -26,32 +26,11 @@ RAW_COLUMNS: dict[str, list[str]] = {
 }
 
 
-# Record tables and the key they are spread by when a scan yields too few partitions.
-RECORD_KEYS = {"crm_clients": "client_id", "holdings": "holding_id"}
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table <data_dir>/<name>.parquet."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition df by key if its scan has fewer partitions than the cluster has cores.
-
-    A file written as one row group is read by one task, and everything up to the first
-    shuffle (the whole fact pipeline, whose lookups are broadcast) would run in that task.
-    Large inputs already have many splits, so there this is a no-op."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without a local SparkContext (Spark Connect) keep the scan as it is
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, F.col(key))
-
-
 def as_text(df: DataFrame, columns: list[str]) -> DataFrame:
     """Select columns in order, each as a string."""
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns])
@@ -85,7 +64,6 @@ class RawTables:
 def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     """Read the five raw exports from Parquet files in data_dir."""
     t = {n: as_text(read_table(spark, data_dir, n), cols) for n, cols in RAW_COLUMNS.items()}
-    t = {n: spread(df, RECORD_KEYS[n]) if n in RECORD_KEYS else df for n, df in t.items()}
     return RawTables(
         advisors=t["advisors"], clients=t["crm_clients"], holdings=t["holdings"],
         prices=t["prices"], fx=t["fx_usdcad"],

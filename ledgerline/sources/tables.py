@@ -1,14 +1,14 @@
 """Catalog tables: replace a model table, append check results, land a folder of exports.
 
 Tables live in the session catalog under layer namespaces (raw, staging, core, marts, dq).
-Each table is stored as Parquet at <namespace location>/<table>, written as an external
-table at that explicit location. Replacing it is an overwrite of that one folder, so a
-rerun in a new session (whose catalog may not know the table yet) still leaves exactly
-one copy.
+Each version of a table is an external Parquet folder <namespace location>/<table>-<version>,
+and the catalog names the one in force.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,25 +31,34 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{ensure_namespace(spark, layer)}/{table}"
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace layer.table with df (creating the layer if needed) and return the stored table.
+def replace_table(df: DataFrame, name: str) -> DataFrame:
+    """Replace layer.table with df (creating the layer if needed) and return what was stored.
 
-    df must not read the table it replaces."""
+    Every version has a folder of its own, and the catalog moves to it only after the write
+    has committed. Readers of the version before keep their files, two writers never touch
+    each other's, and df may read the table it replaces. Old folders stay until the
+    warehouse's own retention removes them."""
     spark = df.sparkSession
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_location(spark, name))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return spark.table(name)
+    path = f"{table_location(spark, name)}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    if spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema] != [(f.name, f.dataType) for f in df.schema]:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    return stored
 
 
 def append_results(results: DataFrame, name: str = "dq.dq_results",
                    skip_existing_runs: bool = True, location: str | None = None) -> DataFrame:
     """Append check results to a history table created on first use with a declared schema.
 
-    Earlier rows are never rewritten. With skip_existing_runs, rows of a run_id already in
-    the table are not appended again, so retrying a run after a failure that happened
-    after its append cannot duplicate it."""
+    Earlier rows are never rewritten. With skip_existing_runs, rows of a run (its id and start
+    time) already in the table are not appended again, so retrying a run after a failure that
+    happened after its append cannot duplicate it. Two runs that began in the same second
+    differ in their start time and are both kept."""
     spark = results.sparkSession
     location = location or table_location(spark, name)
     spark.sql(
@@ -59,8 +68,9 @@ def append_results(results: DataFrame, name: str = "dq.dq_results",
     types = [f.split()[1] for f in HISTORY_SCHEMA.split(", ")]
     batch = results.select(*[F.col(c).cast(t).alias(c) for c, t in zip(cols, types)])
     if skip_existing_runs:
-        seen = spark.table(name).select("run_id").distinct()
-        batch = batch.join(seen, "run_id", "left_anti").select(*cols)
+        runs = [r[0] for r in batch.select("run_id").distinct().collect()]
+        seen = spark.table(name).filter(F.col("run_id").isin(runs)).select("run_id", "run_ts").distinct()
+        batch = batch.join(seen, ["run_id", "run_ts"], "left_anti").select(*cols)
     batch.write.insertInto(name)
     return spark.table(name)
 

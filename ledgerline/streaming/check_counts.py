@@ -1,10 +1,9 @@
 """Running failure counts of the holding row checks while holdings arrive as a stream.
 
-Each staged holding is flagged (currency mismatch, negative quantity, orphan client via a
-stream-static join to the client dimension) and the flags are counted per check in a
-streaming aggregation whose state lives in the checkpoint. Each batch writes the complete
-counts as a new version of a small table, so a restart continues the counts without
-counting any file twice.
+Each micro-batch is staged and flagged (currency mismatch, negative quantity, orphan client)
+like any other table, so a client table of any size works. Its counts per check are stored
+under the batch number and summed when read. A batch repeated after a failure replaces its
+own counts, so no file is counted twice.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.enrich import orphan_flag
 from ledgerline.plans.models import stg_holdings
-from ledgerline.sources.snapshot import latest_version, read_version, write_version
+from ledgerline.sources.snapshot import versions, write_version
 from ledgerline.streaming import HOLDINGS_SCHEMA, read_stream, run_to_end
 
 STREAM_CHECKS = {
@@ -44,16 +43,13 @@ def stream_check_counts(
 ) -> None:
     """Count failures of the holding row checks over every file in source_dir, then stop."""
     stream = read_stream(spark, source_dir, HOLDINGS_SCHEMA, max_files_per_trigger)
-    counts = check_flags(stream, clients, client_rows).groupBy("check_name").agg(
-        F.count(F.lit(1)).alias("failing_rows")
-    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, counts_root, int(batch_id))
+        counts = check_flags(batch, clients, client_rows).groupBy("check_name").agg(F.count(F.lit(1)).alias("failing_rows"))
+        write_version(counts, counts_root, int(batch_id))
 
     query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(store)
+        stream.writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -64,10 +60,10 @@ def stream_check_counts(
 def current_counts(spark: SparkSession, counts_root: str) -> DataFrame:
     """Failing rows per check as of the newest batch; checks with no failures show 0."""
     names = spark.createDataFrame([(n,) for n in STREAM_CHECKS], "check_name string")
-    version = latest_version(spark, counts_root)
-    if version is None:
+    batches = versions(spark, counts_root)
+    if batches is None:
         return names.select("check_name", F.lit(0).cast("bigint").alias("failing_rows"))
-    counts = read_version(spark, counts_root, version)
+    counts = batches.groupBy("check_name").agg(F.sum("failing_rows").alias("failing_rows"))
     return names.join(counts, "check_name", "left").select(
         "check_name", F.coalesce(F.col("failing_rows"), F.lit(0)).cast("bigint").alias("failing_rows")
     )

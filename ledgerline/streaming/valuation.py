@@ -1,9 +1,8 @@
 """Holdings valued continuously as holding files arrive.
 
-The stream stages each holding record and joins it to static rate, price and client
-tables (stream-static left joins, the static sides broadcast after a size check), then
-appends valued rows to a Parquet sink. The file sink and the checkpoint together give
-exactly-once output across restarts.
+Each micro-batch is valued like any other table, so lookups of every size work, and stored
+under its batch number. A batch that is repeated after a failure replaces itself, which with
+the checkpoint gives exactly-once output across restarts.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.enrich import convert_value, orphan_flag, price_lookup, rate_lookup
 from ledgerline.plans.models import Models, stg_holdings
+from ledgerline.sources.snapshot import write_version
 from ledgerline.streaming import HOLDINGS_SCHEMA, read_stream, run_to_end
 
 VALUED_COLUMNS = [
@@ -44,12 +44,19 @@ def stream_holdings_valuation(
     """Value every holding file present in source_dir that earlier runs have not, append
     the valued rows to sink_dir, and stop (availableNow)."""
     stream = read_stream(spark, source_dir, HOLDINGS_SCHEMA, max_files_per_trigger)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_version(value_holdings(batch, static), sink_dir, int(batch_id))
+
     query = (
-        value_holdings(stream, static)
-        .writeStream.format("parquet")
+        stream.writeStream.foreachBatch(store)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
         .trigger(availableNow=True)
-        .start(sink_dir)
+        .start()
     )
     run_to_end(query)
+
+
+def valued_holdings(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """All holdings valued so far."""
+    return spark.read.parquet(sink_dir).select(*VALUED_COLUMNS)

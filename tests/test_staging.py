@@ -23,20 +23,18 @@ def clients(spark, rows):
     return spark.createDataFrame(rows, CLIENT_SCHEMA)
 
 
-def test_four_client_records(spark):
+def test_records_of_one_client_are_ranked_and_none_is_dropped(spark):
     raw = clients(spark, [
-        ("C001", "Ann", "  BORG  ", "ann@x.com", "V8P 1A1", "BC", "1980-01-01", "A001"),
-        ("C001", "ANN", "Borg", None, "V8P 1A1", "BC", "1980-01-01", "A001"),
-        ("C002", "Bo", "Chen", "bo@x.com", "98101", "BC", "1975-06-15", "A001"),
-        ("C003", "Cy", "Diaz", "cy@x.com", None, "ON", "2031-04-02", "A001"),
+        ("K7", "Noor", "Lind", None, "H2X 1Y4", "QC", "1966-11-30", "V3"),
+        ("K7", "Noor", " Lind ", "noor@mail.example", "10115", "QC", "1966-11-30", "V3"),
+        ("K7", "Noor", "Lind", "noor@mail.example", "H2X 1Y4", "QC", "1966/11/30", "V3"),
+        ("K8", "Ede", "Okoro", "", None, "MB", "unknown", "V5"),
     ])
-    out = {(r.client_id, r.first_name): r for r in stg_clients(raw).collect()}
-    assert out[("C001", "Ann")].last_name == "BORG"
-    assert out[("C001", "Ann")].dedupe_rank == 1, "the record with an email wins"
-    assert out[("C001", "ANN")].dedupe_rank == 2
-    assert out[("C002", "Bo")].postal_code_valid is False
-    assert out[("C003", "Cy")].postal_code_valid is False, "NULL postal code is invalid, not unknown"
-    assert all(r.email != "" for r in out.values())
+    out = stg_clients(raw).orderBy("client_id", "dedupe_rank").collect()
+    assert [(r.client_id, r.dedupe_rank, r.email is not None, r.postal_code_valid) for r in out] == [
+        ("K7", 1, True, True), ("K7", 2, True, False), ("K7", 3, False, True), ("K8", 1, False, False)]
+    assert {r.last_name for r in out} == {"Lind", "Okoro"}
+    assert out[0].date_of_birth == out[2].date_of_birth and out[3].date_of_birth is None
 
 
 def test_blank_email_is_null_and_padding_does_not_matter(spark):

@@ -23,12 +23,13 @@ FACT = "holding_id string, client_id string, quantity int, orphan_client boolean
 
 @pytest.fixture()
 def fact_table(spark):
-    # a made-up three-row fact for the test
+    # a small made-up fact for the test
     name = f"fact_{uuid.uuid4().hex[:8]}"
     spark.createDataFrame([
-        ("H1", "C001", 100, False, False, 1000.0),
-        ("H2", "C999", 50, True, False, 500.0),
-        ("H3", "C001", -10, False, True, -100.0),
+        ("P-17", "K4", 8, False, False, 212.5),
+        ("P-18", "K4", -3, False, True, -79.7),
+        ("P-23", "gone", 41, True, False, 1089.0),
+        ("P-31", "K9", 12, False, False, 64.8),
     ], FACT).createOrReplaceTempView(name)
     return name
 
@@ -39,7 +40,7 @@ def check(name, query, severity="critical"):
 
 def test_fail_pass_and_error(spark, fact_table):
     r = run_check(spark, check("orphans", f"SELECT holding_id AS failing_key FROM {fact_table} WHERE orphan_client"), "r1")
-    assert (r["status"], r["failing_rows"], r["sample_keys"]) == ("fail", 1, "H2")
+    assert (r["status"], r["failing_rows"], r["sample_keys"]) == ("fail", 1, "P-23")
     r = run_check(spark, check("none", f"SELECT holding_id AS failing_key FROM {fact_table} WHERE false"), "r1")
     assert (r["status"], r["failing_rows"], r["sample_keys"]) == ("pass", 0, "")
     r = run_check(spark, check("missing", "SELECT x AS failing_key FROM core.no_such_table"), "r1")
