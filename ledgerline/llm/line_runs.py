@@ -97,21 +97,22 @@ def without_repeated_lines(
     document with the largest id. Other lines stay as they are. NULL and empty texts are one
     empty line and come back as ''. Rows that repeat an id count as one document. Rows
     without an id count together as one and keep their lines. Keys are compared by a 64-bit hash and their
-    length. All other columns pass through."""
+    length. All other columns pass through, whatever their names;
+    older columns named like the two counts are replaced."""
     repeated = repeated_lines(docs, id_col, text_col, batches, least_length, least_documents)
-    text, row = F.coalesce(F.col(text_col), F.lit("")), F.xxhash64(text_col)
+    row = F.xxhash64(text_col)
     places = docs.select(F.col(id_col).cast("long").alias("_id"), row.alias("_row"), F.posexplode(text_lines(F.col(text_col))).alias("_at", "line"))
     gone = (
         _keyed(places, least_length).join(repeated, KEY).filter(F.col("_id") < F.col("last_doc"))
         .groupBy("_id", "_row").agg(F.collect_set("_at").alias("_gone"))
     )
-    lines = text_lines(F.col(text_col))
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
-    kept = F.when(F.col("_gone").isNull(), text).otherwise(F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n"))
-    own = [F.col(f"`{x}`") if x != text_col else kept.alias(x) for x in docs.columns]
+    lines = text_lines(docs[text_col])
+    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone["_gone"])
+    kept = F.when(gone["_gone"].isNull(), F.coalesce(docs[text_col], F.lit(""))).otherwise(F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n"))
+    own = [docs[x] if x != text_col else kept.alias(x) for x in docs.columns if x not in ("_n_lines", "_n_dropped")]
     # Texts that lose lines are a share of all, so the two sides are merged, never broadcast.
-    return docs.join(gone.hint("merge"), (docs[id_col].cast("long") == F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_row")), "left").select(
-        *own, F.size(lines).cast("long").alias("_n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("_n_dropped")
+    return docs.join(gone.hint("merge"), (docs[id_col].cast("long") == gone["_id"]) & (F.xxhash64(docs[text_col]) == gone["_row"]), "left").select(
+        *own, F.size(lines).cast("long").alias("_n_lines"), F.coalesce(F.size(gone["_gone"]), F.lit(0)).cast("long").alias("_n_dropped")
     )
 
 

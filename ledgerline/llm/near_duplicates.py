@@ -257,7 +257,7 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """The documents, all columns kept, that are the first of their near-duplicate component."""
     spare = near_duplicates(docs, id_col, text_col, width=width, percent=percent).filter(~F.col("kept"))
     gone = spare.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone.hint("merge"), docs[id_col].cast("long") == F.col("_gone"), "left_anti")
+    return docs.join(gone.hint("merge"), docs[id_col].cast("long") == gone["_gone"], "left_anti")
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
