@@ -28,7 +28,7 @@ FAMILIES = {
     "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
 }
 #: Documents that the machines learn from, at most about this many, shared evenly by the languages.
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 2000
 UNKNOWN = "und"
 GRAMS = GramFamilies(characters=(1, 2, 3), words=(1,), buckets=2048, lower=True)
 
@@ -45,12 +45,12 @@ class LanguageModel(NamedTuple):
 def _machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int = 150) -> tuple[np.ndarray, float]:
     """Linear support vector machine with squared hinge loss and balanced classes; y is 1 or -1."""
     share = np.where(y > 0, 0.5 / (y > 0).sum(), 0.5 / (y < 0).sum()).astype(np.float32)
-    size = 1 / (2 * (x**2).sum(axis=1).max() + 2)
+    size = np.float32(1 / (2 * np.einsum("ij,ij->i", x, x).max() + 2))
     weights, ahead, bias, bias_ahead = np.zeros(x.shape[1], np.float32), np.zeros(x.shape[1], np.float32), 0.0, 0.0
     for step in range(steps):
-        slack = 2 * share * y * np.maximum(0, 1 - y * (x @ ahead + bias_ahead))
-        new, new_bias = ahead + size * (x.T @ slack - penalty * ahead), bias_ahead + size * float(slack.sum())
-        pace = step / (step + 3)
+        slack = (2 * share * y * np.maximum(0, 1 - y * (x @ ahead + bias_ahead))).astype(np.float32)  # keeps the product from copying x
+        new, new_bias = ahead + size * (x.T @ slack - np.float32(penalty) * ahead), bias_ahead + float(size * slack.sum())
+        pace = np.float32(step / (step + 3))
         ahead, bias_ahead = new + pace * (new - weights), new_bias + pace * (new_bias - bias)
         weights, bias = new, new_bias
     return weights, bias

@@ -20,7 +20,7 @@ from ledgerline.llm.arrowtext import BLANKS, CHARACTER, EXACT_CODES, LINE_BREAK,
 from ledgerline.llm.text_features import GramFamilies, dense
 
 #: Labelled documents that the model learns from, at most about this many.
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 2000
 LEAST_WORDS, MOST_REPEATED_PERCENT = 50, 50
 #: Texts whose probability of good quality is lower are rejected.
 LEAST_PROBABILITY = 0.1
@@ -47,14 +47,14 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 def _fit(x: np.ndarray, y: np.ndarray, penalty: float, steps: int) -> tuple[np.ndarray, float]:
     """Logistic regression with both classes of equal weight, by accelerated gradient descent."""
     share = np.where(y == 1, 0.5 / max((y == 1).sum(), 1), 0.5 / max((y == 0).sum(), 1))
-    size = 4 / (x**2).sum(axis=1).max(initial=1)
-    weights = ahead = np.zeros(x.shape[1])
+    size = 4 / np.einsum("ij,ij->i", x, x).max(initial=1)
+    weights = ahead = np.zeros(x.shape[1], dtype=x.dtype)
     bias = bias_ahead = 0.0
     for step in range(steps):
-        error = share * (_logistic(x @ ahead + bias_ahead) - y)
-        new, new_bias = ahead - size * (x.T @ error + penalty * ahead), bias_ahead - size * error.sum()
+        error = (share * (_logistic(x @ ahead + bias_ahead) - y)).astype(x.dtype)  # keeps the product from copying x
+        new, new_bias = (ahead - size * (x.T @ error + penalty * ahead)).astype(x.dtype), bias_ahead - size * float(error.sum())
         pace = step / (step + 3)
-        ahead, bias_ahead = new + pace * (new - weights), new_bias + pace * (new_bias - bias)
+        ahead, bias_ahead = (new + pace * (new - weights)).astype(x.dtype), new_bias + pace * (new_bias - bias)
         weights, bias = new, new_bias
     return weights, bias
 
