@@ -24,7 +24,7 @@ from ledgerline.llm.vocabularies import shared_file, tokenizer_file
 
 MARK = "▁"
 WORDS = regex.compile(f"{MARK}+[^{MARK}]*")
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 350_000
 BATCH_CHARACTERS = 4_000_000
 #: Longest word whose agenda is searched rather than kept as a heap.
 SHORT_WORD = 40
