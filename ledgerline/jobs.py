@@ -336,6 +336,12 @@ def aum_by_advisor(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.aum_by_advisor(m.fct_holding, m.dim_client, m.client_rows_bound)
 
 
+def aum_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assets under management per branch, and how much of it other branches count too."""
+    m = _models(spark, data_dir)
+    return marts.aum_by_branch(m.fct_holding, m.dim_client, m.dim_advisor, m.client_rows_bound)
+
+
 # ---- history -----------------------------------------------------------------------------
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,26 @@ def aum_by_advisor(fact: DataFrame, clients: DataFrame, client_rows: int | None
     )
 
 
+def aum_by_branch(fact: DataFrame, clients: DataFrame, advisors: DataFrame, client_rows: int | None = None) -> DataFrame:
+    """Assets under management per (branch, as_of_date) through each client's advisor.
+
+    A holding counts once in every branch that lists its advisor; shared_cad is the part of
+    aum_cad whose advisor has several, and so appears elsewhere too. Holdings without a
+    client, an advisor or a listing count under the NULL branch."""
+    listed = advisors.select(F.col("advisor_id").alias("_listed"), F.struct("branch").alias("_branch")).distinct()
+    branches = listed.groupBy("_listed").agg(F.collect_list("_branch").alias("_branches"))
+    owners = clients.select(F.col("client_id").alias("_c_id"), F.col("advisor_id"))
+    placed = lookup_join(lookup_join(fact, owners, "client_id", "_c_id", lookup_rows=client_rows), branches, "advisor_id", "_listed")
+    shared = F.when(F.size("_branches") > 1, F.col("market_value_cad"))
+    rows = placed.select("client_id", "as_of_date", "market_value_cad", shared.alias("_shared"), F.explode_outer("_branches").alias("_at"))
+    return rows.groupBy(F.col("_at.branch").alias("branch"), "as_of_date").agg(
+        F.countDistinct("client_id").alias("clients"),
+        F.count(F.lit(1)).alias("positions"),
+        F.sum("market_value_cad").alias("aum_cad"),
+        F.coalesce(F.sum("_shared"), F.lit(0.0)).alias("shared_cad"),
+    )
+
+
 def last_published_on_or_before(series: DataFrame) -> DataFrame:
     """For each distinct calendar row: the latest published (not carried) date on or
     before it.
