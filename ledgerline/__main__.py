@@ -22,6 +22,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.plans import warehouse as wh
+from ledgerline.plans.history import failed_checks
 from ledgerline.plans.suite import SuiteRejected, load_checks, load_checks_yaml, new_run, validate_suite
 from ledgerline.sources.raw import read_raw, read_table
 from ledgerline.sources.tables import land_directory
@@ -49,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     print(f"run {run_id}: {row['passed']} passed, {row['critical']} critical, "
           f"{row['warning']} warning")
     results = spark.table(args.history).filter((F.col("run_id") == run_id) & (F.col("run_ts") == F.lit(run_ts)))
-    for r in results.filter("status != 'pass'").orderBy("severity", "check_name").collect():
+    for r in failed_checks(results).orderBy("severity", "check_name").collect():
         print(f"  {r.severity} {r.check_name}: {r.status}, {r.failing_rows} rows: {r.sample_keys}")
     return int(row["exit_code"])
 

@@ -342,6 +342,16 @@ def aum_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.aum_by_branch(m.fct_holding, m.dim_client, m.dim_advisor, m.client_rows_bound)
 
 
+def aum_misstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far reported assets are off per as-of date, by cause."""
+    return marts.aum_misstatement(_models(spark, data_dir).fct_holding)
+
+
+def publish_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sound positions stored for reports, the others in quarantine with their reasons."""
+    return marts.publish_book(_models(spark, data_dir).fct_holding)
+
+
 # ---- history -----------------------------------------------------------------------------
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -500,16 +510,16 @@ def results_append(spark: SparkSession, data_dir: str,
                    table: str = "dq.results_append_history") -> DataFrame:
     """The stored history appended run by run into a fresh history table, read back.
 
-    The earliest run creates the table; every later run is appended (in one write, as
-    runs of a backfill)."""
+    Runs are appended in the order of their start; the first one creates the table."""
     history = _history(spark, data_dir)
     location = scratch_dir(spark, "history")
     ensure_namespace(spark, table.split(".")[0])
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    first = history.agg(F.min_by("run_id", "run_ts")).first()[0]
-    append_results(history.filter(F.col("run_id") == first), table, location=location)
-    rest = history.filter(~F.col("run_id").eqNullSafe(first))
-    return append_results(rest, table, skip_existing_runs=False, location=location)
+    runs = history.groupBy("run_id").agg(F.min("run_ts").alias("start")).orderBy("start", "run_id")
+    stored = append_results(history.limit(0), table, location=location)
+    for run in runs.toLocalIterator():
+        stored = append_results(history.filter(F.col("run_id") == run["run_id"]), table, location=location)
+    return stored
 
 
 def sql_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -550,6 +560,19 @@ def severity_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.severity_gate(run_suite(spark, _suite(spark, data_dir), *new_run()))
 
 
+def failed_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks of one suite run that did not pass; a suite that is rejected raises SuiteRejected."""
+    _build_models(spark, data_dir)
+    return hist.failed_checks(run_suite(spark, _suite(spark, data_dir), *new_run()))
+
+
+def marts_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province book: SQL models that read one another, stored in name order after core."""
+    _build_models(spark, data_dir)
+    materialize_layers(spark, {"marts": sorted(marts.PROVINCE_MODELS.items())}, order=["marts"])
+    return spark.table("marts.province_share")
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str, today: dt.date | None = None) -> DataFrame:
     """The scheduled run: land, rebuild, check, record history, gate."""
     run_id, run_ts = new_run()

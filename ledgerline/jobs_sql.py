@@ -363,6 +363,48 @@ SELECT c.advisor_id, h.as_of_date, count(DISTINCT h.client_id) AS clients,
 FROM fct_holding h LEFT JOIN dim_client c ON c.client_id = h.client_id
 GROUP BY c.advisor_id, h.as_of_date""")
 
+AUM_BY_BRANCH_SQL = with_models("""
+SELECT b.branch, h.as_of_date, count(DISTINCT h.client_id) AS clients, count(*) AS positions,
+       sum(h.market_value_cad) AS aum_cad,
+       coalesce(sum(h.market_value_cad) FILTER (WHERE b.branches > 1), 0) AS shared_cad
+FROM fct_holding h LEFT JOIN dim_client c ON c.client_id = h.client_id
+LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY advisor_id) AS branches
+           FROM (SELECT DISTINCT advisor_id, branch FROM dim_advisor)) b ON b.advisor_id = c.advisor_id
+GROUP BY b.branch, h.as_of_date""")
+
+AUM_MISSTATEMENT_SQL = with_models("""
+SELECT *, reported_cad - repeated_cad - currency_cad - sign_cad AS corrected_cad FROM (
+  SELECT as_of_date,
+         coalesce(sum(market_value_cad) FILTER (WHERE isfinite(market_value_cad)), 0) AS reported_cad,
+         coalesce(sum(market_value_cad) FILTER (WHERE copy > 1 AND isfinite(market_value_cad)), 0) AS repeated_cad,
+         coalesce(sum(CASE WHEN isfinite(market_value_cad) THEN market_value_cad ELSE 0 END - listed)
+                  FILTER (WHERE copy = 1 AND currency_mismatch AND isfinite(listed)), 0) AS currency_cad,
+         coalesce(sum(2 * listed) FILTER (WHERE copy = 1 AND negative_quantity AND isfinite(listed)), 0) AS sign_cad
+  FROM (SELECT *, row_number() OVER (PARTITION BY h) AS copy,
+               market_value_local * CASE WHEN ticker LIKE '%.TO' THEN 1 ELSE usd_cad END AS listed
+        FROM fct_holding h)
+  GROUP BY as_of_date)""")
+
+PUBLISH_BOOK_SQL = with_models("""
+SELECT holding_id, client_id, ticker, as_of_date, market_value_cad, reasons = '' AS published, reasons FROM (
+  SELECT *, concat_ws(', ',
+    CASE WHEN currency = 'USD' AND usd_cad NOT BETWEEN 1 AND 2 THEN 'fx_rate_plausible' END,
+    CASE WHEN orphan_client THEN 'holding_client_fk' END,
+    CASE WHEN currency_mismatch THEN 'holding_currency_consistent' END,
+    CASE WHEN count(*) OVER (PARTITION BY holding_id) > 1 THEN 'holding_id_unique' END,
+    CASE WHEN negative_quantity THEN 'holding_quantity_positive' END,
+    CASE WHEN market_value_cad IS NULL OR NOT isfinite(market_value_cad) THEN 'holding_valued' END,
+    CASE WHEN close_price IS NULL THEN 'price_present_for_holdings' END) AS reasons
+  FROM fct_holding)""")
+
+MARTS_MODELS_SQL = with_models("""
+SELECT *, aum_cad / nullif(sum(aum_cad) OVER (PARTITION BY as_of_date), 0) AS share FROM (
+  SELECT upper(c.province) AS province, h.as_of_date,
+         count(DISTINCT h.client_id) + max(CASE WHEN h.client_id IS NULL THEN 1 ELSE 0 END) AS clients,
+         count(*) AS positions, sum(h.market_value_cad) AS aum_cad
+  FROM fct_holding h LEFT JOIN dim_client c ON c.client_id = h.client_id
+  GROUP BY upper(c.province), h.as_of_date)""")
+
 FX_RATE_FRESH_CARRIED_SQL = with_models("""
 SELECT * FROM (
   SELECT h.holding_id AS failing_key,

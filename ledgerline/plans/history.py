@@ -85,3 +85,8 @@ def check_daily(history: DataFrame) -> DataFrame:
         (F.col("passes") + F.col("fails") + F.col("errors")).cast("double"),
     )
     return agg.withColumn("fail_rate", rate)
+
+
+def failed_checks(results: DataFrame) -> DataFrame:
+    """What a run leaves to look into: every check that failed or could not be evaluated."""
+    return results.filter(F.col("status") != "pass").select("check_name", "severity", "status", "failing_rows", "sample_keys")

@@ -3,13 +3,29 @@ and freshness measured from the rate actually carried."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.enrich import convert_value, lookup_join, rate_lookup
 from ledgerline.operators.series import densify_daily
 from ledgerline.plans.models import Models
 from ledgerline.session import bounded_broadcast
+from ledgerline.sources.tables import replace_table
+
+#: Reporting tables of the marts layer by name; each reads those before it.
+PROVINCE_MODELS = {
+    "client_book": """
+        SELECT client_id, as_of_date, count(*) AS positions, sum(market_value_cad) AS aum_cad
+        FROM core.fct_holding GROUP BY client_id, as_of_date""",
+    "province_book": """
+        SELECT upper(c.province) AS province, b.as_of_date, count(*) AS clients,
+               sum(b.positions) AS positions, sum(b.aum_cad) AS aum_cad
+        FROM marts.client_book b LEFT JOIN core.dim_client c ON c.client_id = b.client_id
+        GROUP BY upper(c.province), b.as_of_date""",
+    "province_share": """
+        SELECT *, aum_cad / nullif(sum(aum_cad) OVER (PARTITION BY as_of_date), 0) AS share
+        FROM marts.province_book""",
+}
 
 
 def price_forward_fill(staged_prices: DataFrame, tail_days: int = 7) -> DataFrame:
@@ -86,6 +102,56 @@ def aum_by_branch(fact: DataFrame, clients: DataFrame, advisors: DataFrame, clie
     )
 
 
+def _finite(value: Column) -> Column:
+    """The value, or NULL where it is NaN or infinite and would spoil every total."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
+def aum_misstatement(fact: DataFrame) -> DataFrame:
+    """Reported assets in CAD per as-of date, the parts due to repeated rows, wrong currencies
+    and negative share counts, and what remains without them.
+
+    Rows alike in every column are one position sent several times. The other two parts
+    compare each position with its value in the currency of the listing."""
+    positions = fact.groupBy(*fact.columns).agg(F.count(F.lit(1)).alias("_times"))
+    value = F.coalesce(_finite(F.col("market_value_cad")), F.lit(0.0))
+    local = F.col("market_value_local")
+    listing = _finite(F.when(F.col("ticker").endswith(".TO"), local).otherwise(local * F.col("usd_cad")))
+    parts = {
+        "reported_cad": value * F.col("_times"),
+        "repeated_cad": value * (F.col("_times") - 1),
+        "currency_cad": F.when(F.col("currency_mismatch"), value - listing),
+        "sign_cad": F.when(F.col("negative_quantity"), 2 * listing),
+    }
+    totals = positions.groupBy("as_of_date").agg(*(F.coalesce(F.sum(part), F.lit(0.0)).alias(name) for name, part in parts.items()))
+    return totals.withColumn("corrected_cad", F.expr("reported_cad - repeated_cad - currency_cad - sign_cad"))
+
+
+def publish_book(fact: DataFrame, published: str = "marts.published_holdings", quarantined: str = "marts.quarantined_holdings") -> DataFrame:
+    """Store the positions that pass every critical holding check in one table and the others,
+    with the checks they fail, in a second; return both together.
+
+    All positions that share a holding id are held back, as nothing tells which one is right."""
+    repeated = fact.groupBy("holding_id").count().filter("count > 1").select(F.col("holding_id").alias("_repeated"))
+    failures = {
+        "fx_rate_plausible": (F.col("currency") == "USD") & ~F.col("usd_cad").between(1.0, 2.0),
+        "holding_client_fk": F.col("orphan_client"),
+        "holding_currency_consistent": F.col("currency_mismatch"),
+        "holding_id_unique": F.col("_repeated").isNotNull(),
+        "holding_quantity_positive": F.col("negative_quantity"),
+        "holding_valued": _finite(F.col("market_value_cad")).isNull(),
+        "price_present_for_holdings": F.col("close_price").isNull(),
+    }
+    reasons = F.concat_ws(", ", *(F.when(failed, name) for name, failed in failures.items()))
+    judged = fact.join(repeated, fact["holding_id"] == repeated["_repeated"], "left").select(
+        "holding_id", "client_id", "ticker", "as_of_date", "market_value_cad", (reasons == "").alias("published"), reasons.alias("reasons")
+    ).persist()
+    sound = replace_table(judged.filter("published"), published)
+    held_back = replace_table(judged.filter("NOT published"), quarantined)
+    judged.unpersist()
+    return sound.unionByName(held_back)
+
+
 def last_published_on_or_before(series: DataFrame) -> DataFrame:
     """For each distinct calendar row: the latest published (not carried) date on or
     before it.

@@ -86,8 +86,9 @@ def materialize_layers(
     tables. An empty layer is allowed.
 
     Layers run in order. Inside a layer, models read only earlier layers, except that a
-    model may read the one listed before it (dim_client before fct_holding); models are
-    stored in waves of independent ones, submitted as concurrent Spark jobs."""
+    model may read the one listed before it (dim_client before fct_holding) and SQL models
+    all those listed before them. Models are stored in waves of independent ones, submitted
+    as concurrent Spark jobs. A model that fails ends the run with its error."""
     models = standard_models(prefix=prefix) if models is None else models
     rows = []
     for layer in order:
@@ -100,10 +101,11 @@ def materialize_layers(
 
 def _waves(models: list[tuple[str, Model]]) -> list[list[tuple[str, Model]]]:
     """Split a layer into waves: a model that reads a table of its own layer starts a new
-    wave after that table's model (declared with DEPENDS_ON_PREVIOUS)."""
+    wave after that table's model (declared with DEPENDS_ON_PREVIOUS). What a SQL text reads
+    is not declared, so it has a wave of its own."""
     waves: list[list[tuple[str, Model]]] = []
     for name, model in models:
-        if not waves or name in DEPENDS_ON_PREVIOUS:
+        if not waves or name in DEPENDS_ON_PREVIOUS or isinstance(model, str) or isinstance(waves[-1][-1][1], str):
             waves.append([])
         waves[-1].append((name, model))
     return waves

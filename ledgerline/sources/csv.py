@@ -37,14 +37,14 @@ def land_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     return df.select(*[blank_to_null(df[c]).alias(c) for c in df.columns])
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 250_000) -> str:
     """Write df as CSV with a header; padding, quotes, Unicode and long values survive.
 
-    single_file gathers the rows into one file (for small exports handed to other tools);
-    otherwise each partition writes its own part file."""
-    out = df.coalesce(1) if single_file else df
+    Each partition writes part files of at most rows_per_file rows. A file with quoted line
+    breaks is read by one task, so this also bounds the tasks that land the export."""
     (
-        out.write.options(**CSV_OPTIONS)
+        df.write.options(**CSV_OPTIONS)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("quoteAll", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

@@ -29,7 +29,7 @@ def fresh(name: str) -> str:
 
 def test_csv_round_trip_keeps_values(spark):
     df = spark.createDataFrame(ROWS, "a string, b string, c string")
-    path = write_csv(df, fresh("t.csv"), single_file=True)
+    path = write_csv(df, fresh("t.csv"), rows_per_file=1)
     back = land_csv_text(spark, path)
     assert back.columns == ["a", "b", "c"]
     def key(row):
