@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrowtext import BLANKS, CHARACTER, EXACT_CODES, LINE_BREAK, Piece, byte_set, mix64, pieces, shingles, tokens
+from ledgerline.llm.arrowtext import BLANKS, CHARACTER, EXACT_CODES, LINE_BREAK, SCAN_BYTES, Piece, byte_set, mix64, pieces, shingles, tokens
 from ledgerline.llm.text_features import GramFamilies, dense
 
 #: Labelled documents that the model learns from, at most about this many.
@@ -132,7 +132,7 @@ def quality_verdicts(docs: DataFrame, model: QualityModel, id_col: str = "doc_id
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch.column(1)):
+            for piece in pieces(batch.column(1), SCAN_BYTES):
                 counts, failed, probability, kept = judge(piece, shared.value)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(piece.first, piece.rows), *(pa.array(x, pa.int64()) for x in counts.T), pa.array(failed), pa.array(probability), pa.array(kept)],
@@ -150,7 +150,7 @@ def good_documents(docs: DataFrame, model: QualityModel, text_col: str = "text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch.column(place)):
+            for piece in pieces(batch.column(place), SCAN_BYTES):
                 yield batch.slice(piece.first, piece.rows).filter(pa.array(judge(piece, shared.value)[3]))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from ledgerline.llm.arrowtext import LOWER_CODES, EXACT_CODES, Piece, mix64, pieces, shingles, tokens
+from ledgerline.llm.arrowtext import LOWER_CODES, EXACT_CODES, SCAN_BYTES, Piece, mix64, pieces, shingles, tokens
 
 _U = np.uint64
 
@@ -49,7 +49,7 @@ class GramFamilies:
 
     def vectors(self, column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per row: its features and their relative frequencies."""
-        for piece in pieces(column):
+        for piece in pieces(column, SCAN_BYTES):
             families = list(self.grams(piece))
             for row in range(piece.rows):
                 names, shares = [], []
