@@ -25,7 +25,7 @@ from ledgerline.llm.vocabularies import shared_file, tokenizer_file
 MARK = "▁"
 WORDS = regex.compile(f"{MARK}+[^{MARK}]*")
 REMEMBERED_WORDS = 350_000
-BATCH_CHARACTERS = 4_000_000
+BATCH_CHARACTERS = 1_000_000
 #: Longest word whose agenda is searched rather than kept as a heap.
 SHORT_WORD = 40
 
@@ -55,7 +55,8 @@ class PieceEncoder:
         self.never = len(by_score)
         #: By word without its first mark.
         self.words: dict[str, tuple[int, ...]] = {}
-        self.texts: dict[str, str] = {}
+        #: Every id in decimal.
+        self.decimals = [str(i) for i in range(len(pieces))]
         self.corrected = 0
 
     def word(self, word: str) -> tuple[int, ...]:
@@ -107,7 +108,6 @@ class PieceEncoder:
         """Encode new words and hold them against the library, whose ids count where they differ."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-            self.texts.clear()
         new = [x for x in words if x not in self.words]
         for word, ids in zip(new, self.library.encode([x.replace(MARK, " ") for x in new], num_threads=1), strict=True):
             own = self.word(MARK + word)
@@ -115,7 +115,6 @@ class PieceEncoder:
                 self.corrected += 1
                 own = ids
             self.words[word] = own
-            self.texts[word] = " ".join(map(str, own))
 
     def encode(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
         """Per text: number of ids with the end id, the ids as text, the text decoded from them."""
@@ -125,7 +124,7 @@ class PieceEncoder:
         for words in split:
             ids = list(chain.from_iterable(map(self.words.__getitem__, words)))
             ids.append(end)
-            yield len(ids), " ".join([*map(self.texts.__getitem__, words), str(end)]), self.library.decode(ids)
+            yield len(ids), " ".join(map(self.decimals.__getitem__, ids)), self.library.decode(ids)
 
 
 @lru_cache(maxsize=1)
