@@ -147,3 +147,10 @@ def test_paraphrased_benchmark_items_are_found(spark):
     rows = [(1, " ".join([*words(91, 80), *changed, *words(92, 80)])), *((i, " ".join(words(i, 200))) for i in range(100, 130))]
     items = spark.createDataFrame([(7, " ".join(item)), (8, " ".join(words(93, 30)))], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in decontaminate.contaminated(table(spark, rows), items).collect()] == [(1, 7)]
+
+
+def test_every_copy_is_found_among_many_items(spark):
+    items = [(k, " ".join(words(1000 + k, 40))) for k in range(2000)]
+    rows = [(k, " ".join([*words(5000 + k, k % 23), text, *words(8000 + k, 30)])) for k, text in items]
+    found = decontaminate.contaminated(table(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k) for k, _ in items]
