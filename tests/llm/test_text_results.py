@@ -154,3 +154,11 @@ def test_every_copy_is_found_among_many_items(spark):
     rows = [(k, " ".join([*words(5000 + k, k % 23), text, *words(8000 + k, 30)])) for k, text in items]
     found = decontaminate.contaminated(table(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k) for k, _ in items]
+
+
+@pytest.mark.parametrize("size", [150, 400, 3000])
+def test_copies_of_long_items_are_found(spark, size):
+    items = [(k, " ".join(words(700 + k, size))) for k in range(5)]
+    rows = [*((k, " ".join([*words(720 + k, 7 * k), text, *words(740 + k, 30)])) for k, text in items), *((i, " ".join(words(i, 500))) for i in range(100, 110))]
+    found = decontaminate.contaminated(table(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.common_share) for r in found.collect()) == [(k, k, 1.0) for k, _ in items]
