@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -162,3 +163,19 @@ def test_copies_of_long_items_are_found(spark, size):
     rows = [*((k, " ".join([*words(720 + k, 7 * k), text, *words(740 + k, 30)])) for k, text in items), *((i, " ".join(words(i, 500))) for i in range(100, 110))]
     found = decontaminate.contaminated(table(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id, r.common_share) for r in found.collect()) == [(k, k, 1.0) for k, _ in items]
+
+
+def test_paraphrases_without_the_rare_words_are_found(spark):
+    topics = [words(300 + k, 12, "aeioklmnrst") for k in range(12)]
+
+    def text(topic, seed, n):
+        """Two words of the topic, then one that occurs nowhere else."""
+        rng = random.Random(seed)
+        return [f"rare{seed}x{k}" if k % 3 == 2 else rng.choice(topics[topic]) for k in range(n)]
+
+    item = text(3, 1, 30)
+    changed = [f"other{k}" if k % 3 == 2 else w for k, w in enumerate(item)]
+    item[25:25], changed[25:25] = ["."], ["."]
+    rows = [(1, " ".join([*text(5, 2, 60), *changed, *text(7, 3, 60)])), *((i, " ".join(text(i % 12, i, 200))) for i in range(100, 400))]
+    found = decontaminate.contaminated(table(spark, rows), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 7)]
