@@ -49,3 +49,9 @@ def test_odd_rows_and_empty_tables(spark, name):
 def test_a_leak_among_odd_rows(spark):
     assert [(r.doc_id, r.item_id) for r in leaks(table(spark, ODD)).collect()] == [(6, 3)]
     assert leaks(table(spark, [])).count() == 0
+
+
+def test_a_benchmark_of_short_items_matches_nothing(spark):
+    items = spark.createDataFrame([(1, "two words"), (2, "")], "item_id long, text string")
+    assert decontaminate.contaminated(table(spark, ODD), items).count() == 0
+    assert decontaminate.contaminated(table(spark, ODD), items.limit(0)).count() == 0
