@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from ledgerline.llm import context_mixing, decontaminate, id_shards, language_id, license_scan, line_runs, near_duplicates, piece_encoding, quality_rules, token_counts
+from ledgerline.llm import alignment, context_mixing, decontaminate, exact_copies, id_shards, language_id, license_scan, line_runs, near_duplicates, piece_encoding, quality_rules, token_counts
 from ledgerline.llm.vocabularies import tokenizer_file
 from ledgerline.session import scratch_dir
 
@@ -37,6 +37,8 @@ OPERATORS = {
     "lines": line_runs.without_repeated_lines,
     "scores": lambda d: context_mixing.text_scores(d, context_mixing.learn_texts(d)),
     "licenses": license_scan.license_labels,
+    "exact copies": exact_copies.exact_copies,
+    "alignments": lambda d: alignment.alignments(d, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")),
 }
 
 
