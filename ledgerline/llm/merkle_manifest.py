@@ -28,7 +28,6 @@ from ledgerline.operators.series import with_position
 LEVELS = 12
 ALTERED_EVERY = 7
 
-NODES = "tree string, place long, node string"
 OUTER = "tree string, block long, top string, sides string, siblings string"
 DIGEST_LENGTH = 64
 
@@ -89,12 +88,16 @@ def _superblock(levels: int) -> Column:
 
 def _reduced(nodes: DataFrame, levels: int) -> DataFrame:
     """The next tier: the top of every superblock, numbered within its tree."""
+    ordered = F.transform(F.array_sort(F.collect_list(F.struct("place", "node"))), lambda x: x["node"])
+    blocks = nodes.groupBy("tree", _superblock(levels).alias("block")).agg(ordered.cast("array<string>").alias("nodes"))
 
-    def reduce(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        *_, top = levels_of(group.sort_values("place")["node"].tolist(), key[1], levels)
-        return pd.DataFrame({"tree": [key[0]], "place": [key[1]], "node": top})
+    def above(below: Column) -> Column:
+        firsts = F.sequence(F.lit(0), F.size(below) - 1, F.lit(2))
+        return F.transform(firsts, lambda i: F.sha2(F.concat(below[i], F.coalesce(F.get(below, i + 1), F.lit(""))), 256))
 
-    return nodes.groupBy("tree", _superblock(levels).alias("block")).applyInPandas(reduce, NODES)
+    unfinished = lambda level: (F.size(level) > 1) | (F.col("block") > 0)
+    top = F.aggregate(F.sequence(F.lit(1), F.lit(levels)), F.col("nodes"), lambda level, _: F.when(unfinished(level), above(level)).otherwise(level))
+    return blocks.select("tree", F.col("block").alias("place"), top[0].alias("node"))
 
 
 def _tiers(nodes: DataFrame, levels: int) -> list[DataFrame]:
