@@ -32,7 +32,7 @@ from ledgerline.plans import checks as chk
 from ledgerline.plans import history as hist
 from ledgerline.plans import marts, reports
 from ledgerline.plans.models import Models, fx_observations, rank_clients, typed_clients
-from ledgerline.plans import drill
+from ledgerline.plans import drill, people
 from ledgerline.plans import warehouse as wh
 from ledgerline.plans.suite import (
     CheckDefinition,
@@ -79,7 +79,7 @@ def stg_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily closes typed; nothing filtered, deduplicated or filled."""
-    return _models(spark, data_dir).stg_prices
+    return replace_table(_models(spark, data_dir).stg_prices, "staging.stg_prices")
 
 
 def stg_fx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,6 +228,11 @@ def convert_value(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client ids that belong to one person, by shared emails or names with birth dates."""
+    return people.duplicate_people(_models(spark, data_dir).stg_clients)
+
+
 # ---- joins -------------------------------------------------------------------------------
 
 def rate_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,7 +256,9 @@ def orphan_flag_job(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _models(spark, data_dir)
     flagged = orphan_flag(m.stg_holdings, m.dim_client, "client_id",
                           parent_rows=m.client_rows_bound)
-    return flagged.select("holding_id", "client_id", "orphan_client")
+    # A blank id names nobody, even if some client record has one too.
+    orphan = F.col("orphan_client") | (F.col("client_id") == "")
+    return flagged.select("holding_id", "client_id", orphan.alias("orphan_client"))
 
 
 def calendar_densify(spark: SparkSession, data_dir: str) -> DataFrame:

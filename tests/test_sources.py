@@ -168,3 +168,11 @@ def test_refresh_falls_back_to_the_stored_snapshot(spark):
         "2026-09-14", "2026-09-15"]
     older = feed.refresh_snapshot(f.filter(F.col("fetch_id") == 1), root)
     assert older.fetch_id == 2, "an older good fetch never replaces a newer stored snapshot"
+
+
+def test_only_whole_json_payloads_count(spark):
+    # Made-up payloads: one good, the others with something behind or missing from the JSON value.
+    good = payload([{"d": "2026-01-05", "FXUSDCAD": {"v": "1.35"}}])
+    tails = [', "x": 1', ', "whole": true', "}", "]", ", 2", " true", ', "observations": []', good]
+    rows = [(i, None, 200, good + tail) for i, tail in enumerate(tails)] + [(99, None, 200, f" {good}\n"), (98, None, 200, good[:-1])]
+    assert [r.fetch_id for r in feed.json_observations(spark.createDataFrame(rows, FEED)).collect()] == [99]
