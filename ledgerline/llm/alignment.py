@@ -20,7 +20,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +36,7 @@ MARK = "▁"
 #: Places where both vocabularies end a token: before a blank that follows anything but white space.
 WORD_ENDS = re.compile(r"(?<=\S)(?= )")
 BLANK_AFTER_SPACE = re.compile(r"\s ")
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 300_000
 BATCH_CHARACTERS = 1_000_000
 #: Pairs are numbered A id * PAIR_BASE + B id.
 PAIR_BASE = 1 << 32
@@ -50,14 +50,16 @@ def common_ends(short: list[int], long: list[int]) -> Iterator[tuple[int, int]]:
     """The indices in both ascending lists of every value they share; the first list drives the search."""
     at, n = 0, len(long)
     for i, end in enumerate(short):
-        step = 1
-        while at + step < n and long[at + step] < end:
-            step *= 2
-        at = bisect_left(long, end, at + step // 2, min(at + step + 1, n))
+        if at < n and long[at] < end:
+            step = 1
+            while at + step < n and long[at + step] < end:
+                step *= 2
+            at = bisect_left(long, end, at + step // 2 + 1, min(at + step + 1, n))
         if at == n:
             return
         if long[at] == end:
             yield i, at
+            at += 1
 
 
 class Aligned(NamedTuple):
@@ -74,14 +76,20 @@ class Aligned(NamedTuple):
 def aligned(a: list[int], b: list[int], a_ends: list[int], b_ends: list[int]) -> Aligned:
     """Align two encodings of the same bytes, given where each token ends."""
     if len(a) <= len(b):
-        common = list(common_ends(a_ends, b_ends))
+        common = common_ends(a_ends, b_ends)
     else:
-        common = [(i, j) for j, i in common_ends(b_ends, a_ends)]
+        common = ((i, j) for j, i in common_ends(b_ends, a_ends))
     groups, pairs = [], []
-    for (i, j), (k, m) in pairwise(chain([(-1, -1)], common)):
-        in_a, in_b = a[i + 1 : k + 1], b[j + 1 : m + 1]
-        groups.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
-        pairs += [x * PAIR_BASE + y for x in in_a for y in in_b]
+    i = j = 0
+    for k, m in common:
+        if k == i and m == j:
+            groups.append(f"{a[i]}|{b[j]}")
+            pairs.append(a[i] * PAIR_BASE + b[j])
+        else:
+            in_a, in_b = a[i : k + 1], b[j : m + 1]
+            groups.append(f"{','.join(map(str, in_a))}|{','.join(map(str, in_b))}")
+            pairs += [x * PAIR_BASE + y for x in in_a for y in in_b]
+        i, j = k + 1, m + 1
     return Aligned(len(a), len(b), len(groups), len(pairs), ";".join(groups), tuple(pairs))
 
 
@@ -97,14 +105,18 @@ class Aligner(dict):
 
         vocabulary = json.loads(definition)
         vocabulary["added_tokens"] = []  # their strings are plain text here
-        letter = {x: b for b, x in enumerate(byte_letters())}
+        letters = set(byte_letters())
         self.a = Tokenizer.from_str(json.dumps(vocabulary))
-        self.a_bytes = {i: bytes(map(letter.__getitem__, x)) for x, i in vocabulary["model"]["vocab"].items() if letter.keys() >= set(x)}
+        if not letters <= vocabulary["model"]["vocab"].keys():
+            raise ValueError("a vocabulary with a token for every byte is needed")
+        #: A token of A has a letter for each byte, so its text is given back whatever it is.
+        self.a_lengths = {i: len(x) for x, i in vocabulary["model"]["vocab"].items()}
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(x[3:5], 16)]) if self.b.is_byte(i) else x.replace(MARK, " ").encode() for i, x in enumerate(pieces)]
         if any(MARK in x.lstrip(MARK) for x in pieces) or self.b.normalize(" ﬁ  x ") != f"{MARK * 2}ﬁ{MARK * 2}x{MARK}":
             raise ValueError("a vocabulary with the identity normaliser and marks at the head of pieces only is needed")
+        self.b_lengths = [*map(len, self.b_bytes)]
         self.lone_mark = [self.b.piece_to_id(MARK)]
 
     def learn(self, words: set[str]) -> None:
@@ -116,9 +128,10 @@ class Aligner(dict):
         in_b = self.b.encode([x[1:] for x in new], num_threads=1)
         for word, a, b in zip(new, in_a, in_b, strict=True):
             a, b = a.ids, b or self.lone_mark
-            a_bytes, b_bytes = [self.a_bytes[x] for x in a], [self.b_bytes[x] for x in b]
-            same = b"".join(a_bytes) == b"".join(b_bytes) == word.encode()
-            self[word] = aligned(a, b, list(accumulate(map(len, a_bytes))), list(accumulate(map(len, b_bytes)))) if same else None
+            if b"".join(map(self.b_bytes.__getitem__, b)) != word.encode():
+                self[word] = None
+                continue
+            self[word] = aligned(a, b, [*accumulate(map(self.a_lengths.__getitem__, a))], [*accumulate(map(self.b_lengths.__getitem__, b))])
 
     def texts(self, texts: list[str]) -> Iterator[tuple]:
         """n_a, n_b, n_groups, n_links, groups, pairs and times of each text."""
