@@ -32,7 +32,7 @@ from ledgerline.plans import checks as chk
 from ledgerline.plans import history as hist
 from ledgerline.plans import marts, reports
 from ledgerline.plans.models import Models, fx_observations, rank_clients, typed_clients
-from ledgerline.plans import drill, people
+from ledgerline.plans import drill, people, statements
 from ledgerline.plans import warehouse as wh
 from ledgerline.plans.suite import (
     CheckDefinition,
@@ -359,6 +359,18 @@ def publish_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.publish_book(_models(spark, data_dir).fct_holding)
 
 
+def client_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every client's statement lines per as-of date, with what was withheld."""
+    m = _models(spark, data_dir)
+    return statements.client_statements(m.fct_holding, m.dim_client, m.client_rows_bound)
+
+
+def orphan_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likely owners of holdings whose client does not exist."""
+    m = _models(spark, data_dir)
+    return statements.orphan_owners(m.fct_holding, m.dim_client)
+
+
 # ---- history -----------------------------------------------------------------------------
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -385,8 +385,7 @@ SELECT *, reported_cad - repeated_cad - currency_cad - sign_cad AS corrected_cad
         FROM fct_holding h)
   GROUP BY as_of_date)""")
 
-PUBLISH_BOOK_SQL = with_models("""
-SELECT holding_id, client_id, ticker, as_of_date, market_value_cad, reasons = '' AS published, reasons FROM (
+JUDGED_POSITIONS = """
   SELECT *, concat_ws(', ',
     CASE WHEN currency = 'USD' AND usd_cad NOT BETWEEN 1 AND 2 THEN 'fx_rate_plausible' END,
     CASE WHEN orphan_client THEN 'holding_client_fk' END,
@@ -395,7 +394,31 @@ SELECT holding_id, client_id, ticker, as_of_date, market_value_cad, reasons = ''
     CASE WHEN negative_quantity THEN 'holding_quantity_positive' END,
     CASE WHEN market_value_cad IS NULL OR NOT isfinite(market_value_cad) THEN 'holding_valued' END,
     CASE WHEN close_price IS NULL THEN 'price_present_for_holdings' END) AS reasons
-  FROM fct_holding)""")
+  FROM fct_holding"""
+
+PUBLISH_BOOK_SQL = with_models(f"""
+SELECT holding_id, client_id, ticker, as_of_date, market_value_cad, reasons = '' AS published, reasons FROM ({JUDGED_POSITIONS})""")
+
+CLIENT_STATEMENTS_SQL = with_models(f"""
+, judged AS MATERIALIZED ({JUDGED_POSITIONS}),
+lines AS (
+  SELECT client_id, as_of_date, ticker, CAST(sum(quantity) AS BIGINT) AS quantity, sum(book_value) AS book_value, sum(market_value_cad) AS market_value_cad
+  FROM judged WHERE reasons = '' GROUP BY ALL),
+held AS (SELECT client_id, as_of_date, count(*) AS withheld FROM judged WHERE reasons <> '' GROUP BY ALL)
+SELECT l.*, market_value_cad / nullif(sum(market_value_cad) OVER (PARTITION BY client_id, as_of_date), 0) AS weight,
+       coalesce(withheld, 0) AS withheld, email IS NOT NULL AS deliverable
+FROM lines l LEFT JOIN held USING (client_id, as_of_date) LEFT JOIN (SELECT client_id, email FROM dim_client) USING (client_id)""")
+
+ORPHAN_OWNERS_SQL = with_models("""
+, held AS MATERIALIZED (SELECT client_id, ticker, orphan_client FROM fct_holding),
+orphans AS MATERIALIZED (SELECT client_id, count(*) AS positions FROM held WHERE orphan_client AND client_id <> '' GROUP BY client_id),
+known AS MATERIALIZED (SELECT client_id AS candidate_id FROM dim_client WHERE client_id <> ''),
+pairs AS MATERIALIZED (SELECT client_id, candidate_id FROM orphans, known WHERE levenshtein(client_id, candidate_id) = 1),
+shared AS (
+  SELECT p.client_id, p.candidate_id, count(DISTINCT a.ticker) AS shared_tickers
+  FROM pairs p JOIN held a ON a.client_id = p.client_id JOIN held b ON b.client_id = p.candidate_id AND b.ticker = a.ticker GROUP BY ALL)
+SELECT client_id, candidate_id, positions, count(candidate_id) OVER (PARTITION BY client_id) AS candidates, coalesce(shared_tickers, 0) AS shared_tickers
+FROM orphans LEFT JOIN pairs USING (client_id) LEFT JOIN shared USING (client_id, candidate_id)""")
 
 MARTS_MODELS_SQL = with_models("""
 SELECT *, aum_cad / nullif(sum(aum_cad) OVER (PARTITION BY as_of_date), 0) AS share FROM (

@@ -127,11 +127,10 @@ def aum_misstatement(fact: DataFrame) -> DataFrame:
     return totals.withColumn("corrected_cad", F.expr("reported_cad - repeated_cad - currency_cad - sign_cad"))
 
 
-def publish_book(fact: DataFrame, published: str = "marts.published_holdings", quarantined: str = "marts.quarantined_holdings") -> DataFrame:
-    """Store the positions that pass every critical holding check in one table and the others,
-    with the checks they fail, in a second; return both together.
+def judged_positions(fact: DataFrame) -> DataFrame:
+    """The fact with reasons: the critical holding checks that each position fails, '' if none.
 
-    All positions that share a holding id are held back, as nothing tells which one is right."""
+    All positions that share a holding id fail, as nothing tells which one is right."""
     repeated = fact.groupBy("holding_id").count().filter("count > 1").select(F.col("holding_id").alias("_repeated"))
     failures = {
         "fx_rate_plausible": (F.col("currency") == "USD") & ~F.col("usd_cad").between(1.0, 2.0),
@@ -143,8 +142,14 @@ def publish_book(fact: DataFrame, published: str = "marts.published_holdings", q
         "price_present_for_holdings": F.col("close_price").isNull(),
     }
     reasons = F.concat_ws(", ", *(F.when(failed, name) for name, failed in failures.items()))
-    judged = fact.join(repeated, fact["holding_id"] == repeated["_repeated"], "left").select(
-        "holding_id", "client_id", "ticker", "as_of_date", "market_value_cad", (reasons == "").alias("published"), reasons.alias("reasons")
+    return fact.join(repeated, fact["holding_id"] == repeated["_repeated"], "left").withColumn("reasons", reasons).drop("_repeated")
+
+
+def publish_book(fact: DataFrame, published: str = "marts.published_holdings", quarantined: str = "marts.quarantined_holdings") -> DataFrame:
+    """Store the positions that pass every critical holding check in one table and the others,
+    with the checks they fail, in a second; return both together."""
+    judged = judged_positions(fact).select(
+        "holding_id", "client_id", "ticker", "as_of_date", "market_value_cad", (F.col("reasons") == "").alias("published"), "reasons"
     ).persist()
     sound = replace_table(judged.filter("published"), published)
     held_back = replace_table(judged.filter("NOT published"), quarantined)
