@@ -151,9 +151,11 @@ def publish_book(fact: DataFrame, published: str = "marts.published_holdings", q
     judged = judged_positions(fact).select(
         "holding_id", "client_id", "ticker", "as_of_date", "market_value_cad", (F.col("reasons") == "").alias("published"), "reasons"
     ).persist()
-    sound = replace_table(judged.filter("published"), published)
-    held_back = replace_table(judged.filter("NOT published"), quarantined)
-    judged.unpersist()
+    try:
+        sound = replace_table(judged.filter("published"), published)
+        held_back = replace_table(judged.filter("NOT published"), quarantined)
+    finally:
+        judged.unpersist()
     return sound.unionByName(held_back)
 
 

@@ -9,6 +9,7 @@ a Spark SQL SELECT string (user-written models).
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -124,6 +125,11 @@ def land_raw(raw: RawTables, layer: str = "raw") -> dict[str, int]:
     return counts
 
 
+def as_of(checks: Sequence[CheckDefinition], today: dt.date) -> list[CheckDefinition]:
+    """The checks with the current date replaced by `today`, however their queries write it."""
+    return [replace(c, query=re.sub(r"\bcurrent_date\b(\s*\(\s*\))?", f"DATE '{today}'", c.query, flags=re.IGNORECASE)) for c in checks]
+
+
 def warehouse_refresh(
     spark: SparkSession,
     raw: RawTables,
@@ -139,7 +145,7 @@ def warehouse_refresh(
     current date take `today` instead if it is given."""
     validate_suite(checks)
     if today is not None:
-        checks = [replace(c, query=c.query.replace("current_date()", f"DATE '{today}'")) for c in checks]
+        checks = as_of(checks, today)
     land_raw(raw)
     materialize_layers(spark)
     results = run_suite(spark, checks, run_id, run_ts, history_table)
