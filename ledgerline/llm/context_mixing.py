@@ -1,17 +1,22 @@
 """Log-probabilities of texts from an online logistic mix of hashed-context bit predictors.
 
-A text is a sequence of lower-cased words and one end mark. A word is spelled in bits, most
-significant first, with a closing blank. For every bit, predictors look up how often it was
-0 or 1 in the training texts after their context: the last one, two or three bytes of the
-word, or all of it so far. Their log-odds are summed with weights that depend on how many of
-the contexts have been seen before; the weights are learnt online, bit by bit in batches.
-The spelled word is then mixed with its share among all training words, gated by how often
-training met new words. While a text is read, the mix is refined by the text itself: a
-word's probability moves towards its frequency so far, as in a Dirichlet process.
+A text is a sequence of lower-cased words and one end mark. A word is spelled letter by
+letter with a closing blank, every letter in five bits and every other byte in ten.
+For every bit, predictors look up how often it was 0 or 1 in the training texts after their
+context: the last letters of the word, all of it so far, and all of it together with the one
+or two words before. Their log-odds are summed with weights that depend on how many of the
+contexts are known. The weights are learnt online by every task from all of its training
+texts, each piece of text being predicted from those before it, and are then averaged.
+
+A word's probability is a mix of its spelling and its share among all training words.
+While a text is read, it is refined by the text itself: it moves towards the word's frequency
+so far, as in a Dirichlet process. At each step the probabilities of all possible words and of
+the end add up to one, so that the score is the log-probability of the whole text.
 
 Counts of bits and words come from all training texts by one aggregation. The bit counts are
-a table of fixed size. The word counts grow with the corpus, so only those of the most
-frequent words are broadcast; all other words are joined with them.
+hashed to a table of fixed size. The word counts grow with the corpus, so only those of the
+most frequent words are broadcast; all other words are joined with them. As the weights are
+averages over tasks, scores may differ slightly if the training texts are split differently.
 """
 
 from __future__ import annotations
@@ -25,150 +30,192 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrowtext import Piece, Tokens, mix64, pieces, tokens
+from ledgerline.llm.arrowtext import SCAN_BYTES, Piece, Tokens, mix64, pieces, tokens
 from ledgerline.llm.storage import stored
 
-#: Bytes that each predictor looks back within the word; the last one sees all of them.
-REACH = (1, 2, 3, 1 << 30)
+PREDICTORS = 5
 SLOT_BITS = 18
-SLOTS = len(REACH) << SLOT_BITS
+#: Slots of one predictor; the 32 slots of a context begin at its hash.
+TABLE = (1 << SLOT_BITS) + 32
+SLOTS = PREDICTORS * TABLE
 #: Word counts broadcast to score common words without a join.
 FREQUENT_WORDS = 100_000
-#: Training texts from which the mixing weights are learnt, at most about this many.
-MIXING_ROWS = 100
-BATCH_BITS, LEARNING_RATE = 512, 0.02
-#: Weight of the spelled word against the text's own words, in words.
+#: Letters that are predicted at once, with the same weights.
+SECTION_LETTERS = 16_384
+#: Sections whose bits are counted together.
+SECTIONS_COUNTED = 16
+LEARNING_RATE, FIRST_WEIGHT = 0.1, 0.35
+#: Bits are never predicted with more certainty than this, in natural log-odds.
+LARGEST_ODDS = 15
+#: Weights are summed over tasks as whole numbers of this fraction.
+WEIGHT_UNIT = 1e-6
+#: Share of the word counts in a word's probability; the rest is its spelling's.
+KNOWN_SHARE = 0.7
+#: Weight of the model against the text's own words, in words.
 CONCENTRATION = 200.0
-SCAN_BYTES = 12 << 20
 
 _U = np.uint64
+_STEP = _U(0x9E3779B97F4A7C15)
 _CLOSE, _END = 0x20, 0x0A
+#: Kinds of counted lines.
+_WORDS, _BITS, _WEIGHTS = range(3)
 #: The end mark among word hashes.
 END_WORD = np.uint64(0x5851F42D4C957F2D)
+#: Bytes with a symbol of their own. Others are one of the last eight symbols, for the upper
+#: three bits, and then the symbol of their lower five bits.
+LETTERS = b" abcdefghijklmnoprstuvwy"
+SYMBOL = (np.arange(256) >> 5) + len(LETTERS)
+SYMBOL[list(LETTERS)] = np.arange(len(LETTERS))
+BITS = np.arange(32)[:, None] >> np.arange(4, -1, -1) & 1
+#: For each bit of a symbol, the number of the bits before it: 1, then 2 or 3, then 4 to 7, and so on.
+NODE = (np.arange(32)[:, None] | 32) >> np.arange(5, 0, -1)
+ROOT = 1
+_SIGN = (1 - 2 * BITS).astype(np.float32)
+_FIVE = np.ones(5, np.float32)
 
 
 class Mixer(NamedTuple):
-    """Log-odds per slot, whether the slot was seen, and mixing weights by number of known contexts."""
+    """Log-odds per slot (0: nothing known), and weights: predictors x number of known contexts."""
 
     odds: np.ndarray
-    seen: np.ndarray
     weights: np.ndarray
 
 
-def spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of the words with their closing blanks, in one run, and the word that each belongs to."""
-    size = end - start + 1
-    word = np.repeat(np.arange(len(start)), size)
-    at = np.arange(len(word)) - np.repeat(np.cumsum(size) - size, size)
-    source = start[word] + at
-    letters = data[np.minimum(source, len(data) - 1)] if len(data) else np.zeros(len(word), dtype=np.uint8)
-    letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint8)
-    letters[source == end[word]] = _CLOSE
-    return letters, word
-
-
-def contexts(letters: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Predictors x bytes: the hash of what each predictor sees before each byte."""
-    n = len(letters)
-    found = np.zeros((len(REACH), n), dtype=np.uint64)
-    value = letters.astype(np.uint64) + _U(1)
-    first = np.ones(n, dtype=bool)
-    first[1:] = word[1:] != word[:-1]
-    for k, reach in enumerate(REACH[:-1]):
-        inside = np.ones(n, dtype=bool)
-        for back in range(1, reach + 1):
-            inside[back:] &= ~first[1 : n - back + 1] if back == 1 else word[back:] == word[: n - back]
-            inside[:back] = False
-            found[k, back:] = found[k, back:] * _U(257) + np.where(inside[back:], value[: n - back], _U(0))
-    before = np.concatenate(([_U(0)], np.cumsum(mix64(value + (np.arange(n, dtype=np.uint64) - np.maximum.accumulate(np.where(first, np.arange(n), 0)).astype(np.uint64)) * _U(0x9E3779B97F4A7C15)), dtype=np.uint64)))[:n]
-    found[-1] = before - before[np.maximum.accumulate(np.where(first, np.arange(n), 0))]
-    return mix64(found + np.arange(1, len(REACH) + 1, dtype=np.uint64)[:, None] * _U(0xD1342543DE82EF95))
-
-
-def bit_slots(letters: np.ndarray, seen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of the eight bits: the slots (predictors x bytes) and the bits."""
-    base = (np.arange(len(REACH), dtype=np.int64) << SLOT_BITS)[:, None]
-    for bit in range(7, -1, -1):
-        so_far = (letters.astype(np.uint64) | _U(256)) >> _U(bit + 1)
-        slots = ((seen ^ so_far * _U(0x9E3779B97F4A7C15)) * _U(0xBF58476D1CE4E5B9) >> _U(64 - SLOT_BITS)).astype(np.int64)
-        yield slots + base, letters >> bit & 1
-
-
-def _logistic_loss(odds: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Natural log of the probability of each bit."""
-    return -np.logaddexp(0, np.where(bits == 1, -odds, odds))
-
-
-def _inputs(odds: np.ndarray) -> np.ndarray:
-    return np.concatenate((odds, np.full((1, odds.shape[1]), 0.3)))
-
-
-def word_costs(letters: np.ndarray, word: np.ndarray, words: int, mixer: Mixer) -> np.ndarray:
-    """Natural log-probability of each spelled word."""
-    total, seen = np.zeros(words), contexts(letters, word)
-    for slots, bits in bit_slots(letters, seen):
-        gate = mixer.seen[slots].sum(axis=0)
-        odds = (_inputs(mixer.odds[slots]) * mixer.weights[gate].T).sum(axis=0)
-        total += np.bincount(word, _logistic_loss(odds, bits), minlength=words)
-    return total
-
-
-def learn_mixing(weights: np.ndarray, letters: np.ndarray, word: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> None:
-    """Refine the weights by gate in one online pass. Each bit is first taken out of the counts that predict it."""
-    parts = [(zeros[s] - (b == 0), ones[s] - (b == 1), b) for s, b in bit_slots(letters, contexts(letters, word))]
-    for low in range(0, len(letters), BATCH_BITS // 8):
-        for none, one, bits in parts:
-            none, one, bit = np.maximum(none[:, low : low + BATCH_BITS // 8], 0), np.maximum(one[:, low : low + BATCH_BITS // 8], 0), bits[low : low + BATCH_BITS // 8]
-            x, gate = _inputs(np.log((one + 0.2) / (none + 0.2))), (none + one > 0).sum(axis=0)
-            error = bit - 1 / (1 + np.exp(-np.clip((x * weights[gate].T).sum(axis=0), -30, 30)))
-            np.add.at(weights, gate, LEARNING_RATE * (error * x).T / np.sqrt(len(bit)))
-
-
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Stirling's series after shifting x up by eight."""
-    shifted = x + 8
-    series = (shifted - 0.5) * np.log(shifted) - shifted + 0.5 * math.log(2 * math.pi) + 1 / (12 * shifted) - 1 / (360 * shifted**3)
-    return series - np.log(np.stack([x + k for k in range(8)])).sum(axis=0)
-
-
-def refined(prior: np.ndarray, times: np.ndarray) -> np.ndarray:
-    """Log-weight of a word's occurrences in one text, each moved towards the word's share so far."""
-    several = times > 1
-    total = math.log(CONCENTRATION) + prior
-    expected = CONCENTRATION * np.exp(prior[several])
-    total[several] += _log_gamma(times[several] + expected) - _log_gamma(1 + expected)
-    return total
-
-
-def _distinct(words: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An occurrence of each distinct word, the place of every word among them, and their numbers."""
-    _, first, place, times = np.unique(words.hash, return_index=True, return_inverse=True, return_counts=True)
-    return first, place, times
+class Units(NamedTuple):
+    """Words and end marks in reading order: row, first byte, letters with the closing one, hash."""
+
+    row: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    name: np.ndarray
+
+
+class Section(NamedTuple):
+    """Symbols of consecutive units: the unit of each (from 0), the symbol, and where its counts begin, by predictor."""
+
+    part: slice
+    unit: np.ndarray
+    symbol: np.ndarray
+    first: np.ndarray
+
+
+def units(piece: Piece, words: Tokens) -> Units:
+    """The words of all rows, each row followed by its end mark."""
+    row = np.repeat(np.arange(piece.rows), np.diff(words.bounds) + 1)
+    at = np.arange(len(words.row)) + words.row
+    start, size, name = np.zeros(len(row), np.int64), np.ones(len(row), np.int64), np.full(len(row), END_WORD)
+    start[at], size[at], name[at] = words.start, words.end - words.start + 1, words.hash
+    return Units(row, start, size, name)
+
+
+def sections(piece: Piece, read: Units) -> Iterator[Section]:
+    """The symbols of all units, in runs of about SECTION_LETTERS letters."""
+    before = np.concatenate(([END_WORD], read.name[:-1]))
+    second = np.where(before == END_WORD, END_WORD, np.concatenate(([END_WORD], before[:-1])))
+    past = np.stack([mix64(before), mix64(before * _STEP + second)])
+    data = piece.data if len(piece.data) else np.zeros(1, np.uint8)
+    ends = np.cumsum(read.size)
+    low = 0
+    while low < len(ends):
+        high = max(int(np.searchsorted(ends, ends[low] - read.size[low] + SECTION_LETTERS, side="right")), low + 1)
+        part, size = slice(low, high), read.size[low:high]
+        last = np.cumsum(size) - 1
+        unit = np.repeat(np.arange(high - low), size)
+        at = np.arange(len(unit)) - (last - size + 1)[unit]
+        letters = data[np.minimum(read.start[part][unit] + at, len(data) - 1)]
+        letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint8)
+        letters[last] = np.where(read.name[part] == END_WORD, _END, _CLOSE)
+        symbol = SYMBOL[letters]
+        size = 1 + (symbol >= len(LETTERS))
+        ends_at = np.cumsum(size)
+        symbol, unit = np.repeat(symbol, size), np.repeat(unit, size)
+        symbol[ends_at[size == 2] - 1] = letters[size == 2] & 31
+        at = np.arange(len(unit)) - np.concatenate(([0], ends_at[last[:-1]]))[unit]
+        yield Section(part, unit, symbol, _first_slots(symbol, at, past[:, part][:, unit]))
+        low = high
+
+
+def _first_slots(symbol: np.ndarray, at: np.ndarray, past: np.ndarray) -> np.ndarray:
+    """Predictors x symbols: where the counts begin that belong to what a predictor sees before a symbol."""
+    value = symbol.astype(np.uint64) + _U(1)
+    last = np.zeros((3, len(symbol)), np.uint64)
+    for k in range(3):
+        last[k, k + 1 :] = np.where(at[k + 1 :] > k, value[: -k - 1], _U(0)) << _U(6 * k)
+    code = mix64(value + at.astype(np.uint64) * _STEP)
+    sums = np.cumsum(code, dtype=np.uint64) - code
+    so_far = sums - sums[np.arange(len(at)) - at]
+    two = last[0] + last[1]
+    seen = mix64(np.stack([two, two + last[2] + _U(1 << 20), so_far, so_far + past[0], so_far + past[1]]))
+    return (seen >> _U(64 - SLOT_BITS)).view(np.int64) + np.arange(PREDICTORS)[:, None] * TABLE
+
+
+def _mixed(mixer: Mixer, section: Section) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The predictors' log-odds of each bit, how many contexts of each symbol are known, and the weighted sum."""
+    node = NODE[section.symbol]
+    odds = [mixer.odds.take(first[:, None] + node) for first in section.first]
+    known = np.count_nonzero(mixer.odds[section.first + ROOT], axis=0)
+    total = np.zeros(node.shape, np.float32)
+    for x, weights in zip(odds, mixer.weights, strict=True):
+        total += x * weights[known][:, None]
+    return odds, known, np.clip(total, -LARGEST_ODDS, LARGEST_ODDS)
+
+
+def unit_costs(piece: Piece, read: Units, mixer: Mixer) -> np.ndarray:
+    """Natural log-probability of each unit's spelling after the words before it."""
+    cost = np.zeros(len(read.row))
+    for section in sections(piece, read):
+        loss = np.log(1 + np.exp(_mixed(mixer, section)[2] * _SIGN[section.symbol]))
+        cost[section.part] = -np.bincount(section.unit, loss @ _FIVE)
+    return cost
+
+
+def learn_mixing(mixer: Mixer, section: Section) -> None:
+    """Move the weights for each number of known contexts along the mean gradient of the section's bits."""
+    odds, known, total = _mixed(mixer, section)
+    error = BITS[section.symbol].astype(np.float32) - 1 / (1 + np.exp(-total))
+    share = LEARNING_RATE / np.maximum(5 * np.bincount(known, minlength=PREDICTORS + 1), 100)
+    for x, weights in zip(odds, mixer.weights, strict=True):
+        weights += share * np.bincount(known, (error * x) @ _FIVE, PREDICTORS + 1)
+
+
+def log_odds(counts: np.ndarray) -> np.ndarray:
+    """Log-odds per slot from the numbers of zeros and ones, which alternate in counts."""
+    smoothed = np.log(counts.astype(np.float32) + np.float32(0.2))
+    return smoothed[1::2] - smoothed[::2]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts of every piece and, at the end of the task, its bit counts."""
-    counts = np.zeros((2, SLOTS))
-    schema = ["kind", "name", "zeros", "ones"]
+    """Word counts of every piece and, at the end of the task, its bit counts and its mixing weights."""
+    counts, scanned = np.zeros(2 * SLOTS, np.int64), 0
+    weights = np.full((PREDICTORS, PREDICTORS + 1), FIRST_WEIGHT, np.float32)
+
+    def add(met: list[Section]) -> None:
+        if met:
+            event = np.concatenate([(2 * NODE + BITS)[section.symbol] for section in met])
+            for k in range(PREDICTORS):
+                first = np.concatenate([section.first[k] for section in met]) - k * TABLE
+                counts[2 * k * TABLE : 2 * (k + 1) * TABLE] += np.bincount((2 * first[:, None] + event).ravel(), minlength=2 * TABLE)
+
+    def lines(kind: int, names: np.ndarray, zeros: np.ndarray, ones: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(names), kind, np.int8)), *map(pa.array, (names, zeros, ones))], ["kind", "name", "zeros", "ones"])
+
     for batch in batches:
         for piece in pieces(batch.column(0), SCAN_BYTES):
-            words = tokens(piece)
-            first, _, times = _distinct(words)
-            for low in range(0, len(first), 200_000):
-                part = slice(low, low + 200_000)
-                letters, word = spelled(piece.data, words.start[first[part]], words.end[first[part]])
-                weight = times[part][word].astype(float)
-                for slots, bits in bit_slots(letters, contexts(letters, word)):
-                    for k in range(len(REACH)):
-                        own = slice(k << SLOT_BITS, (k + 1) << SLOT_BITS)
-                        both = np.bincount((slots[k] - (k << SLOT_BITS)) * 2 + bits, weight, minlength=2 << SLOT_BITS)
-                        counts[0, own] += both[::2]
-                        counts[1, own] += both[1::2]
-            names = np.append(words.hash[first], END_WORD).view(np.int64)
-            number = np.append(times, piece.rows)
-            yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(names), np.int8)), pa.array(names), pa.array(number), pa.array(np.zeros(len(names), np.int64))], schema)
-    used = np.flatnonzero(counts.sum(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(np.ones(len(used), np.int8)), pa.array(used), *(pa.array(x[used].astype(np.int64)) for x in counts)], schema)
+            read = units(piece, tokens(piece))
+            mixer, met = Mixer(log_odds(counts), weights), []
+            for section in sections(piece, read):
+                learn_mixing(mixer, section)
+                met.append(section)
+                if len(met) == SECTIONS_COUNTED:
+                    add(met)
+                    met = []
+            add(met)
+            scanned += 1
+            names, times = np.unique(read.name, return_counts=True)
+            yield lines(_WORDS, names.view(np.int64), times, np.zeros(len(names), np.int64))
+    used = np.flatnonzero(counts[::2] + counts[1::2])
+    yield lines(_BITS, used, counts[::2][used], counts[1::2][used])
+    yield lines(_WEIGHTS, np.arange(weights.size), np.rint(weights.ravel() / WEIGHT_UNIT).astype(np.int64) * scanned, np.full(weights.size, scanned))
 
 
 class TextModel(NamedTuple):
@@ -181,34 +228,32 @@ class TextModel(NamedTuple):
 
 
 def learn_texts(docs: DataFrame, text_col: str = "text") -> TextModel:
-    """Count words and bits of all texts, and learn the mixing weights from a few hundred of them."""
-    texts = docs.select(F.col(text_col).alias("text"))
-    counts = stored(
-        texts.mapInArrow(_count, "kind byte, name long, zeros long, ones long").groupBy("kind", "name").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")),
+    """Count the words and bits of all texts and learn the mixing weights from them, in one pass."""
+    learnt = stored(
+        docs.select(text_col).mapInArrow(_count, "kind byte, name long, zeros long, ones long").groupBy("kind", "name").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")),
         "text-counts",
     )
-    words = counts.filter("kind = 0").select(F.col("name").alias("word"), F.col("zeros").alias("count"))
+    words = learnt.filter(F.col("kind") == _WORDS).select(F.col("name").alias("word"), F.col("zeros").alias("count"))
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    bits = counts.filter("kind = 1").select("name", "zeros", "ones").toArrow()
-    zeros, ones = np.zeros(SLOTS), np.zeros(SLOTS)
-    zeros[bits["name"].to_numpy()], ones[bits["name"].to_numpy()] = bits["zeros"].to_numpy(), bits["ones"].to_numpy()
-    sample = texts.filter("text IS NOT NULL").orderBy(F.xxhash64("text"), "text").limit(MIXING_ROWS).toArrow()
-    weights = np.full((len(REACH) + 1, len(REACH) + 1), 1 / len(REACH))
-    for piece in pieces(sample["text"], SCAN_BYTES):
-        found = tokens(piece)
-        for low in range(0, len(found.hash), 10_000):
-            learn_mixing(weights, *spelled(piece.data, found.start[low : low + 10_000], found.end[low : low + 10_000]), zeros, ones)
-    mixer = Mixer(np.log((ones + 0.2) / (zeros + 0.2)).astype(np.float32), zeros + ones > 0, weights)
-    return TextModel(mixer, words, total, distinct)
-
-
-def _spelled_costs(piece: Piece, words: Tokens, first: np.ndarray, mixer: Mixer) -> np.ndarray:
-    """Natural log-probability of each distinct word, spelled out."""
-    cost = np.zeros(len(first))
-    for low in range(0, len(first), 200_000):
-        part = first[low : low + 200_000]
-        cost[low : low + len(part)] = word_costs(*spelled(piece.data, words.start[part], words.end[part]), len(part), mixer)
-    return cost
+    # Both tables have a fixed size, whatever the corpus.
+    bits = learnt.filter(F.col("kind") == _BITS).select("name", "zeros", "ones").toArrow()
+    counts, slots = np.zeros(2 * SLOTS, np.int64), bits["name"].to_numpy()
+    counts[2 * slots], counts[2 * slots + 1] = bits["zeros"].to_numpy(), bits["ones"].to_numpy()
+    weights = np.full((PREDICTORS, PREDICTORS + 1), FIRST_WEIGHT, np.float32)
+    for place, units_, scanned in learnt.filter((F.col("kind") == _WEIGHTS) & (F.col("ones") > 0)).select("name", "zeros", "ones").collect():
+        weights.flat[place] = units_ * WEIGHT_UNIT / scanned
+    return TextModel(Mixer(log_odds(counts), weights), words, total, distinct)
+
+
+def _earlier(read: Units) -> np.ndarray:
+    """How often each unit's word stands before it in its row."""
+    key = mix64(read.name + read.row.astype(np.uint64) * _STEP)
+    order = np.argsort(key, kind="stable")
+    place = np.arange(len(key))
+    new = np.concatenate(([True], key[order][1:] != key[order][:-1]))
+    times = np.empty(len(key), np.int64)
+    times[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+    return times
 
 
 def text_scores(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -220,60 +265,45 @@ def text_scores(docs: DataFrame, model: TextModel, id_col: str = "doc_id", text_
     common = model.counts.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow()
     order = np.argsort(names := common["word"].to_numpy().view(np.uint64))
     total = model.train_tokens + 0.5 * (model.vocabulary + 1)
-    texts_seen = int(common["count"].to_numpy()[names == END_WORD].sum())
-    end = math.log(min(max(texts_seen, 1) / max(model.train_tokens, 2), 0.5))
-    # Shares of known and of spelled words, as often as training met known and new ones.
-    known_share = math.log((model.train_tokens + 1) / (model.train_tokens + model.vocabulary + 2) / total) + math.log1p(-math.exp(end))
-    new_share = math.log((model.vocabulary + 1) / (model.train_tokens + model.vocabulary + 2)) + math.log1p(-math.exp(end))
+    known_share = math.log(KNOWN_SHARE / max(model.train_tokens, 1))
     shared = docs.sparkSession.sparkContext.broadcast((names[order], common["count"].to_numpy()[order], model.mixer))
-    columns = ["row", "word", "spelled", "earlier", "doc_id", "n_tokens", "n_known", "base", "score", "n_bytes"]
+    schema = "row long, word long, spelled float, earlier long, doc_id long, n_tokens long, n_known long, base double, score double, n_bytes long"
+    columns = [field.split()[0] for field in schema.split(", ")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, mixer = shared.value
         for batch in batches:
             for piece in pieces(batch.column(2), SCAN_BYTES):
-                words = tokens(piece)
-                first, place, _ = _distinct(words)
-                cost = _spelled_costs(piece, words, first, mixer) + new_share
-                name = np.append(words.hash[first], END_WORD)
-                at = np.minimum(np.searchsorted(known, name), max(len(known) - 1, 0))
-                frequent = known[at] == name if len(known) else np.zeros(len(name), dtype=bool)
-                count = np.where(frequent, counts[at] if len(known) else 0, 0)
-                pairs, times = np.unique(words.row * len(name) + place, return_counts=True)
-                row, word = pairs // len(name), pairs % len(name)
-                here = frequent[word]
-                sure = refined(np.logaddexp(known_share + np.log(count[word[here]] + 0.5), cost[word[here]]), times[here])
-                length = np.diff(words.bounds)
-                normal = _log_gamma(length + CONCENTRATION) - _log_gamma(np.full(piece.rows, CONCENTRATION))
-                sums = lambda weights: np.bincount(row[here], weights, minlength=piece.rows)
-                end_known = bool(frequent[-1])
+                read = units(piece, tokens(piece))
+                spelled, earlier = unit_costs(piece, read, mixer) + math.log(1 - KNOWN_SHARE), _earlier(read)
+                at = np.minimum(np.searchsorted(known, read.name), max(len(known) - 1, 0))
+                here = known[at] == read.name if len(known) else np.zeros(len(at), dtype=bool)
+                count, row = counts[at[here]], read.row[here]
+                prior = np.logaddexp(known_share + np.log(count), spelled[here])
+                sure = np.where(earlier[here] > 0, np.log(earlier[here] + CONCENTRATION * np.exp(prior)), math.log(CONCENTRATION) + prior)
+                length = np.bincount(read.row, minlength=piece.rows)
+                normal = np.concatenate(([0], np.cumsum(np.log(CONCENTRATION + np.arange(length.max())))))[length]
+                rows, ids = (batch.column(k).slice(piece.first, piece.rows) for k in range(2))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(piece.first, piece.rows), pa.array(mix64(np.arange(piece.rows, dtype=np.uint64)).view(np.int64)), pa.nulls(piece.rows, pa.float32()), pa.nulls(piece.rows, pa.int64()),
-                     batch.column(1).slice(piece.first, piece.rows), pa.array(length + 1), pa.array(sums(times[here]).astype(np.int64) + end_known),
-                     pa.array(sums(times[here] * np.log10(count[word[here]] + 0.5)) + math.log10(count[-1] + 0.5)), pa.array(sums(sure) + end - normal), pa.array(np.diff(piece.offsets))], columns)
-                rare = np.repeat(np.flatnonzero(~here), times[~here])
-                earlier = np.arange(len(rare)) - np.repeat(np.cumsum(times[~here]) - times[~here], times[~here])
-                rows = batch.column(0).slice(piece.first, piece.rows).to_numpy()
+                    [rows, pa.array(mix64(np.arange(piece.rows, dtype=np.uint64)).view(np.int64)), pa.nulls(piece.rows, pa.float32()), pa.nulls(piece.rows, pa.int64()),
+                     ids, pa.array(length), pa.array(np.bincount(row, minlength=piece.rows)), pa.array(np.bincount(row, np.log10(count + 0.5), piece.rows).astype(float)),
+                     pa.array(np.bincount(row, sure, piece.rows) - normal), pa.array(np.diff(piece.offsets))], columns)
+                rare = np.flatnonzero(~here)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(rows[row[rare]]), pa.array(name[word[rare]].view(np.int64)), pa.array(cost[word[rare]].astype(np.float32)), pa.array(earlier),
+                    [pa.array(rows.to_numpy()[read.row[rare]]), pa.array(read.name[rare].view(np.int64)), pa.array(spelled[rare].astype(np.float32)), pa.array(earlier[rare]),
                      *(pa.nulls(len(rare), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()))], columns)
 
     # One line of totals for each text, and one for each occurrence of a less common word.
-    parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        score, "row long, word long, spelled float, earlier long, doc_id long, n_tokens long, n_known long, base double, score double, n_bytes long"
-    )
+    parts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(score, schema)
     joined = parts.join(model.counts.hint("merge"), "word", "left").withColumn("count", F.when(F.col("spelled").isNotNull(), F.coalesce("count", F.lit(0))))
-    share = known_share + F.log(F.col("count") + 0.5)
+    share = known_share + F.log("count")
     prior = F.when(F.col("count") > 0, F.greatest(share, "spelled") + F.log1p(F.exp(-F.abs(share - F.col("spelled"))))).otherwise(F.col("spelled").cast("double"))
     word_score = F.when(F.col("earlier") > 0, F.log(F.col("earlier") + CONCENTRATION * F.exp(prior))).otherwise(math.log(CONCENTRATION) + prior)
     summed = joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_tokens").alias("n_tokens"), (F.max("n_known") + F.count(F.when(F.col("count") > 0, 1))).alias("n_known"),
         F.sum(F.coalesce("base", F.log10(F.col("count") + 0.5))).alias("base"), (F.sum(F.coalesce("score", word_score)) / math.log(10)).alias("score"), F.max("n_bytes").alias("n_bytes"),
     )
-    # Even odds between the mix and the plain word shares: a text never scores far below either.
     base_score = F.col("base") - F.col("n_tokens") * math.log10(total)
-    better, gap = F.greatest("score", base_score), F.abs(F.col("score") - base_score)
-    summed = summed.withColumn("score", better + F.log10((1 + F.pow(F.lit(10.0), -gap)) / 2))
     return summed.select(
         "doc_id", "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         base_score.alias("base_score"), "score",
