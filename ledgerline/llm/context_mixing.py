@@ -71,7 +71,6 @@ BITS = np.arange(32)[:, None] >> np.arange(4, -1, -1) & 1
 NODE = (np.arange(32)[:, None] | 32) >> np.arange(5, 0, -1)
 ROOT = 1
 _SIGN = (1 - 2 * BITS).astype(np.float32)
-_FIVE = np.ones(5, np.float32)
 
 
 class Mixer(NamedTuple):
@@ -165,7 +164,7 @@ def unit_costs(piece: Piece, read: Units, mixer: Mixer) -> np.ndarray:
     cost = np.zeros(len(read.row))
     for section in sections(piece, read):
         loss = np.log(1 + np.exp(_mixed(mixer, section)[2] * _SIGN[section.symbol]))
-        cost[section.part] = -np.bincount(section.unit, loss @ _FIVE)
+        cost[section.part] = -np.bincount(section.unit, np.einsum("ij->i", loss))
     return cost
 
 
@@ -175,7 +174,7 @@ def learn_mixing(mixer: Mixer, section: Section) -> None:
     error = BITS[section.symbol].astype(np.float32) - 1 / (1 + np.exp(-total))
     share = LEARNING_RATE / np.maximum(5 * np.bincount(known, minlength=PREDICTORS + 1), 100)
     for x, weights in zip(odds, mixer.weights, strict=True):
-        weights += share * np.bincount(known, (error * x) @ _FIVE, PREDICTORS + 1)
+        weights += share * np.bincount(known, np.einsum("ij,ij->i", error, x), PREDICTORS + 1)
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:
