@@ -58,7 +58,11 @@ def append_results(results: DataFrame, name: str = "dq.dq_results",
     Earlier rows are never rewritten. With skip_existing_runs, rows of a run (its id and start
     time) already in the table are not appended again, so retrying a run after a failure that
     happened after its append cannot duplicate it. Two runs that began in the same second
-    differ in their start time and are both kept."""
+    differ in their start time and are both kept.
+
+    results may hold any number of runs. They are appended in one write, each run's rows next
+    to one another and the runs in the order of their start, so a backlog of thousands of runs
+    costs no more Spark jobs than a single one."""
     spark = results.sparkSession
     location = location or table_location(spark, name)
     spark.sql(
@@ -68,10 +72,10 @@ def append_results(results: DataFrame, name: str = "dq.dq_results",
     types = [f.split()[1] for f in HISTORY_SCHEMA.split(", ")]
     batch = results.select(*[F.col(c).cast(t).alias(c) for c, t in zip(cols, types)])
     if skip_existing_runs:
-        runs = [r[0] for r in batch.select("run_id").distinct().collect()]
-        seen = spark.table(name).filter(F.col("run_id").isin(runs)).select("run_id", "run_ts").distinct()
+        first, last = batch.agg(F.min("run_id"), F.max("run_id")).first()
+        seen = spark.table(name).filter(F.col("run_id").between(first, last)).select("run_id", "run_ts").distinct()
         batch = batch.join(seen, ["run_id", "run_ts"], "left_anti").select(*cols)
-    batch.write.insertInto(name)
+    batch.orderBy("run_ts", "run_id").write.insertInto(name)
     return spark.table(name)
 
 

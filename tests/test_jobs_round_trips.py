@@ -12,6 +12,7 @@ from ledgerline.plans import warehouse as wh
 from ledgerline.plans.drill import standard_suite
 from ledgerline.plans.models import Models
 from ledgerline.sources.raw import RAW_COLUMNS, as_text, read_raw, read_table
+from ledgerline.sources.tables import HISTORY_SCHEMA
 from rowcompare import sf_dir
 
 SMALL = "sf0.001"
@@ -30,6 +31,19 @@ def test_results_append_keeps_every_history_row(spark):
     assert same_multiset(stored, history)
 
 
+def test_a_backlog_of_runs_is_appended_without_jobs_for_each_run(spark, tmp_path):
+    start = dt.datetime(2026, 1, 5, 6)
+    rows = [(f"r{i:03}", start + dt.timedelta(days=i), c, "critical", "", "pass", 0, "") for i in range(60) for c in "ab"]
+    spark.createDataFrame(rows + rows[:2], HISTORY_SCHEMA).write.parquet(f"{tmp_path}/dq_history.parquet")
+    spark.sparkContext.setJobGroup("backlog", "appending")
+    try:
+        stored = jobs.results_append(spark, str(tmp_path), "dq.backlog")
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("backlog")) < 60
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(map(tuple, stored.collect())) == sorted(rows + rows[:2])
+
+
 def test_csv_sink_round_trip(spark):
     raw = as_text(read_table(spark, sf_dir(SMALL), "crm_clients"), RAW_COLUMNS["crm_clients"])
     expected = raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns])
