@@ -12,6 +12,10 @@ from ledgerline.functions.digest import digest_prefix_int, digest_unit, seeded_d
 from ledgerline.functions.text import trim_spaces
 
 
+# Keys expected below the bound of a pick, for each key that is wanted.
+PICK_MARGIN = 20
+
+
 class NotEnoughKeys(ValueError):
     """More keys were requested than the table holds."""
 
@@ -51,35 +55,42 @@ def pick_keys_many(
 ) -> dict[str, DataFrame]:
     """Several independent exact picks from one table in a single pass.
 
-    requests: (salt, k) pairs. Each trimmed key gets one digest per salt, and a dense_rank
-    per salt filtered to k plans a WindowGroupLimit, so each task forwards only its k
-    smallest keys per salt. Returns salt -> (position, key, digest), as pick_keys.
+    requests: (salt, k) pairs. Each trimmed key gets one digest per salt. Digests are spread
+    evenly, so the smallest k lie below a bound that follows from the number of rows; only
+    keys below it are ranked. Should repeated rows leave too few keys there, the bound is
+    raised and the table read again, at last without a bound: the picks are exact in any
+    case. Returns salt -> (position, key, digest), as pick_keys.
     """
     if not requests:
         return {}
     salts = F.array(*[F.lit(s) for s, _ in requests])
-    limits = F.create_map(*[x for s, k in requests for x in (F.lit(s), F.lit(k))])
     keys = df.select(trim_spaces(key).alias("key")).filter(F.col("key").isNotNull())
     per_salt = keys.select("key", F.explode(salts).alias("salt")).withColumn(
         "digest", F.md5(F.concat(F.lit(f"{seed}:"), F.col("salt"), F.lit(":"), F.col("key")))
     )
-    # dense_rank lets repeated rows of one key share a rank, so no full distinct is needed;
-    # the filter on it plans a partial group limit before the shuffle.
+    share = PICK_MARGIN * max(k for _, k in requests) / max(df.count(), 1)
+    found = _smallest(per_salt, requests, share)
+    while share < 1 and any(len(found[salt]) < k for salt, k in requests):
+        share *= 100
+        found = _smallest(per_salt, requests, share)
+    for salt, k in requests:
+        if len(found[salt]) < k:
+            raise NotEnoughKeys(f"asked for {k} keys of {key}, found {len(found[salt])}")
+    schema = "position bigint, key string, digest string"
+    return {salt: df.sparkSession.createDataFrame(found[salt], schema) for salt, _ in requests}
+
+
+def _smallest(per_salt: DataFrame, requests: list[tuple[str, int]], share: float) -> dict[str, list[tuple]]:
+    """(position, key, digest) of up to k keys per salt, among the lowest share of all digests."""
+    if share < 1:
+        per_salt = per_salt.filter(F.col("digest") < f"{int(share * 16**12):012x}")
+    limits = F.create_map(*[x for s, k in requests for x in (F.lit(s), F.lit(k))])
+    # dense_rank lets repeated rows of one key share a rank.
     w = Window.partitionBy("salt").orderBy("digest", "key")
-    max_k = max(k for _, k in requests)
-    ranked = per_salt.withColumn("position", F.dense_rank().over(w).cast("bigint")).filter(
-        F.col("position") <= max_k
-    )
-    kept = ranked.filter(F.col("position") <= limits[F.col("salt")]).distinct()
+    ranked = per_salt.withColumn("position", F.dense_rank().over(w).cast("bigint"))
+    kept = ranked.filter(F.col("position") <= max(k for _, k in requests)).filter(F.col("position") <= limits[F.col("salt")]).distinct()
     rows = kept.select("salt", "position", "key", "digest").collect()
-    spark = df.sparkSession
-    out = {}
-    for salt, k in requests:
-        mine = sorted((r["position"], r["key"], r["digest"]) for r in rows if r["salt"] == salt)
-        if len(mine) < k:
-            raise NotEnoughKeys(f"asked for {k} keys of {key}, found {len(mine)}")
-        out[salt] = spark.createDataFrame(mine, "position bigint, key string, digest string")
-    return out
+    return {salt: sorted((r["position"], r["key"], r["digest"]) for r in rows if r["salt"] == salt) for salt, _ in requests}
 
 
 def pick_fraction(df: DataFrame, key: str, fraction: float, seed: int | str, salt: str) -> DataFrame:
