@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.enrich import convert_value, lookup_join, rate_lookup
+from ledgerline.operators.enrich import convert_value, rate_lookup
 from ledgerline.operators.series import densify_daily
 from ledgerline.plans.models import Models
 from ledgerline.session import bounded_broadcast
@@ -73,15 +73,22 @@ def aum_by_client_date(fact: DataFrame) -> DataFrame:
 def aum_by_advisor(fact: DataFrame, clients: DataFrame, client_rows: int | None = None) -> DataFrame:
     """Assets under management per (advisor_id, as_of_date) through each holding's surviving
     client record; advisor rows are not joined, so repeated advisors never multiply."""
-    c = clients.select(F.col("client_id").alias("_c_id"), F.col("advisor_id"))
-    j = lookup_join(fact, c, "client_id", "_c_id", lookup_rows=client_rows)
-    return j.groupBy("advisor_id", "as_of_date").agg(
+    return _owned_books(fact, clients, client_rows).groupBy("advisor_id", "as_of_date").agg(
         F.countDistinct("client_id").alias("clients"),
-        F.count(F.lit(1)).alias("positions"),
-        F.sum("market_value_cad").alias("aum_cad"),
+        F.sum("positions").alias("positions"),
+        F.sum("aum_cad").alias("aum_cad"),
     )
 
 
+def _owned_books(fact: DataFrame, clients: DataFrame, client_rows: int | None) -> DataFrame:
+    """Each client's book per as-of date with its advisor_id.
+
+    Positions are summed up before the client is looked up, so even a house account has one
+    row a day there."""
+    owners = clients.select(F.col("client_id").alias("_c_id"), F.col("advisor_id"))
+    return aum_by_client_date(fact).join(bounded_broadcast(owners, rows=client_rows), F.col("client_id") == F.col("_c_id"), "left")
+
+
 def aum_by_branch(fact: DataFrame, clients: DataFrame, advisors: DataFrame, client_rows: int | None = None) -> DataFrame:
     """Assets under management per (branch, as_of_date) through each client's advisor.
 
@@ -90,14 +97,13 @@ def aum_by_branch(fact: DataFrame, clients: DataFrame, advisors: DataFrame, clie
     client, an advisor or a listing count under the NULL branch."""
     listed = advisors.select(F.col("advisor_id").alias("_listed"), F.struct("branch").alias("_branch")).distinct()
     branches = listed.groupBy("_listed").agg(F.collect_list("_branch").alias("_branches"))
-    owners = clients.select(F.col("client_id").alias("_c_id"), F.col("advisor_id"))
-    placed = lookup_join(lookup_join(fact, owners, "client_id", "_c_id", lookup_rows=client_rows), branches, "advisor_id", "_listed")
-    shared = F.when(F.size("_branches") > 1, F.col("market_value_cad"))
-    rows = placed.select("client_id", "as_of_date", "market_value_cad", shared.alias("_shared"), F.explode_outer("_branches").alias("_at"))
+    placed = _owned_books(fact, clients, client_rows).join(bounded_broadcast(branches), F.col("advisor_id") == F.col("_listed"), "left")
+    shared = F.when(F.size("_branches") > 1, F.col("aum_cad"))
+    rows = placed.select("client_id", "as_of_date", "positions", "aum_cad", shared.alias("_shared"), F.explode_outer("_branches").alias("_at"))
     return rows.groupBy(F.col("_at.branch").alias("branch"), "as_of_date").agg(
         F.countDistinct("client_id").alias("clients"),
-        F.count(F.lit(1)).alias("positions"),
-        F.sum("market_value_cad").alias("aum_cad"),
+        F.sum("positions").alias("positions"),
+        F.sum("aum_cad").alias("aum_cad"),
         F.coalesce(F.sum("_shared"), F.lit(0.0)).alias("shared_cad"),
     )
 

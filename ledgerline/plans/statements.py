@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.enrich import lookup_join
 from ledgerline.plans.marts import judged_positions
 from ledgerline.session import bounded_broadcast
 
@@ -29,7 +28,7 @@ def client_statements(fact: DataFrame, clients: DataFrame, client_rows: int | No
     total = F.sum("market_value_cad").over(statement)
     weighed = lines.withColumn("weight", F.when(total != 0, F.col("market_value_cad") / total)).withColumn("withheld", F.sum("_withheld").over(statement))
     emails = clients.select(F.col("client_id").alias("_id"), F.col("email").isNotNull().alias("deliverable"))
-    return lookup_join(weighed.filter("_sound > 0"), emails, "client_id", "_id", lookup_rows=client_rows).select(
+    return weighed.filter("_sound > 0").join(bounded_broadcast(emails, rows=client_rows), F.col("client_id") == F.col("_id"), "left").select(
         "client_id", "as_of_date", "ticker", "quantity", "book_value", "market_value_cad", "weight", "withheld", "deliverable"
     )
 
