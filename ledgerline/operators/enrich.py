@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import stored
 from ledgerline.operators.dedupe import hot_keys
 from ledgerline.session import DEFAULT_BROADCAST_BYTES, bounded_broadcast, estimated_bytes
 
@@ -27,42 +29,34 @@ def lookup_join(
 
     A lookup that fits the broadcast budget is broadcast. Otherwise the join shuffles, and
     child keys holding more than hot_key_rows rows (HOT_JOIN_ROWS unless given; found from a
-    sample) are split off:
-    their rows are joined against a broadcast of only the lookup rows for those keys, and
-    only the remaining keys are shuffled. One key holding a third of the child then costs
-    no more than any other. Row multiplicity is that of a plain left join."""
+    sample) get their lookup rows from a broadcast and are dealt over all partitions. One key
+    holding a third of the child then costs no more than any other, and the child is read
+    once however many lookups follow one another. Row multiplicity is that of a plain left
+    join."""
     keys = [key] if isinstance(key, str) else list(key)
     lookup_keys = [lookup_key] if isinstance(lookup_key, str) else list(lookup_key)
     rows = lookup.count() if lookup_rows is None else lookup_rows
-    cond = None
-    for k, lk in zip(keys, lookup_keys):
-        c = F.col(k) == F.col(lk)
-        cond = c if cond is None else cond & c
+    cond = reduce(Column.__and__, [F.col(k) == F.col(lk) for k, lk in zip(keys, lookup_keys)])
     if estimated_bytes(lookup, rows) <= max_broadcast_bytes:
         return child.join(F.broadcast(lookup), cond, "left")
     threshold = HOT_JOIN_ROWS if hot_key_rows is None else hot_key_rows
     hot = hot_keys(child.select(*keys), keys, threshold)
     if hot.isEmpty():
         return child.join(lookup, cond, "left")
-    hot_names = [f"_hot_{i}" for i in range(len(keys))]
-    hot_b = F.broadcast(hot.select(
-        *[F.col(k).alias(h) for k, h in zip(keys, hot_names)], F.lit(True).alias("_is_hot")))
-    is_hot = None
-    for k, h in zip(keys, hot_names):
-        c = F.col(k).eqNullSafe(F.col(h))
-        is_hot = c if is_hot is None else is_hot & c
-    marked = child.join(hot_b, is_hot, "left").drop(*hot_names)
-    in_hot = None
-    for lk, h in zip(lookup_keys, hot_names):
-        c = F.col(lk) == F.col(h)
-        in_hot = c if in_hot is None else in_hot & c
-    hot_lookup = lookup.join(
-        F.broadcast(hot.select(*[F.col(k).alias(h) for k, h in zip(keys, hot_names)])),
-        in_hot, "left_semi")
-    hot_rows = marked.filter(F.col("_is_hot").isNotNull()).drop("_is_hot").join(
-        F.broadcast(hot_lookup), cond, "left")
-    cold_rows = marked.filter(F.col("_is_hot").isNull()).drop("_is_hot").join(lookup, cond, "left")
-    return cold_rows.unionByName(hot_rows)
+    names = [f"_hot_{i}" for i in range(len(keys))]
+    hot = F.broadcast(hot.select(*[F.col(k).alias(h) for k, h in zip(keys, names)], F.lit(True).alias("_is_hot")))
+    is_hot = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(h)) for k, h in zip(keys, names)])
+    in_hot = reduce(Column.__and__, [F.col(lk) == F.col(h) for lk, h in zip(lookup_keys, names)])
+    near = lookup.join(hot, in_hot, "left_semi").select(*[F.col(c).alias(f"_near_{c}") for c in lookup.columns])
+    matched = reduce(Column.__and__, [F.col(k) == F.col(f"_near_{lk}") for k, lk in zip(keys, lookup_keys)])
+    marked = child.join(hot, is_hot, "left").drop(*names).join(F.broadcast(near), matched, "left")
+    # Rows of hot keys have a deal above 0, which no lookup row has: they match nothing here.
+    # The lookup's deal is computed from its key, as a constant would not count as a join key.
+    deal = F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*child.columns), F.lit(1_000_000)) + 1).otherwise(F.lit(0))
+    dealt = marked.withColumn("_deal", deal)
+    far = lookup.withColumn("_lookup_deal", F.pmod(F.xxhash64(*lookup_keys), F.lit(1)))
+    joined = dealt.join(far, cond & (F.col("_deal") == F.col("_lookup_deal")), "left")
+    return joined.select(*child.columns, *[F.when(F.col("_is_hot"), F.col(f"_near_{c}")).otherwise(F.col(c)).alias(c) for c in lookup.columns])
 
 
 def rate_lookup(
@@ -74,7 +68,7 @@ def rate_lookup(
 
     The daily series has one row per calendar day (a few more for repeated dates), so it is
     broadcast after a size check and the holdings are never shuffled for it; beyond the
-    budget, hot as-of dates are split off (lookup_join). A date published twice gives two
+    budget, hot as-of dates are dealt apart (lookup_join). A date published twice gives two
     rows; a holding outside the calendar keeps NULLs.
     """
     fx = series.select(
@@ -95,7 +89,7 @@ def price_lookup(
 
     Prices grow with tickers x days, not with holdings, so they are broadcast when they fit.
     Beyond the budget the join shuffles on (date, ticker), with hot keys such as the widely
-    held tickers on the newest as-of date split off and joined from a broadcast.
+    held tickers on the newest as-of date joined from a broadcast.
     """
     p = prices.select(
         F.col("price_date").alias("_price_date"),
@@ -119,11 +113,20 @@ def orphan_flag(
     """Keep every child row; flag those whose key has no parent row (NULL keys included).
 
     The parent side is reduced to its distinct keys, so repeated parents never multiply
-    children. It is broadcast when it fits; otherwise a shuffle join with hot child keys
-    (such as a house account) split off and joined from a broadcast (lookup_join).
+    children. It is broadcast when it fits. Otherwise the child's distinct keys are compared
+    with it, and the few without a parent are broadcast instead, so the children themselves
+    are not shuffled. Only if those do not fit either, a shuffle join with hot child keys
+    (such as a house account) joined from a broadcast (lookup_join) is left.
     """
     pk = parent.select(F.col(parent_key or key).alias("_parent_key")).distinct()
-    joined = lookup_join(child, pk, key, "_parent_key", max_broadcast_bytes, parent_rows)
+    rows = pk.count() if parent_rows is None else parent_rows
+    if estimated_bytes(pk, rows) > max_broadcast_bytes:
+        ids = child.select(F.col(key).alias("_absent")).filter(F.col("_absent").isNotNull()).distinct()
+        absent = stored(ids.join(pk, F.col("_absent") == F.col("_parent_key"), "left_anti"), "absent-keys")
+        if estimated_bytes(absent, absent.count()) <= max_broadcast_bytes:
+            flagged = child.join(F.broadcast(absent), F.col(key) == F.col("_absent"), "left")
+            return flagged.withColumn(flag_col, F.col(key).isNull() | F.col("_absent").isNotNull()).drop("_absent")
+    joined = lookup_join(child, pk, key, "_parent_key", max_broadcast_bytes, rows)
     return joined.withColumn(flag_col, F.col("_parent_key").isNull()).drop("_parent_key")
 
 

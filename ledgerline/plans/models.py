@@ -147,14 +147,14 @@ def fct_holding(
 ) -> DataFrame:
     """Every staged holding with its day's rate, exact close, orphan flag and CAD value.
 
-    Three left joins in the written order; nothing is dropped and several matches multiply
-    the row. The rate series and the prices are broadcast after a size check, so the fact
-    side is only shuffled, if at all, for the client lookup.
+    Three left joins; nothing is dropped and several matches multiply the row. Clients come
+    first, as that lookup may read the holdings' client ids beforehand. The prices come last:
+    they alone may be too large for a broadcast, and then the fact side is shuffled once.
     """
-    h = rate_lookup(staged_holdings, series, max_broadcast_bytes)
-    h = price_lookup(h, staged_prices, max_broadcast_bytes)
-    h = orphan_flag(h, clients, "client_id", "orphan_client",
+    h = orphan_flag(staged_holdings, clients, "client_id", "orphan_client",
                     max_broadcast_bytes=max_broadcast_bytes, parent_rows=client_rows)
+    h = rate_lookup(h, series, max_broadcast_bytes)
+    h = price_lookup(h, staged_prices, max_broadcast_bytes)
     local, cad = convert_value(F.col("quantity"), F.col("close_price"), F.col("currency"), F.col("usd_cad"))
     return h.select(
         *FCT_HOLDING_COLUMNS[:-2],
