@@ -17,7 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import stored
 from ledgerline.plans.history import HISTORY_COLUMNS
+from ledgerline.session import bounded_broadcast
 
 
 def fx_gap_report(observations: DataFrame, min_business_days: int = 1) -> DataFrame:
@@ -53,9 +55,15 @@ def fx_gap_report(observations: DataFrame, min_business_days: int = 1) -> DataFr
 def holding_restatements(staged_holdings: DataFrame) -> DataFrame:
     """Holding ids whose rows carry more than one distinct quantity: how many rows, how many
     distinct quantities, the smallest and largest, and whether all other fields agree
-    (a restatement) or not (a conflicting record). One partial aggregation by id."""
+    (a restatement) or not (a conflicting record).
+
+    The few ids with several quantities are found first, from the smallest and largest of
+    each; distinct values are counted for their rows alone."""
+    spread = staged_holdings.groupBy("holding_id").agg(F.min("quantity").alias("_low"), F.max("quantity").alias("_high"))
+    several = stored(spread.filter("_low < _high").select(F.col("holding_id").alias("_restated")), "restated-ids")
+    rows = staged_holdings.join(bounded_broadcast(several), F.col("holding_id").eqNullSafe(F.col("_restated")), "left_semi")
     others = F.struct("client_id", "ticker", "book_value", "currency", "as_of_date")
-    agg = staged_holdings.groupBy("holding_id").agg(
+    agg = rows.groupBy("holding_id").agg(
         F.count(F.lit(1)).alias("occurrences"),
         F.countDistinct("quantity").alias("quantities"),
         F.min("quantity").alias("min_quantity"),

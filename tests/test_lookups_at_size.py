@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators import sampling
 from ledgerline.operators.enrich import lookup_join, orphan_flag
 from ledgerline.plans.marts import aum_by_advisor
+from ledgerline.plans.reports import holding_restatements
 
 
 def plan(df) -> str:
@@ -53,3 +54,11 @@ def test_positions_are_summed_before_their_client_is_looked_up(spark):
     books = aum_by_advisor(fact, clients)
     assert {tuple(r) for r in books.collect()} == {("a", "d", 2, 3, 5.0), (None, "d", 1, 2, 1.0)}
     assert plan(books).rindex("Aggregate") > plan(books).index("Join")
+
+
+def test_distinct_values_are_counted_for_restated_ids_only(spark):
+    rows = [("h1", "a", 1), ("h1", "a", 2), ("h2", "a", 5), ("h2", "b", 5), (None, "a", 7), (None, "b", 8), ("h3", "a", None), ("h3", "a", 4)]
+    staged = spark.createDataFrame(rows, "holding_id string, client_id string, quantity int").selectExpr("*", "'T' AS ticker", "1.0D AS book_value", "'CAD' AS currency", "DATE '2026-01-02' AS as_of_date")
+    found = holding_restatements(staged)
+    assert {tuple(r) for r in found.collect()} == {("h1", 2, 2, 1, 2, True), (None, 2, 2, 7, 8, False)}
+    assert plan(found).index("Expand") < plan(found).index("LeftSemi")
