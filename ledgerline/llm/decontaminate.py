@@ -6,9 +6,9 @@ index of the items' heavier words finds every pair that can reach the least cosi
 many items there are and however long they are.
 
 Paraphrases that lack an item's rare words are found in a latent space, which knows the words
-that occur together: a randomised singular value decomposition of TF-IDF passages. Spark
-multiplies the matrix of a bounded sample of all documents' passages; passages of all
-documents and items are projected and compared there.
+that occur together: a randomised singular value decomposition of the TF-IDF passages of all
+documents, whose matrix Spark multiplies in a few passes over the texts. Passages of documents
+and items are projected and compared there.
 
 A candidate counts if the longest common subsequence of words covers
 most of the item; if it covers only half, as in a paraphrase, the item's answer, its last
@@ -31,8 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrowtext import PUNCTUATION, mix64, pieces, shingles, tokens
-from ledgerline.llm.storage import stored
+from ledgerline.llm.arrowtext import PUNCTUATION, pieces, tokens
 
 BUCKET_BITS = 18
 BLOCK_ITEMS = 2000
@@ -43,8 +42,11 @@ LEAST_COSINE = 0.37
 LEFT_OUT = 0.15
 #: Places of the index that are looked at together.
 MOST_HITS = 500_000
-#: Passages that fit the latent space, at most, and how often a word has to occur in them.
-SAMPLE, LEAST_TIMES = 40_000, 5
+#: The latent space knows the most frequent words, those that occur LEAST_TIMES at least.
+LATENT_WORDS, LEAST_TIMES = 1 << 14, 5
+DENSE_WORDS = 256
+#: Words of the latent space whose sums over all tasks are built together.
+SUM_WORDS = 64
 RANK, OVERSAMPLING, ROUNDS = 128, 8, 3
 LATENT_COSINE = 0.8
 #: Words around a passage are looked up in a table of so many places for each step.
@@ -88,70 +90,72 @@ class Space(NamedTuple):
         return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
 
 
-def _sampled_passages(docs: DataFrame, text_col: str, total: int) -> DataFrame:
-    """(name, passage) of about SAMPLE different passages; name is a hash of the words."""
-    wanted = min(1.0, SAMPLE * STEP_WORDS / max(total, 1))
-    # With many documents, a part of them is enough to choose from.
-    read = min(1.0, 20 * wanted)
-    texts = docs.select(F.col(text_col).alias("text")).filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(read * 1_000_000))
-    least = np.uint64(int(min(wanted / read, 1.0) * (2**64 - 2**12)))
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch.column(0)):
-                name, first = shingles(tokens(piece, PUNCTUATION), PASSAGE_WORDS)
-                chosen = np.flatnonzero((first % STEP_WORDS == 0) & (mix64(name) <= least))
-                words = _buckets(tokens(piece, PUNCTUATION).hash) if len(chosen) else np.zeros(0, dtype=np.int64)
-                rows = [words[k : k + PASSAGE_WORDS].astype("<i4").tobytes() for k in first[chosen]]
-                yield pa.RecordBatch.from_arrays([pa.array(name[chosen].view(np.int64)), pa.array(rows, pa.binary())], ["name", "passage"])
-
-    chosen = texts.mapInArrow(choose, "name long, passage binary").groupBy("name").agg(F.min("passage").alias("passage"))
-    return stored(chosen.orderBy("name").limit(SAMPLE).repartition(8), "passages")
-
-
 def latent_space(docs: DataFrame, weights: np.ndarray, total: int, text_col: str = "text") -> Space:
-    """Decompose the matrix A of sampled passages: the basis of A'A G is refined by further products."""
-    sample = _sampled_passages(docs, text_col, total)
-    rows = np.frombuffer(b"".join(sample.select("passage").toArrow()["passage"].to_pylist()), dtype="<i4")
-    used = np.flatnonzero(np.bincount(rows, minlength=1 << BUCKET_BITS) >= LEAST_TIMES)
+    """Decompose the matrix A of all documents' passages: the basis of A'A G is refined by further products."""
+    # Weights fall with the number of times that a word occurs among all total words.
+    most = np.log((total + len(weights)) / (LEAST_TIMES + 1)) ** 2 * (1 + 1e-6)
+    used = np.argsort(weights, kind="stable")[: min(LATENT_WORDS, int((weights <= most).sum()))]
     places = np.full(1 << BUCKET_BITS, len(used), dtype=np.int32)
     places[used] = np.arange(len(used))
     if not len(used):
         return Space(places, np.zeros((1, 1), dtype=np.float32))
     idf = np.sqrt(weights)
+    texts = docs.select(F.col(text_col).alias("text")).filter("text IS NOT NULL")
     basis = np.random.default_rng(1).standard_normal((len(used), min(RANK + OVERSAMPLING, len(used)))).astype(np.float32)
     for _ in range(ROUNDS):
         basis = np.linalg.qr(basis)[0]
-        product = _gram_product(sample, places, idf, basis)
+        product = _gram_product(texts, places, idf, basis)
         left, size, _ = np.linalg.svd(basis.T @ product)
         axes = basis @ left[:, size > 1e-6 * size[0]][:, :RANK]
         basis = product
     return Space(places, np.concatenate((axes * idf[used, None], np.zeros((1, axes.shape[1])))).astype(np.float32))
 
 
-def _gram_product(sample: DataFrame, places: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'A times the basis; every task multiplies its passages."""
-    shared = sample.sparkSession.sparkContext.broadcast((places, idf, basis.astype(np.float32)))
+def _gram_product(texts: DataFrame, places: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """A'A times the basis: every task multiplies the passages of its texts, and blocks of the result are summed up apart."""
+    shared = texts.sparkSession.sparkContext.broadcast((places, idf, basis.astype(np.float32)))
+    width = basis.shape[1]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, idf, basis = shared.value
-        total = np.zeros((len(basis) + 1, basis.shape[1]), dtype=np.float32)
-        known = np.concatenate((basis, np.zeros((1, basis.shape[1]), dtype=np.float32)))
+        known = np.concatenate((basis, np.zeros((1, width), dtype=np.float32)))
+        total = np.zeros_like(known)
         for batch in batches:
-            for low in range(0, batch.num_rows, 1000):
-                words = np.frombuffer(b"".join(batch.column(0).slice(low, 1000).to_pylist()), dtype="<i4").reshape(-1, PASSAGE_WORDS)
-                value = idf[words] / np.sqrt((idf[words] ** 2).sum(axis=1, keepdims=True))
-                row = places[words]
-                latent = sum(value[:, k, None] * known[row[:, k]] for k in range(PASSAGE_WORDS))
-                order = np.argsort(row, axis=None, kind="stable")
-                first = np.flatnonzero(np.diff(row.ravel()[order], prepend=-1))
-                total[row.ravel()[order][first]] += np.add.reduceat(value.ravel()[order, None] * latent[order // PASSAGE_WORDS], first, axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array([total[:-1].tobytes()], pa.binary())], ["total"])
-
-    parts = sample.select("passage").mapInArrow(multiply, "total binary").toArrow()["total"]
+            for piece in pieces(batch.column(0)):
+                words = tokens(piece, PUNCTUATION)
+                buckets = _buckets(words.hash)
+                # Passages follow one another and end with their text.
+                begins = np.flatnonzero((np.arange(len(buckets)) - np.asarray(words.bounds)[words.row]) % PASSAGE_WORDS == 0)
+                ends = np.append(begins[1:], len(buckets))
+                for low in range(0, len(begins), 1000):
+                    place = begins[low : low + 1000, None] + np.arange(PASSAGE_WORDS)
+                    inside = place < ends[low : low + 1000, None]
+                    word = buckets[np.where(inside, place, 0)]
+                    value = idf[word] * inside
+                    value /= np.sqrt((value**2).sum(axis=1, keepdims=True))
+                    row = np.where(inside, places[word], len(basis))
+                    latent = (value[:, None] @ known[row])[:, 0]
+                    # The most frequent words, which come first, are summed up by a dense product.
+                    frequent = min(DENSE_WORDS, len(basis))
+                    cell = np.arange(len(row))[:, None] * (frequent + 1) + np.minimum(row, frequent)
+                    dense = np.bincount(cell.ravel(), value.ravel(), len(row) * (frequent + 1)).reshape(len(row), -1)[:, :frequent]
+                    total[:frequent] += dense.astype(np.float32).T @ latent
+                    other = np.flatnonzero((row >= frequent) & (row < len(basis)))
+                    if len(other):
+                        other = other[np.argsort(row.ravel()[other], kind="stable")]
+                        first = np.flatnonzero(np.diff(row.ravel()[other], prepend=-1))
+                        total[row.ravel()[other][first]] += np.add.reduceat(value.ravel()[other, None] * latent[other // PASSAGE_WORDS], first, axis=0)
+        blocks = range(0, len(basis), SUM_WORDS)
+        yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array([total[:-1][k : k + SUM_WORDS].tobytes() for k in blocks], pa.binary())], ["block", "total"])
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(part.as_buffer(), dtype=np.float32).astype(np.float64) for part in parts["total"])
+        return pa.table({"block": parts["block"][:1], "total": pa.array([total.tobytes()], pa.binary())})
+
+    parts = texts.mapInArrow(multiply, "block int, total binary").groupBy("block").applyInArrow(add, "block int, total binary").toArrow()
     product = np.zeros(basis.shape)
-    for part in parts:
-        product += np.frombuffer(part.as_buffer(), dtype=np.float32).reshape(basis.shape)
+    for block, part in zip(parts["block"].to_pylist(), parts["total"], strict=True):
+        product[block : block + SUM_WORDS] = np.frombuffer(part.as_buffer()).reshape(-1, width)
     return product
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from ledgerline.llm import context_mixing, decontaminate, id_shards, language_id, license_scan, line_runs, near_duplicates, piece_encoding, quality_rules, token_counts
@@ -179,3 +180,23 @@ def test_paraphrases_without_the_rare_words_are_found(spark):
     rows = [(1, " ".join([*text(5, 2, 60), *changed, *text(7, 3, 60)])), *((i, " ".join(text(i % 12, i, 200))) for i in range(100, 400))]
     found = decontaminate.contaminated(table(spark, rows), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 7)]
+
+
+def test_latent_space_is_that_of_all_passages(spark):
+    # Texts made up for the test; the last of them is shorter than a passage.
+    texts = [" ".join(words(i % 7, 90)[i % 5 :]) for i in range(60)] + [" ".join(words(3, 11))]
+    docs = table(spark, list(enumerate(texts)))
+    weights, total = decontaminate.word_weights(docs)
+    space = decontaminate.latent_space(docs, weights, total)
+    passages = []
+    for text in texts:
+        own = decontaminate._buckets(decontaminate.tokens(next(decontaminate.pieces(pa.array([text]))), decontaminate.PUNCTUATION).hash)
+        for low in range(0, len(own), decontaminate.PASSAGE_WORDS):
+            value = np.zeros(len(weights))
+            np.add.at(value, own[low : low + decontaminate.PASSAGE_WORDS], np.sqrt(weights[own[low : low + decontaminate.PASSAGE_WORDS]]))
+            passages.append(value / np.sqrt(weights[own[low : low + decontaminate.PASSAGE_WORDS]].sum()))
+    known = np.flatnonzero(space.places < len(space.axes) - 1)
+    matrix = np.array(passages)[:, known]
+    axes = space.axes[space.places[known]] / np.sqrt(weights[known])[:, None]
+    best = np.linalg.svd(matrix, compute_uv=False)[: axes.shape[1]]
+    assert ((matrix @ axes) ** 2).sum() > 0.98 * (best**2).sum()
