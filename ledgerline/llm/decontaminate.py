@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.arrowtext import PUNCTUATION, pieces, tokens
+from ledgerline.llm.arrowtext import PUNCTUATION, SCAN_BYTES, Tokens, pieces, tokens
 
 BUCKET_BITS = 18
 BLOCK_ITEMS = 2000
@@ -40,13 +40,15 @@ PASSAGE_WORDS = 2 * STEP_WORDS
 LEAST_COSINE = 0.37
 #: Length of the part of a passage's vector that needs no index, as it is far below LEAST_COSINE.
 LEFT_OUT = 0.15
-#: Places of the index that are looked at together.
-MOST_HITS = 500_000
+#: Pairs of a document's step and an item's passage that are looked at together.
+CELLS = 1 << 17
 #: The latent space knows the most frequent words, those that occur LEAST_TIMES at least.
 LATENT_WORDS, LEAST_TIMES = 1 << 14, 5
-DENSE_WORDS = 256
+#: Words that a piece has so many times are summed up one by one.
+OFTEN = 24
 #: Words of the latent space whose sums over all tasks are built together.
 SUM_WORDS = 64
+TASKS_PER_CORE = 2
 RANK, OVERSAMPLING, ROUNDS = 128, 8, 3
 LATENT_COSINE = 0.8
 #: Words around a passage are looked up in a table of so many places for each step.
@@ -67,7 +69,7 @@ def word_weights(docs: DataFrame, text_col: str = "text") -> tuple[np.ndarray, i
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << BUCKET_BITS, dtype=np.int64)
         for batch in batches:
-            for piece in pieces(batch.column(0)):
+            for piece in pieces(batch.column(0), SCAN_BYTES):
                 total += np.bincount(_buckets(tokens(piece, PUNCTUATION).hash), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "times"])
@@ -112,53 +114,69 @@ def latent_space(docs: DataFrame, weights: np.ndarray, total: int, text_col: str
 
 
 def _gram_product(texts: DataFrame, places: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'A times the basis: every task multiplies the passages of its texts, and blocks of the result are summed up apart."""
-    shared = texts.sparkSession.sparkContext.broadcast((places, idf, basis.astype(np.float32)))
+    """A'A times the basis: every task multiplies the passages of its texts, and blocks of the result are summed up apart.
+
+    A task's sums are as large as the basis, however little it reads. So the texts are read in
+    a few tasks for each core, and not in one for each file."""
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast((places, idf, np.concatenate((basis, np.zeros((1, basis.shape[1])))).astype(np.float32)))
     width = basis.shape[1]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, idf, basis = shared.value
-        known = np.concatenate((basis, np.zeros((1, width), dtype=np.float32)))
-        total = np.zeros_like(known)
+        total = np.zeros_like(basis)
         for batch in batches:
-            for piece in pieces(batch.column(0)):
+            for piece in pieces(batch.column(0), SCAN_BYTES):
                 words = tokens(piece, PUNCTUATION)
-                buckets = _buckets(words.hash)
-                # Passages follow one another and end with their text.
-                begins = np.flatnonzero((np.arange(len(buckets)) - np.asarray(words.bounds)[words.row]) % PASSAGE_WORDS == 0)
-                ends = np.append(begins[1:], len(buckets))
-                for low in range(0, len(begins), 1000):
-                    place = begins[low : low + 1000, None] + np.arange(PASSAGE_WORDS)
-                    inside = place < ends[low : low + 1000, None]
-                    word = buckets[np.where(inside, place, 0)]
-                    value = idf[word] * inside
-                    value /= np.sqrt((value**2).sum(axis=1, keepdims=True))
-                    row = np.where(inside, places[word], len(basis))
-                    latent = (value[:, None] @ known[row])[:, 0]
-                    # The most frequent words, which come first, are summed up by a dense product.
-                    frequent = min(DENSE_WORDS, len(basis))
-                    cell = np.arange(len(row))[:, None] * (frequent + 1) + np.minimum(row, frequent)
-                    dense = np.bincount(cell.ravel(), value.ravel(), len(row) * (frequent + 1)).reshape(len(row), -1)[:, :frequent]
-                    total[:frequent] += dense.astype(np.float32).T @ latent
-                    other = np.flatnonzero((row >= frequent) & (row < len(basis)))
-                    if len(other):
-                        other = other[np.argsort(row.ravel()[other], kind="stable")]
-                        first = np.flatnonzero(np.diff(row.ravel()[other], prepend=-1))
-                        total[row.ravel()[other][first]] += np.add.reduceat(value.ravel()[other, None] * latent[other // PASSAGE_WORDS], first, axis=0)
-        blocks = range(0, len(basis), SUM_WORDS)
+                if len(words.hash):
+                    _add_products(total, words, places, idf, basis)
+        blocks = range(0, len(basis) - 1, SUM_WORDS)
         yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int32()), pa.array([total[:-1][k : k + SUM_WORDS].tobytes() for k in blocks], pa.binary())], ["block", "total"])
 
     def add(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(part.as_buffer(), dtype=np.float32).astype(np.float64) for part in parts["total"])
         return pa.table({"block": parts["block"][:1], "total": pa.array([total.tobytes()], pa.binary())})
 
-    parts = texts.mapInArrow(multiply, "block int, total binary").groupBy("block").applyInArrow(add, "block int, total binary").toArrow()
+    parts = texts.coalesce(TASKS_PER_CORE * context.defaultParallelism).mapInArrow(multiply, "block int, total binary").groupBy("block").applyInArrow(add, "block int, total binary").toArrow()
+    shared.destroy()
     product = np.zeros(basis.shape)
     for block, part in zip(parts["block"].to_pylist(), parts["total"], strict=True):
         product[block : block + SUM_WORDS] = np.frombuffer(part.as_buffer()).reshape(-1, width)
     return product
 
 
+def _add_products(total: np.ndarray, words: Tokens, places: np.ndarray, idf: np.ndarray, basis: np.ndarray) -> None:
+    """Add the products of a piece's passages; the last row of total and basis is for words outside the latent space."""
+    buckets = _buckets(words.hash)
+    # Passages follow one another and end with their text.
+    begins = np.flatnonzero((np.arange(len(buckets)) - words.bounds[words.row]) % PASSAGE_WORDS == 0)
+    sizes = np.diff(begins, append=len(buckets))
+    value = idf[buckets]
+    value /= np.repeat(np.sqrt(np.add.reduceat(value**2, begins)), sizes)
+    row = places[buckets].astype(np.uint16)
+    latent = np.empty((len(begins), basis.shape[1]), dtype=np.float32)
+    for low in range(0, len(begins), 500):
+        place = begins[low : low + 500, None] + np.arange(PASSAGE_WORDS)
+        inside = np.arange(PASSAGE_WORDS) < sizes[low : low + 500, None]
+        place[~inside] = 0
+        latent[low : low + 500] = ((value[place] * inside)[:, None] @ basis[row[place]])[:, 0]
+    passage = np.repeat(np.arange(len(begins)), sizes)
+    order = np.argsort(row, kind="stable")
+    row, value, passage = row[order], value[order], passage[order]
+    first = np.flatnonzero(np.concatenate(([True], row[1:] != row[:-1])))
+    times = np.diff(first, append=len(row))
+    for at in np.flatnonzero(times >= OFTEN):
+        own = slice(first[at], first[at] + times[at])
+        total[row[own.start]] += value[own] @ latent[passage[own]]
+    # Of the other words, all first occurrences are added together, then all second ones, and so on.
+    first, times = first[times < OFTEN], times[times < OFTEN]
+    for k in range(times.max(initial=0)):
+        own = first[times > k] + k
+        for low in range(0, len(own), 1000):
+            part = own[low : low + 1000]
+            total[row[part]] += latent[passage[part]] * value[part, None]
+
+
 class Items(NamedTuple):
     """A block of the benchmark: word hashes and answers by item, and an index of its passages.
 
@@ -229,26 +247,20 @@ def _candidates(names: np.ndarray, items: Items, weights: np.ndarray) -> Iterato
     low = np.arange(0, len(names), STEP_WORDS)
     high = np.minimum(low + PASSAGE_WORDS, len(names))
     length = np.sqrt(energy[high] - energy[low])
-    known = np.flatnonzero(items.begins[buckets + 1] > items.begins[buckets])
-    hits = np.cumsum(items.begins[buckets[known] + 1] - items.begins[buckets[known]])
-    at = 0
-    while at < len(known):
-        # Whole steps of words, with about MOST_HITS places of the index.
-        end = np.searchsorted(hits, (hits[at - 1] if at else 0) + MOST_HITS, side="right")
-        end = np.searchsorted(known, (known[min(max(end, at + 1), len(known)) - 1] // STEP_WORDS + 1) * STEP_WORDS)
-        # A passage is two steps, so the last step is read again with the next ones.
-        own = known[np.searchsorted(known, (known[at] // STEP_WORDS - 1) * STEP_WORDS) : end]
-        at = end
-        times = items.begins[buckets[own] + 1] - items.begins[buckets[own]]
-        place = items.places[np.repeat(items.begins[buckets[own]] - np.cumsum(times) + times, times) + np.arange(times.sum())]
-        step, part = np.repeat(own // STEP_WORDS, times), place // items.buckets.shape[1]
-        pair = np.concatenate((step, np.maximum(step - 1, 0))) * len(items.rest) + np.concatenate((part, part))
-        share = np.tile(np.repeat(weight[own], times) * items.values.ravel()[place], 2)
-        order = np.argsort(pair, kind="stable")
-        first = np.flatnonzero(np.diff(pair[order], prepend=-1))
-        passage, part = np.divmod(pair[order][first], len(items.rest))
-        near = np.add.reduceat(share[order], first) / length[passage] + items.rest[part] >= LEAST_COSINE
-        yield from _near_items(buckets, weight, low, length, passage[near], part[near], items)
+    part, share = items.places // items.buckets.shape[1], items.values.ravel()[items.places]
+    times = items.begins[buckets + 1] - items.begins[buckets]
+    known, parts = np.flatnonzero(times), len(items.rest)
+    count = max(CELLS // max(parts, 1), 1)
+    for first in range(0, len(low) if parts else 0, count):
+        # A passage is two steps, so the step behind the last one is read too.
+        own = known[slice(*np.searchsorted(known, (first * STEP_WORDS, (first + count + 1) * STEP_WORDS)))]
+        often = times[own]
+        place = np.repeat(items.begins[buckets[own]] - np.cumsum(often) + often, often) + np.arange(often.sum())
+        cell = np.repeat((own // STEP_WORDS - first) * parts, often) + part[place]
+        steps = np.bincount(cell, np.repeat(weight[own], often) * share[place], (count + 1) * parts).reshape(-1, parts)
+        here = length[first : first + count, None]
+        near = np.flatnonzero((steps[:-1] + steps[1:])[: len(here)] >= (LEAST_COSINE - items.rest) * here)
+        yield from _near_items(buckets, weight, low, length, first + near // parts, near % parts, items)
 
 
 def _near_items(buckets: np.ndarray, weight: np.ndarray, low: np.ndarray, length: np.ndarray, passage: np.ndarray, part: np.ndarray, items: Items) -> Iterator[tuple[int, int, float]]:
@@ -290,11 +302,11 @@ def _latent_candidates(names: np.ndarray, items: Items, space: Space) -> Iterato
         there = np.zeros((count + 3, (1 << LOOKUP_BITS) + 1), dtype=bool)
         around = np.arange(max(low - 1, 0) * STEP_WORDS, min((low + count + 2) * STEP_WORDS, len(names)))
         there[around // STEP_WORDS - low + 1, buckets[around] & (1 << LOOKUP_BITS) - 1] = True
-        there = there[:-3] | there[1:-2] | there[2:-1] | there[3:]
         best: dict[tuple[int, int], float] = {}
         for at in range(0, len(passage), 20_000):
             here, other = passage[at : at + 20_000], part[at : at + 20_000]
-            for k in np.flatnonzero(there[here[:, None], lookup[other]].sum(axis=1) >= least[other]):
+            near = np.any([there[here[:, None] + k, lookup[other]] for k in range(4)], axis=0)
+            for k in np.flatnonzero(near.sum(axis=1) >= least[other]):
                 pair = int(low + here[k]) * STEP_WORDS, int(items.owner[other[k]])
                 best[pair] = max(best.get(pair, 0.0), float(cosine[here[k], other[k]]))
         for (first, item), value in best.items():

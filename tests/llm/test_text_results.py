@@ -182,6 +182,21 @@ def test_paraphrases_without_the_rare_words_are_found(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 7)]
 
 
+def test_latent_space_of_many_files_takes_few_tasks(spark):
+    docs = table(spark, [(k, f"alpha beta gamma delta word{k % 7}") for k in range(200)]).repartition(60)
+    weights, total = decontaminate.word_weights(docs)
+    context = spark.sparkContext
+    context.setJobGroup("latent-space", "")
+    try:
+        few = decontaminate.latent_space(docs, weights, total)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {k for job in tracker.getJobIdsForGroup("latent-space") for k in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for k in stages if (info := tracker.getStageInfo(k))]
+    assert len(few.axes) > 1 and tasks and max(tasks) < 60
+
+
 def test_latent_space_is_that_of_all_passages(spark):
     # Texts made up for the test; the last of them is shorter than a passage.
     texts = [" ".join(words(i % 7, 90)[i % 5 :]) for i in range(60)] + [" ".join(words(3, 11))]
