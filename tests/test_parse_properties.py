@@ -97,3 +97,12 @@ def test_parsers_match_python(spark, values):
             assert r.n != r.n, r.s
         else:
             assert r.n == want, r.s
+
+
+def test_plain_values_need_no_pattern_and_odd_ones_still_do(spark):
+    # Made up: each is taken by Spark's casts or looks plainly written, but is no exported value.
+    odd = ["0x1p3", "0X.8p1", "1.5d", "7\t", "+123-01-01", "2024-01-1\t", "2024-1-001", "2024-01/02", "2024-01-02T"]
+    values = spark.createDataFrame([(v,) for v in odd], "s string")
+    for parse in (number_text, whole_number_text, date_text):
+        assert values.filter(parse("s").isNotNull()).count() == 0
+        assert "RLIKE" not in str(parse("s")).upper().split(" THEN ")[0]
