@@ -88,16 +88,22 @@ def price_lookup(
     """Left-join the close for the exact ticker and date; prices are not filled.
 
     Prices grow with tickers x days, not with holdings, so they are broadcast when they fit.
-    Beyond the budget the join shuffles on (date, ticker), with hot keys such as the widely
-    held tickers on the newest as-of date joined from a broadcast.
+    Otherwise those that no holding needs are left out first, as books are reported on few of
+    the days. If the rest does not fit either, the join shuffles on (date, ticker), with hot
+    keys such as the widely held tickers on the newest as-of date joined from a broadcast.
     """
     p = prices.select(
         F.col("price_date").alias("_price_date"),
         F.col("ticker").alias("_price_ticker"),
         F.col("close_price"),
     )
+    rows = p.count()
+    if estimated_bytes(p, rows) > max_broadcast_bytes:
+        held = holdings.select(F.col("as_of_date").alias("_price_date"), F.col("ticker").alias("_price_ticker")).distinct()
+        p = stored(p.join(held, ["_price_date", "_price_ticker"], "left_semi"), "held-prices")
+        rows = p.count()
     joined = lookup_join(holdings, p, ["as_of_date", "ticker"], ["_price_date", "_price_ticker"],
-                         max_broadcast_bytes)
+                         max_broadcast_bytes, rows)
     return joined.drop("_price_date", "_price_ticker")
 
 
@@ -113,16 +119,18 @@ def orphan_flag(
     """Keep every child row; flag those whose key has no parent row (NULL keys included).
 
     The parent side is reduced to its distinct keys, so repeated parents never multiply
-    children. It is broadcast when it fits. Otherwise the child's distinct keys are compared
-    with it, and the few without a parent are broadcast instead, so the children themselves
-    are not shuffled. Only if those do not fit either, a shuffle join with hot child keys
+    children. It is broadcast when it fits. Otherwise one aggregation over the keys of both
+    sides finds the few without a parent, and they are broadcast instead, so the children
+    themselves are not shuffled. Only if those do not fit either, a shuffle join with hot child keys
     (such as a house account) joined from a broadcast (lookup_join) is left.
     """
     pk = parent.select(F.col(parent_key or key).alias("_parent_key")).distinct()
     rows = pk.count() if parent_rows is None else parent_rows
     if estimated_bytes(pk, rows) > max_broadcast_bytes:
-        ids = child.select(F.col(key).alias("_absent")).filter(F.col("_absent").isNotNull()).distinct()
-        absent = stored(ids.join(pk, F.col("_absent") == F.col("_parent_key"), "left_anti"), "absent-keys")
+        ids = child.select(F.col(key).alias("_absent"), F.lit(False).alias("_known"))
+        both = ids.unionByName(parent.select(F.col(parent_key or key).alias("_absent"), F.lit(True).alias("_known")))
+        known = both.filter(F.col("_absent").isNotNull()).groupBy("_absent").agg(F.bool_or("_known").alias("_known"))
+        absent = stored(known.filter(~F.col("_known")).select("_absent"), "absent-keys")
         if estimated_bytes(absent, absent.count()) <= max_broadcast_bytes:
             flagged = child.join(F.broadcast(absent), F.col(key) == F.col("_absent"), "left")
             return flagged.withColumn(flag_col, F.col(key).isNull() | F.col("_absent").isNotNull()).drop("_absent")

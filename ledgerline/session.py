@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Estimated in-memory budget of a broadcast side, in bytes.
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import sampling
-from ledgerline.operators.enrich import lookup_join, orphan_flag
+from ledgerline.operators.enrich import lookup_join, orphan_flag, price_lookup
 from ledgerline.plans.marts import aum_by_advisor
 from ledgerline.plans.reports import holding_restatements
 
@@ -62,3 +62,13 @@ def test_distinct_values_are_counted_for_restated_ids_only(spark):
     found = holding_restatements(staged)
     assert {tuple(r) for r in found.collect()} == {("h1", 2, 2, 1, 2, True), (None, 2, 2, 7, 8, False)}
     assert plan(found).index("Expand") < plan(found).index("LeftSemi")
+
+
+@pytest.mark.parametrize("budget", [1 << 20, 200, 0])
+def test_prices_that_no_holding_needs_are_left_out(spark, budget):
+    prices = spark.range(400).selectExpr("date_add(DATE '2025-01-01', CAST(id AS int)) AS price_date", "'T' AS ticker", "CAST(id AS double) AS close_price")
+    rows = [("h1", 5, "T"), ("h2", 5, "T"), ("h3", 5, "U"), ("h4", 900, "T"), ("h5", None, None)]
+    held = spark.createDataFrame(rows, "holding_id string, day int, ticker string").selectExpr("holding_id", "date_add(DATE '2025-01-01', day) AS as_of_date", "ticker")
+    found = price_lookup(held, prices.unionByName(prices.filter("close_price = 5")), max_broadcast_bytes=budget)
+    assert sorted((r.holding_id, r.close_price) for r in found.collect()) == [("h1", 5.0), ("h1", 5.0), ("h2", 5.0), ("h2", 5.0), ("h3", None), ("h4", None), ("h5", None)]
+    assert ("Range (0, 400" in plan(found)) == (budget == 1 << 20)
