@@ -17,18 +17,20 @@ def client_statements(fact: DataFrame, clients: DataFrame, client_rows: int | No
     positions that the checks hold back from it, and deliverable whether the client has an
     email. Positions are summed up by line before anything else, so the windows run over
     the tickers of one statement, however many positions it has."""
-    sound = F.col("reasons") == ""
+    sound = F.col("sound")
     lines = judged_positions(fact).groupBy("client_id", "as_of_date", "ticker").agg(
         F.sum(F.when(sound, F.col("quantity"))).alias("quantity"),
         F.sum(F.when(sound, F.col("book_value"))).alias("book_value"),
         F.sum(F.when(sound, F.col("market_value_cad"))).alias("market_value_cad"),
         F.count_if(sound).alias("_sound"), F.count_if(~sound).alias("_withheld"),
     )
+    # Clients are looked up first: if that shuffles the lines, the windows find them in place.
+    emails = clients.select(F.col("client_id").alias("_id"), F.col("email").isNotNull().alias("deliverable"))
+    addressed = lines.join(bounded_broadcast(emails, rows=client_rows), F.col("client_id") == F.col("_id"), "left")
     statement = Window.partitionBy("client_id", "as_of_date")
     total = F.sum("market_value_cad").over(statement)
-    weighed = lines.withColumn("weight", F.when(total != 0, F.col("market_value_cad") / total)).withColumn("withheld", F.sum("_withheld").over(statement))
-    emails = clients.select(F.col("client_id").alias("_id"), F.col("email").isNotNull().alias("deliverable"))
-    return weighed.filter("_sound > 0").join(bounded_broadcast(emails, rows=client_rows), F.col("client_id") == F.col("_id"), "left").select(
+    weighed = addressed.withColumn("weight", F.when(total != 0, F.col("market_value_cad") / total)).withColumn("withheld", F.sum("_withheld").over(statement))
+    return weighed.filter("_sound > 0").select(
         "client_id", "as_of_date", "ticker", "quantity", "book_value", "market_value_cad", "weight", "withheld", "deliverable"
     )
 

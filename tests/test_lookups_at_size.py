@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import sampling
 from ledgerline.operators.enrich import lookup_join, orphan_flag, price_lookup
-from ledgerline.plans.marts import aum_by_advisor
+from ledgerline.plans.marts import aum_by_advisor, judged_positions
 from ledgerline.plans.reports import holding_restatements
 
 
@@ -72,3 +72,12 @@ def test_prices_that_no_holding_needs_are_left_out(spark, budget):
     found = price_lookup(held, prices.unionByName(prices.filter("close_price = 5")), max_broadcast_bytes=budget)
     assert sorted((r.holding_id, r.close_price) for r in found.collect()) == [("h1", 5.0), ("h1", 5.0), ("h2", 5.0), ("h2", 5.0), ("h3", None), ("h4", None), ("h5", None)]
     assert ("Range (0, 400" in plan(found)) == (budget == 1 << 20)
+
+
+def test_repeated_ids_are_found_without_a_shuffle_of_the_fact(spark):
+    rows = [("h1", "T"), ("h1", "U"), ("h2", "T"), (None, "T"), (None, "T")]
+    fact = spark.createDataFrame(rows, "holding_id string, ticker string").selectExpr(
+        "*", "'CAD' AS currency", "1.3D AS usd_cad", "false AS orphan_client", "false AS currency_mismatch", "false AS negative_quantity", "2.0D AS market_value_cad", "2.0D AS close_price")
+    judged = judged_positions(fact)
+    assert sorted((r.holding_id or "", r.reasons, r.sound) for r in judged.collect()) == [("", "", True), ("", "", True), ("h1", "holding_id_unique", False), ("h1", "holding_id_unique", False), ("h2", "", True)]
+    assert "Aggregate" not in plan(judged) and "rightHint=(strategy=broadcast)" in plan(judged)
