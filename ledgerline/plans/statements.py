@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.storage import stored
 from ledgerline.plans.marts import judged_positions
 from ledgerline.session import bounded_broadcast
 
@@ -49,13 +50,17 @@ def orphan_owners(fact: DataFrame, clients: DataFrame) -> DataFrame:
 
     candidates counts them, and shared_tickers how many tickers both ids hold, which helps to
     choose. An id without candidates has one row with NULL. Ids meet by equal hashes of their
-    shortened forms, so they are never compared all with all."""
-    orphans = fact.filter("orphan_client AND client_id <> ''").groupBy("client_id").agg(F.count("*").alias("positions"))
+    shortened forms, so they are never compared all with all. Tickers are gathered only for
+    the ids of such pairs."""
+    orphans = stored(fact.filter("orphan_client AND client_id <> ''").groupBy("client_id").agg(F.count("*").alias("positions")), "orphans")
     known = clients.filter("client_id <> ''").select(F.col("client_id").alias("candidate_id")).distinct()
     keys = bounded_broadcast(orphans.select("client_id", _shortened("client_id").alias("_key")))
     near = known.select("candidate_id", _shortened("candidate_id").alias("_key")).join(keys, "_key")
     pairs = near.filter(F.levenshtein("client_id", "candidate_id") == 1).select("client_id", "candidate_id").distinct()
-    held = fact.filter("ticker IS NOT NULL").select(F.col("client_id").alias("_owner"), F.col("ticker").alias("_ticker")).distinct()
+    pairs = stored(pairs, "likely-owners")
+    owners = bounded_broadcast(pairs.select(F.explode(F.array("client_id", "candidate_id")).alias("_owner")).distinct())
+    held = fact.filter("ticker IS NOT NULL").select(F.col("client_id").alias("_owner"), F.col("ticker").alias("_ticker"))
+    held = stored(held.join(owners, "_owner", "left_semi").distinct(), "held-tickers")
     theirs = pairs.join(held, F.col("client_id") == F.col("_owner")).select("client_id", "candidate_id", F.col("_ticker").alias("ticker"))
     both = theirs.join(held, (F.col("candidate_id") == F.col("_owner")) & (F.col("ticker") == F.col("_ticker")))
     shared = both.groupBy("client_id", "candidate_id").agg(F.count("*").alias("shared_tickers"))
