@@ -75,9 +75,11 @@ def aum_by_client_date(fact: DataFrame) -> DataFrame:
 
 def aum_by_advisor(fact: DataFrame, clients: DataFrame, client_rows: int | None = None) -> DataFrame:
     """Assets under management per (advisor_id, as_of_date) through each holding's surviving
-    client record; advisor rows are not joined, so repeated advisors never multiply."""
+    client record; advisor rows are not joined, so repeated advisors never multiply.
+
+    clients has one record per id, so each book is one client and counting them is enough."""
     return _owned_books(fact, clients, client_rows).groupBy("advisor_id", "as_of_date").agg(
-        F.countDistinct("client_id").alias("clients"),
+        F.count("client_id").alias("clients"),
         F.sum("positions").alias("positions"),
         F.sum("aum_cad").alias("aum_cad"),
     )
@@ -104,7 +106,7 @@ def aum_by_branch(fact: DataFrame, clients: DataFrame, advisors: DataFrame, clie
     shared = F.when(F.size("_branches") > 1, F.col("aum_cad"))
     rows = placed.select("client_id", "as_of_date", "positions", "aum_cad", shared.alias("_shared"), F.explode_outer("_branches").alias("_at"))
     return rows.groupBy(F.col("_at.branch").alias("branch"), "as_of_date").agg(
-        F.countDistinct("client_id").alias("clients"),
+        F.count("client_id").alias("clients"),
         F.sum("positions").alias("positions"),
         F.sum("aum_cad").alias("aum_cad"),
         F.coalesce(F.sum("_shared"), F.lit(0.0)).alias("shared_cad"),

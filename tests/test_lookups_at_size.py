@@ -53,7 +53,7 @@ def test_positions_are_summed_before_their_client_is_looked_up(spark):
     clients = spark.createDataFrame([("c1", "a"), ("c2", "a")], "client_id string, advisor_id string")
     books = aum_by_advisor(fact, clients)
     assert {tuple(r) for r in books.collect()} == {("a", "d", 2, 3, 5.0), (None, "d", 1, 2, 1.0)}
-    assert plan(books).rindex("Aggregate") > plan(books).index("Join")
+    assert plan(books).rindex("Aggregate") > plan(books).index("Join") and "distinct" not in plan(books)
 
 
 def test_distinct_values_are_counted_for_restated_ids_only(spark):
