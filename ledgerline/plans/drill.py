@@ -64,7 +64,7 @@ def defect_drill(
     injected, manifest = dfx.inject_all(raw, seed)
     exports = f"{work_dir}/exports"
     for name, df in injected.by_name().items():
-        write_csv(df, f"{exports}/{name}.csv")
+        write_csv(df, f"{exports}/{name}.csv", compression="lz4")
     dfx.write_manifest_json(manifest, f"{work_dir}/manifest")
     land_directory(spark, exports, f"{PREFIX}raw")
     materialize_layers(spark, prefix=PREFIX)

@@ -37,15 +37,17 @@ def land_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     return df.select(*[blank_to_null(df[c]).alias(c) for c in df.columns])
 
 
-def write_csv(df: DataFrame, path: str, rows_per_file: int = 250_000) -> str:
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 250_000, compression: str = "none") -> str:
     """Write df as CSV with a header; padding, quotes, Unicode and long values survive.
 
     Each partition writes part files of at most rows_per_file rows. A file with quoted line
-    breaks is read by one task, so this also bounds the tasks that land the export."""
+    breaks is read by one task, so this also bounds the tasks that land the export. With compression, such as "lz4" or
+    "gzip", the files take half the space or less and are landed in the same way."""
     (
         df.write.options(**CSV_OPTIONS)
         .option("maxRecordsPerFile", rows_per_file)
         .option("quoteAll", "true")
+        .option("compression", compression)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .mode("errorifexists")

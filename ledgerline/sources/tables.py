@@ -40,7 +40,7 @@ def replace_table(df: DataFrame, name: str) -> DataFrame:
     warehouse's own retention removes them."""
     spark = df.sparkSession
     path = f"{table_location(spark, name)}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     stored = spark.read.schema(df.schema).parquet(path)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
     if spark.catalog.tableExists(name) and [(f.name, f.dataType) for f in spark.table(name).schema] != [(f.name, f.dataType) for f in df.schema]:

@@ -39,6 +39,18 @@ def test_csv_round_trip_keeps_values(spark):
     assert got == want
 
 
+def test_compressed_exports_are_smaller_and_land_alike(spark):
+    df = spark.range(3000).selectExpr("concat(' H', id % 7, '\\n\"x\" ') AS a", "nullif(id % 3, 0) AS b").coalesce(1)
+    folder = fresh("exports")
+    sizes = []
+    for compression in ("none", "lz4"):
+        path = write_csv(df, f"{folder}/{compression}.csv", compression=compression)
+        assert land_csv_text(spark, path).exceptAll(df.selectExpr("a", "CAST(b AS string)")).count() == 0
+        assert land_csv_text(spark, path).count() == 3000
+        sizes.append(sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.startswith("part-")))
+    assert sizes[1] < sizes[0] / 2
+
+
 def test_landing_reads_empty_quoted_and_unquoted_fields_as_null(spark):
     path = fresh("raw.csv")
     with open(path, "w", encoding="utf-8") as f:
