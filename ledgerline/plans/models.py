@@ -263,6 +263,10 @@ class StoredModels(Models):
     def dim_client(self) -> DataFrame:
         return self._t("core.dim_client")
 
+    @cached_property
+    def client_ids(self) -> DataFrame:
+        return self.dim_client.select("client_id")
+
     @cached_property
     def client_rows_bound(self) -> int:
         """Row count of the stored client dimension (a metadata count)."""

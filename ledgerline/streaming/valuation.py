@@ -8,10 +8,8 @@ the checkpoint gives exactly-once output across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerline.operators.enrich import convert_value, orphan_flag, price_lookup, rate_lookup
-from ledgerline.plans.models import Models, stg_holdings
+from ledgerline.plans.models import Models, fct_holding, stg_holdings
 from ledgerline.sources.snapshot import write_version
 from ledgerline.streaming import HOLDINGS_SCHEMA, read_stream, run_to_end
 
@@ -22,15 +20,14 @@ VALUED_COLUMNS = [
 
 
 def value_holdings(holdings: DataFrame, static: Models) -> DataFrame:
-    """Stage raw holding rows (batch or stream) and value them against static models."""
-    h = stg_holdings(holdings)
-    h = rate_lookup(h, static.stg_fx, static.max_broadcast_bytes)
-    h = price_lookup(h, static.stg_prices, static.max_broadcast_bytes)
-    h = orphan_flag(h, static.dim_client, "client_id",
-                    max_broadcast_bytes=static.max_broadcast_bytes,
-                    parent_rows=static.client_rows_bound)
-    _, cad = convert_value(F.col("quantity"), F.col("close_price"), F.col("currency"), F.col("usd_cad"))
-    return h.withColumn("market_value_cad", cad).select(*VALUED_COLUMNS)
+    """Stage raw holding rows and value them against static models, as the holding fact is.
+
+    Only the clients' ids are read, so no batch ranks the client records."""
+    valued = fct_holding(
+        stg_holdings(holdings), static.stg_fx, static.stg_prices, static.client_ids,
+        static.max_broadcast_bytes, static.client_rows_bound,
+    )
+    return valued.select(*VALUED_COLUMNS)
 
 
 def stream_holdings_valuation(

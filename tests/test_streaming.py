@@ -64,6 +64,12 @@ def test_valuation_resumes_without_loss_or_duplicates(spark, limits):
         3 * 100 * 1.30, 3 * 100 * 1.30]
 
 
+def test_batches_are_valued_without_ranking_the_clients(spark):
+    batch = value_holdings(spark.createDataFrame(WAVE_1, HOLDINGS), static_models(spark))
+    plan = batch._jdf.queryExecution().analyzed().toString()
+    assert "orphan_client" in plan and "dedupe_rank" not in plan
+
+
 def test_check_counts_resume_without_double_counting(spark):
     src, counts, cp = (os.path.join(scratch(), n) for n in ("src", "counts", "cp"))
     clients = static_models(spark).dim_client
